@@ -292,14 +292,18 @@ def hires_rollup_time(hires: DataFrame, departments: DataFrame, jobs: DataFrame)
 
 
 def longest_hiring_gap(hires: DataFrame) -> DataFrame:
-    """Longest run of days between consecutive distinct hire dates per department id."""
+    """Longest run of days between consecutive distinct hire dates per department id.
+
+    When several gaps tie, the earliest one is reported.
+    """
     t = timed_hires(hires).where(F.col("department_id").isNotNull())
     dates = t.select("department_id", "hire_date").distinct()
     w = Window.partitionBy("department_id").orderBy("hire_date")
     gaps = dates.withColumn("prev", F.lag("hire_date").over(w)).where(F.col("prev").isNotNull())
     gaps = gaps.withColumn("gap", F.datediff("hire_date", "prev"))
     return gaps.groupBy("department_id").agg(
-        F.max("gap").cast("int").alias("gap_days"), F.max_by("prev", "gap").alias("gap_start")
+        F.max("gap").cast("int").alias("gap_days"),
+        F.min_by("prev", F.struct(-F.col("gap"), F.col("prev"))).alias("gap_start"),
     )
 
 
