@@ -378,3 +378,85 @@ def missing_restore_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_counts_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_log.report_counts_by_route(_requests(spark, data_dir))
+
+
+# -- streaming and incremental loads --------------------------------------------
+
+def _uploads_source(data_dir: str) -> str:
+    from hireflow.session import table_path
+
+    return table_path(data_dir, "uploads")
+
+
+def stream_uploads_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    return uploads_stream.stream_uploads_to_tables(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-tables"))
+
+
+def stream_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    t = _tables(spark, data_dir)
+    return uploads_stream.stream_hires_by_quarter(
+        spark, _uploads_source(data_dir), t.departments, t.jobs, new_work_dir(spark, "stream-report"), REPORT_YEAR
+    )
+
+
+def stream_hires_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    return uploads_stream.stream_hires_by_arrival_day(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-arrivals"))
+
+
+def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    return uploads_stream.stream_upload_validation(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-validation"))
+
+
+def stream_dedup_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    return uploads_stream.stream_dedup_uploads(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-dedup"))
+
+
+def stream_hires_by_week_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.streaming import uploads_stream
+
+    return uploads_stream.stream_hires_by_week_with_watermark(
+        spark, _uploads_source(data_dir), _tables(spark, data_dir).departments, new_work_dir(spark, "stream-weekly")
+    )
+
+
+def _midpoint(uploads_df: DataFrame):
+    """Median arrival time (one scalar), used to load in two runs."""
+    q = uploads_df.select(F.unix_micros(F.col("received_at").cast("timestamp")).alias("us")).approxQuantile("us", [0.5], 0.01)
+    if not q:
+        return None
+    return _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=int(q[0]))
+
+
+def ingest_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads in two runs (up to the median arrival, then the rest) and return the ledger."""
+    from hireflow.streaming import incremental
+
+    up_df = _uploads(spark, data_dir)
+    t = _tables(spark, data_dir)
+    loader = incremental.IncrementalLoader(spark, new_work_dir(spark, "ingest"))
+    loader.seed({"hired_employees": t.hires, "departments": t.departments, "jobs": t.jobs})
+    loader.run(up_df, _midpoint(up_df))
+    return incremental.ingest_uploads_incremental(loader, up_df)
+
+
+def incremental_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the fact table's report, then fold in hire uploads in two runs."""
+    from hireflow.streaming import incremental
+
+    up_df = _uploads(spark, data_dir)
+    t = _tables(spark, data_dir)
+    rep = incremental.IncrementalReport(spark, new_work_dir(spark, "incremental-report"), t.departments, t.jobs, REPORT_YEAR)
+    rep.start(t.hires)
+    rep.run(up_df, _midpoint(up_df))
+    rep.run(up_df)
+    return rep.report()

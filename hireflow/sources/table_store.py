@@ -33,6 +33,10 @@ class HadoopFiles:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d = self._Path(dst)
