@@ -109,7 +109,7 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     return (
         totals.where(F.col("hires") > mean.scalar())
         .select("department_id", "department", F.col("hires").alias("num_contrata"))
-        .orderBy(F.desc("num_contrata"), F.asc("department_id"))
+        .orderBy(F.desc("num_contrata"), F.asc("department_id"), F.asc_nulls_first("department"))
     )
 
 

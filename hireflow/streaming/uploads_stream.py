@@ -47,11 +47,11 @@ LOADED_SCHEMA = T.StructType(
 def read_upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A streaming DataFrame of upload lines landing at ``source``.
 
-    ``source`` is a folder that new files land in; a single file is
-    watched through its folder with a file-name filter.
+    ``source`` is a folder that new files land in, or a glob of folders; a
+    single file is watched through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(UPLOADS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if not HadoopFiles(spark).is_dir(source):
+    if not any(ch in source for ch in "*?[{") and not HadoopFiles(spark).is_dir(source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         source = folder
