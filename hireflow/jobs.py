@@ -307,14 +307,14 @@ def dimension_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loading hire uploads to a copy of the fact table; return the appended rows."""
     up = _uploads(spark, data_dir)
-    rows = uploads.hire_rows_to_append(up)
-    if rows.limit(1).count() == 0:
+    staged = TableStore(spark, new_work_dir(spark, "append-hires-batch"))
+    staged.create("batch", uploads.hire_rows_to_append(up))
+    batch = staged.read("batch")
+    if batch.limit(1).count() == 0:
         raise FileNotFoundError("no admitted hired_employees upload loads")
     store = working_store(spark, data_dir, "append-hires", ("hired_employees",))
-    staged = TableStore(spark, new_work_dir(spark, "append-hires-batch"))
-    staged.create("batch", rows)
-    store.append("hired_employees", staged.read("batch"))
-    return staged.read("batch")
+    store.append("hired_employees", batch)
+    return batch
 
 
 def append_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,3 +460,31 @@ def incremental_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFram
     rep.run(up_df, _midpoint(up_df))
     rep.run(up_df)
     return rep.report()
+
+
+def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final contents of the three tables after applying the request log in order."""
+    from hireflow.plans import replay
+
+    t = _tables(spark, data_dir)
+    return replay.replay_requests(_requests(spark, data_dir), _uploads(spark, data_dir), t.hires, t.departments, t.jobs)
+
+
+def department_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.plans import modelling
+
+    t = _tables(spark, data_dir)
+    return modelling.department_profile_clusters(t.hires, t.departments)
+
+
+def forecast_department_quarter_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.plans import modelling
+
+    t = _tables(spark, data_dir)
+    return modelling.forecast_department_quarter_hires(t.hires, t.departments)
+
+
+def job_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.plans import modelling
+
+    return modelling.job_title_families(_tables(spark, data_dir).jobs)

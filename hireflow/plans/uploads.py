@@ -9,9 +9,10 @@ fields, broken quotes, or an integer field that is not a base-10 64-bit
 integer) stops the whole upload from loading.
 
 Parsing is a projection of built-in expressions.  Per-upload status is one
-aggregation keyed by ``upload_id`` with partial counts, and lines meet
-their upload's status through a size-checked broadcast, so one very large
-upload is still spread over many tasks.
+aggregation keyed by ``upload_id`` with partial counts; lines meet their
+upload's status in a semi-join that adaptive execution turns into a
+broadcast when the status table is small, so one very large upload is still
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from hireflow.functions.csv_line import integer_ok, integer_value, parsed_fields
 from hireflow.functions.files import admitted_file
 from hireflow.functions.hire_time import hire_instant
-from hireflow.operators.joins import sized_broadcast
 from hireflow.schemas import DIMENSION_LABEL
 
 KNOWN_TARGETS = ("hired_employees", "departments", "jobs")
@@ -127,7 +127,7 @@ def loading_lines(uploads: DataFrame, targets: tuple[str, ...]) -> DataFrame:
     scoped = uploads.where(F.col("target_table").isin(*targets) & admitted_file("file_name"))
     lines = parse_lines(scoped)
     ok = upload_status(lines).where("loads").select("upload_id")
-    return lines.join(sized_broadcast(ok), "upload_id", "left_semi")
+    return lines.join(ok, "upload_id", "left_semi")
 
 
 def parse_upload_lines(uploads: DataFrame) -> DataFrame:
@@ -190,9 +190,7 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
     ).where(F.col("copies") >= 2)
     cand = fp.join(first, FILE_KEY).where(F.col("upload_id") != F.col("first_upload_id"))
     cand = cand.select("upload_id", "first_upload_id", "lines")
-    mine = uploads.select("upload_id", "line_no", "line").join(
-        sized_broadcast(cand.select("upload_id", "first_upload_id")), "upload_id"
-    )
+    mine = uploads.select("upload_id", "line_no", "line").join(cand.select("upload_id", "first_upload_id"), "upload_id")
     theirs = uploads.select(
         F.col("upload_id").alias("first_upload_id"), "line_no", F.col("line").alias("first_line")
     )
@@ -246,7 +244,7 @@ def merge_dimension_uploads(departments: DataFrame, uploads: DataFrame) -> DataF
     updated id appears once.  Applying the same uploads again changes nothing.
     """
     updates = department_updates(uploads)
-    kept = departments.select("id", "department").join(sized_broadcast(updates.select("id")), "id", "left_anti")
+    kept = departments.select("id", "department").join(updates.select("id"), "id", "left_anti")
     return kept.unionByName(updates)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hireflow.operators.joins import sized_broadcast
+from hireflow.operators.joins import BROADCAST_ROW_LIMIT
 from hireflow.plans import reports, uploads as up
 from hireflow.schemas import TABLE_SCHEMAS
 from hireflow.streaming.batch_output import BATCH_COLUMN, BatchOutput
@@ -49,6 +49,12 @@ def pending_uploads(uploads: DataFrame, ledger: DataFrame, until: _dt.datetime |
     )
 
 
+def _id_side(pending: DataFrame, n: int) -> DataFrame:
+    """The pending upload ids, broadcast when their counted number is small."""
+    ids = pending.select("upload_id")
+    return F.broadcast(ids) if n <= BROADCAST_ROW_LIMIT else ids
+
+
 class IncrementalLoader:
     """Loads uploads into ``<work>/tables/<table>/run=<k>`` folders, once each."""
 
@@ -78,7 +84,7 @@ class IncrementalLoader:
             n = pending.count()
             if n == 0:
                 return 0
-            ids = sized_broadcast(pending.select("upload_id"))
+            ids = _id_side(pending, n)
             scoped = uploads.join(ids, "upload_id", "left_semi")
             lines = up.parse_lines(scoped)
             hires = up.hire_fields(lines.where(F.col("target_table") == "hired_employees"))
@@ -139,7 +145,8 @@ class IncrementalReport:
             n = pending.count()
             if n == 0:
                 return 0
-            rows = up.hire_rows_to_append(scoped.join(sized_broadcast(pending.select("upload_id")), "upload_id", "left_semi"))
+            lines = up.parse_lines(scoped.join(_id_side(pending, n), "upload_id", "left_semi"))
+            rows = up.hire_fields(lines)
             joined = reports.joined_hires(rows, self.departments, self.jobs, self.year)
             delta = reports.quarter_counts(joined, ["upload_id", "department", "job"])
             self.out.write("deltas", run, delta)
