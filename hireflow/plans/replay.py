@@ -36,7 +36,10 @@ from hireflow.schemas import DIMENSION_LABEL
 
 UNIFIED = ["id", "name", "datetime", "department_id", "job_id", "label"]
 MAX_CHAIN = 10_000
-NEVER = F.lit(None).cast("long")
+
+
+def _null_long() -> F.Column:
+    return F.lit(None).cast("long")
 
 
 def _unified(df: DataFrame, table_col: str | None = None) -> DataFrame:
@@ -101,7 +104,7 @@ def restore_links(requests: DataFrame) -> DataFrame:
     ev2 = eff.select(
         F.col("r_seq").alias("seq"), F.col("table").alias("t"), F.lit(1).alias("kind"), F.col("r_seq").alias("r")
     ).unionByName(
-        eff.select(F.col("b_seq").alias("seq"), F.col("src_table").alias("t"), F.lit(2).alias("kind"), NEVER.alias("r"))
+        eff.select(F.col("b_seq").alias("seq"), F.col("src_table").alias("t"), F.lit(2).alias("kind"), _null_long().alias("r"))
         .distinct()
     )
     origin = _as_of_last(ev2, "t", 2, "r").select(
@@ -120,7 +123,7 @@ def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARG
     segs = [start.select("final_table", F.lit("appends").alias("kind"), F.col("final_table").alias("table"),
                          F.coalesce("node", F.lit(-1).cast("long")).alias("lo"), F.lit(None).cast("long").alias("hi"))]
     segs.append(start.where(F.col("node").isNull()).select(
-        "final_table", F.lit("base").alias("kind"), F.col("final_table").alias("table"), NEVER.alias("lo"), NEVER.alias("hi")))
+        "final_table", F.lit("base").alias("kind"), F.col("final_table").alias("table"), _null_long().alias("lo"), _null_long().alias("hi")))
     frontier = start.where(F.col("node").isNotNull()).select("final_table", "node").persist()
     try:
         for _ in range(MAX_CHAIN):
@@ -131,7 +134,7 @@ def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARG
                 "final_table", F.lit("appends").alias("kind"), F.col("src_table").alias("table"),
                 F.coalesce("origin", F.lit(-1).cast("long")).alias("lo"), F.col("b_seq").alias("hi")))
             segs.append(step.where(F.col("origin").isNull()).select(
-                "final_table", F.lit("base").alias("kind"), F.col("src_table").alias("table"), NEVER.alias("lo"), NEVER.alias("hi")))
+                "final_table", F.lit("base").alias("kind"), F.col("src_table").alias("table"), _null_long().alias("lo"), _null_long().alias("hi")))
             nxt = step.where(F.col("origin").isNotNull()).select("final_table", F.col("origin").alias("node")).checkpoint()
             frontier.unpersist()
             frontier = nxt
