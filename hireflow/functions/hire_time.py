@@ -41,10 +41,16 @@ def hire_instant(text: Column | str) -> Column:
 
 
 def with_hire_time(df: DataFrame, text_col: str = "datetime", prefix: str = "hire_") -> DataFrame:
-    """Add ``hire_ts``, ``hire_date``, ``year`` and ``quarter`` computed from the time text."""
+    """Add ``hire_ts``, ``hire_date``, ``year`` and ``quarter`` computed from the time text.
+
+    The instant is computed once per row (see ``operators.derive``), so
+    filters on these columns do not repeat the parsing.
+    """
+    from hireflow.operators.derive import derive
+
     ts = f"{prefix}ts"
     return (
-        df.withColumn(ts, hire_instant(text_col))
+        derive(df, {ts: hire_instant(text_col)})
         .withColumn(f"{prefix}date", F.to_date(F.col(ts)))
         .withColumn("year", F.year(F.col(ts)))
         .withColumn("quarter", F.quarter(F.col(ts)))

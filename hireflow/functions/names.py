@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode white space (the White_Space property), as one character class.
+WHITE_SPACE = (
+    r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
 # Characters that may not appear in a backup name, and the parent-folder marker.
 UNSAFE_NAME_PARTS = ("/", "\\", "..")
 
@@ -15,8 +20,7 @@ def normalised_name(col: Column | str) -> Column:
     NULL and names that are empty after trimming give NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    collapsed = F.regexp_replace(c, r"(?U)\s+", " ")
-    trimmed = F.regexp_replace(collapsed, r"(?U)^\s+|\s+$", "")
+    trimmed = F.trim(F.regexp_replace(c, WHITE_SPACE + "+", " "))
     return F.when(trimmed != "", F.lower(trimmed))
 
 

@@ -2,7 +2,8 @@
 
 Two ids are linked when some row of each has the same normalised name, the
 same department and the same UTC hire date; clusters are the connected
-components of these links.
+components of these links.  Only groups holding two or more ids enter the
+component search; every other id is a cluster of its own.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ def hire_identity_clusters(hires: DataFrame) -> DataFrame:
     )
     membership = keyed.select(
         F.col("id").alias("node"), F.struct("normalised", "department_id", "hire_date").alias("group")
-    )
-    comp = connected_components(membership)
+    ).distinct()
+    # Only groups holding two or more ids link anything; the rest are singletons.
+    linking = membership.groupBy("group").agg(F.count("*").alias("ids")).where(F.col("ids") >= 2)
+    comp = connected_components(membership.join(linking.select("group"), "group", "left_semi"))
     labels = ids.join(comp.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("cluster_id")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hireflow.functions.hire_time import hire_instant, with_hire_time
-from hireflow.functions.names import normalised_name
+from hireflow.functions.names import WHITE_SPACE, normalised_name
 from hireflow.operators.joins import sized_broadcast
 from hireflow.schemas import DIMENSION_LABEL, HIRED_EMPLOYEES, strict_violation
 
@@ -89,8 +89,8 @@ def name_anomalies(hires: DataFrame) -> DataFrame:
     checks = {
         "null": n.isNull(),
         "empty": n == "",
-        "padded": (n != "") & n.rlike(r"(?U)^\s|\s$"),
-        "double_space": n.rlike(r"(?U)\s\s"),
+        "padded": (n != "") & n.rlike(f"^{WHITE_SPACE}|{WHITE_SPACE}$"),
+        "double_space": n.rlike(f"{WHITE_SPACE}{{2}}"),
         "long": F.char_length(n) > LONG_NAME_CHARS,
     }
     one = hires.agg(*[F.count_if(checks[k]).alias(k) for k in NAME_KINDS])

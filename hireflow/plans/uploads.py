@@ -51,24 +51,35 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     Adds ``admitted``, ``known``, ``fields`` (array of values, NULL for a
     malformed line), ``valid`` and ``reason`` (NULL for a good line).  Lines
     of unknown targets are never valid.
+
+    The parsed values are emitted by a one-row generator (``inline``), which
+    the optimizer cannot push filters through: later filters on parsed
+    fields (hire times, years) then read the parsed values instead of
+    repeating the line's regular expressions once per reference.
     """
-    df = uploads.withColumn("admitted", admitted_file("file_name")).withColumn("known", known_target())
-    df = df.withColumn("fields", parsed_fields(F.col("line")))
-    n = F.size("fields")
+    df = (
+        uploads.withColumn("admitted", admitted_file("file_name"))
+        .withColumn("known", known_target())
+        .withColumn("__fields", parsed_fields(F.col("line")))
+    )
+    fields = F.col("__fields")
+    n = F.size(fields)
     expected = _per_target({t: F.lit(c) for t, c in FIELD_COUNT.items()})
     ints_ok = _per_target(
         {
-            t: reduce(lambda a, b: a & b, [integer_ok(F.get("fields", i)) for i in pos])
+            t: reduce(lambda a, b: a & b, [integer_ok(F.get(fields, i)) for i in pos])
             for t, pos in INTEGER_FIELDS.items()
         }
     )
     reason = (
         F.when(~F.col("known"), F.lit("unknown_target"))
-        .when(F.col("fields").isNull(), F.lit("malformed_quotes"))
+        .when(fields.isNull(), F.lit("malformed_quotes"))
         .when(n != expected, F.lit("field_count"))
         .when(~ints_ok, F.lit("bad_integer"))
     )
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    parsed = F.struct(fields.alias("fields"), reason.alias("reason"))
+    out = df.select("*", F.inline(F.array(parsed))).drop("__fields")
+    return out.withColumn("valid", F.col("reason").isNull())
 
 
 def _field(i: int) -> Column:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireflow.operators.derive import spread
 from hireflow.schemas import TABLE_SCHEMAS, project_by_schema
 from hireflow.session import table_path
 
@@ -16,11 +17,17 @@ class HiringTables(NamedTuple):
     jobs: DataFrame
 
 
+# Tables whose rows are parsed with regular expressions: spread over all cores when small.
+PARSED_TABLES = ("hired_employees", "uploads")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; the three hiring tables get their fixed schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = TABLE_SCHEMAS.get(name)
-    return project_by_schema(df, schema) if schema is not None else df
+    if schema is not None:
+        df = project_by_schema(df, schema)
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def hiring_tables(spark: SparkSession, data_dir: str) -> HiringTables:
