@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 MAX_ROUNDS = 64
 
 
+def _label_sum(labels: DataFrame) -> int:
+    """Sum of all labels as an exact decimal (no overflow), computed on the executors."""
+    return labels.agg(F.sum(F.col("c").cast("decimal(38,0)"))).first()[0] or 0
+
+
 def connected_components(membership: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -28,6 +33,8 @@ def connected_components(membership: DataFrame, node: str = "node", group: str =
     edges = membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("n").distinct().withColumn("c", F.col("n"))
+    # Labels only decrease, so an unchanged sum of labels means no label changed.
+    total = _label_sum(labels)
     for _ in range(MAX_ROUNDS):
         g_min = edges.join(labels, "n").groupBy("g").agg(F.min("c").alias("gc"))
         n_min = edges.join(g_min, "g").groupBy("n").agg(F.min("gc").alias("nc"))
@@ -39,10 +46,11 @@ def connected_components(membership: DataFrame, node: str = "node", group: str =
             F.col("a.n").alias("n"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c")
         )
         jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
+        new_total = _label_sum(jumped)
         labels = jumped
-        if changed == 0:
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     return labels.select(F.col("n").alias(node), F.col("c").alias("component"))

@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.functions.hire_time import with_hire_time
+from hireflow.functions.hire_time import hire_instant
 from hireflow.functions.names import normalised_name
 from hireflow.operators.components import connected_components
+from hireflow.operators.derive import derive
 
 
 def hire_identity_clusters(hires: DataFrame) -> DataFrame:
     """Per non-NULL id: the smallest id of its cluster and the cluster's size."""
     ids = hires.where(F.col("id").isNotNull()).select("id").distinct()
-    t = with_hire_time(hires.where(F.col("id").isNotNull())).withColumn("normalised", normalised_name("name"))
+    t = derive(
+        hires.where(F.col("id").isNotNull()),
+        {"hire_date": F.to_date(hire_instant("datetime")), "normalised": normalised_name("name")},
+    )
     keyed = t.where(
         F.col("normalised").isNotNull() & F.col("department_id").isNotNull() & F.col("hire_date").isNotNull()
     )

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hireflow.functions.hire_time import hire_instant, with_hire_time
 from hireflow.functions.names import WHITE_SPACE, normalised_name
+from hireflow.operators.derive import derive
 from hireflow.operators.joins import sized_broadcast
 from hireflow.schemas import DIMENSION_LABEL, HIRED_EMPLOYEES, strict_violation
 
@@ -100,7 +101,7 @@ def name_anomalies(hires: DataFrame) -> DataFrame:
 
 def possible_duplicate_hires(hires: DataFrame) -> DataFrame:
     """(normalised name, department, hire date) groups carrying two or more distinct ids."""
-    t = with_hire_time(hires).withColumn("normalised", normalised_name("name"))
+    t = derive(hires, {"hire_date": F.to_date(hire_instant("datetime")), "normalised": normalised_name("name")})
     t = t.where(
         F.col("normalised").isNotNull()
         & F.col("hire_date").isNotNull()
@@ -145,7 +146,7 @@ def shared_dimension_names(departments: DataFrame, jobs: DataFrame) -> DataFrame
 
 def near_duplicate_dimension_names(departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Normalised names shared by two or more distinct exact names."""
-    t = _labelled(departments, jobs).withColumn("normalised", normalised_name("label"))
+    t = derive(_labelled(departments, jobs), {"normalised": normalised_name("label")})
     return (
         t.where(F.col("normalised").isNotNull())
         .groupBy("table_name", "normalised")
@@ -180,7 +181,9 @@ def parse_hire_times(hires: DataFrame) -> DataFrame:
 
 def invalid_hire_times(hires: DataFrame) -> DataFrame:
     """Distinct non-NULL time texts that are not valid hire times, with their row counts."""
-    bad = hires.where(F.col("datetime").isNotNull() & hire_instant("datetime").isNull())
+    bad = derive(hires, {"hire_ts": hire_instant("datetime")}).where(
+        F.col("datetime").isNotNull() & F.col("hire_ts").isNull()
+    )
     return bad.groupBy("datetime").agg(F.count("*").alias("rows"))
 
 
