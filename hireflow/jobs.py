@@ -488,3 +488,13 @@ def job_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
     from hireflow.plans import modelling
 
     return modelling.job_title_families(_tables(spark, data_dir).jobs)
+
+
+def bad_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.bad_line_reasons(_uploads(spark, data_dir))
+
+
+def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from hireflow.plans import replay
+
+    return replay.restore_lineage(_requests(spark, data_dir))

@@ -120,6 +120,7 @@ def department_hire_share(hires: DataFrame, departments: DataFrame) -> DataFrame
     j = joined_hires(hires, departments)
     per = j.groupBy("year", "department").agg(F.count("*").alias("hires"))
     total = per.groupBy("year").agg(F.sum("hires").alias("__total"))
+    # One row per calendar year: a bounded side.
     return per.join(F.broadcast(total), "year").select(
         "year", "department", "hires", (F.col("hires") / F.col("__total").cast("double")).alias("share")
     )

@@ -113,6 +113,22 @@ def restore_links(requests: DataFrame) -> DataFrame:
     return eff.join(origin, ["b_seq", "src_table"], "left")
 
 
+def restore_lineage(requests: DataFrame) -> DataFrame:
+    """Each effective restore call with the backup it read and where that backup's rows came from.
+
+    ``origin`` is the last effective restore on the backup's table before the
+    backup (NULL when the table still held its starting rows plus appends).
+    """
+    links = restore_links(requests)
+    return links.select(
+        F.col("r_seq").alias("request_id"),
+        "table",
+        F.col("b_seq").alias("backup_request_id"),
+        F.col("src_table").alias("backup_table"),
+        F.col("origin").alias("origin_restore_id"),
+    )
+
+
 def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARGETS) -> DataFrame:
     """Segments of each final table: (final_table, kind, table, lo, hi); kind 'base' or 'appends'."""
     spark = requests.sparkSession

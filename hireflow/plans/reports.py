@@ -118,6 +118,7 @@ def departments_above_mean_all_years(hires: DataFrame, departments: DataFrame) -
     totals = department_totals(hires, departments)
     means = yearly_means(totals).select("year", "mean")
     return (
+        # One row per calendar year: a bounded side.
         totals.join(F.broadcast(means), "year")
         .where(F.col("hires") > F.col("mean"))
         .select("year", "department_id", "department", F.col("hires").alias("num_contrata"))

@@ -168,6 +168,14 @@ def quarantine_bad_upload_lines(uploads: DataFrame) -> DataFrame:
     return bad.select("upload_id", "line_no", "target_table", "line", "reason")
 
 
+def bad_line_reasons(uploads: DataFrame) -> DataFrame:
+    """Bad lines and the uploads they block, per target table and reason."""
+    bad = quarantine_bad_upload_lines(uploads)
+    return bad.groupBy("target_table", "reason").agg(
+        F.count("*").alias("bad_lines"), F.count_distinct("upload_id").alias("uploads")
+    )
+
+
 def file_fingerprints(uploads: DataFrame) -> DataFrame:
     """Per upload: file name, target, line count and two order-aware content hashes.
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from hireflow.functions.files import admitted_file
 from hireflow.functions.hire_time import hire_instant
+from hireflow.operators.joins import sized_broadcast
 from hireflow.plans import reports, uploads as up
 from hireflow.sources.table_store import HadoopFiles
 from hireflow.streaming.batch_output import BatchOutput
@@ -83,7 +84,7 @@ def stream_uploads_to_tables(spark: SparkSession, source: str, work: str) -> Dat
         try:
             status = up.upload_status(lines)
             loads = status.where("loads").select("upload_id")
-            ok = lines.join(F.broadcast(loads), "upload_id", "left_semi")
+            ok = lines.join(loads, "upload_id", "left_semi")
             hires = up.hire_fields(ok.where(F.col("target_table") == "hired_employees"))
             out.write("hired_employees", batch_id, hires.select("id", "name", "datetime", "department_id", "job_id"))
             dims = up.dimension_fields(ok.where(F.col("target_table").isin(*up.DIMENSION_TARGETS)))
@@ -248,7 +249,7 @@ def stream_hires_by_week_with_watermark(
     # Watermarks need an instant type; sessions run in UTC, so the wall clock is kept.
     timed = lines.withColumn("hire_ts", hire_instant("datetime").cast("timestamp")).where(F.col("hire_ts").isNotNull())
     named = timed.join(
-        F.broadcast(departments.select(F.col("id").alias("department_id"), "department")), "department_id"
+        sized_broadcast(departments.select(F.col("id").alias("department_id"), "department")), "department_id"
     )
     weekly = (
         named.withWatermark("hire_ts", lateness)
