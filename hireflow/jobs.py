@@ -263,7 +263,8 @@ def approx_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_hires_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.sample_hires_by_department(_tables(spark, data_dir).hires)
+    # Read in file order (no repartition), so the same seed draws the same rows.
+    return approx.sample_hires_by_department(read_table(spark, data_dir, "hired_employees", spread_small=False))
 
 
 # -- uploads ------------------------------------------------------------------

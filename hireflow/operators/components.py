@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+# Guard against a non-terminating loop; pointer jumping needs about log2(diameter) rounds.
+MAX_ROUNDS = 1000
 
 
 def _label_sum(labels: DataFrame) -> int:

@@ -53,7 +53,9 @@ def sample_hires_by_department(hires: DataFrame, fraction: float = 0.01, seed: i
     """A Bernoulli sample kept independently per row within each department stratum.
 
     ``fractions`` may give a different rate per department id; others use
-    ``fraction``.  NULL department ids form their own stratum.
+    ``fraction``.  NULL department ids form their own stratum.  The draw
+    depends on the seed and on the input's partitioning, so the same seed
+    over the same files gives the same sample.
     """
     rate = F.lit(fraction)
     if fractions:

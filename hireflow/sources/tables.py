@@ -21,13 +21,17 @@ class HiringTables(NamedTuple):
 PARSED_TABLES = ("hired_employees", "uploads")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; the three hiring tables get their fixed schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; the three hiring tables get their fixed schema.
+
+    Tables that are parsed row by row are spread over all cores when their
+    scan has fewer splits than cores, unless ``spread_small`` is false.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         df = project_by_schema(df, schema)
-    return spread(df) if name in PARSED_TABLES else df
+    return spread(df) if spread_small and name in PARSED_TABLES else df
 
 
 def hiring_tables(spark: SparkSession, data_dir: str) -> HiringTables:
