@@ -1,7 +1,8 @@
 """Replay of the service's request log onto the three tables.
 
-Appends, backups and restores are applied in request order (request ids
-increase with time).  Instead of executing calls one by one, the final
+Appends, backups and restores are applied in request order: by request
+time, then request id.  A call's position is the pair (requested_at,
+request_id), compared as a struct.  Instead of executing calls one by one, the final
 content of each table is resolved as a union of *segments*:
 
 * the rows appended to a table between two points of the log, and
@@ -38,8 +39,16 @@ UNIFIED = ["id", "name", "datetime", "department_id", "job_id", "label"]
 MAX_CHAIN = 10_000
 
 
-def _null_long() -> F.Column:
-    return F.lit(None).cast("long")
+SEQ_TYPE = "struct<requested_at:timestamp_ntz,request_id:bigint>"
+
+
+def _null_seq() -> F.Column:
+    return F.lit(None).cast(SEQ_TYPE)
+
+
+def _seq() -> F.Column:
+    """A call's position in the log."""
+    return F.struct(F.col("requested_at").cast("timestamp_ntz").alias("requested_at"), F.col("request_id").alias("request_id"))
 
 
 def _unified(df: DataFrame, table_col: str | None = None) -> DataFrame:
@@ -58,7 +67,7 @@ def _unified(df: DataFrame, table_col: str | None = None) -> DataFrame:
 def appended_rows(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     """Rows added by each effective append call: (table_name, seq, unified columns)."""
     calls = requests.where((F.col("route") == "append") & up.known_target("table_arg")).select(
-        "upload_id", F.col("request_id").alias("seq"), F.col("table_arg").alias("table_name")
+        "upload_id", _seq().alias("seq"), F.col("table_arg").alias("table_name")
     )
     lines = uploads.drop("target_table").join(calls, "upload_id").withColumn("target_table", F.col("table_name"))
     parsed = up.parse_lines(lines)
@@ -85,16 +94,14 @@ def _as_of_last(events: DataFrame, key: str, probe_kind: int, value: str) -> Dat
 def restore_links(requests: DataFrame) -> DataFrame:
     """Effective restores: (r_seq, table, b_seq, src_table, origin) where origin is the last
     effective restore on the backup's table before the backup (NULL: none)."""
-    backups = successful_backups(requests).select(
-        F.col("request_id").alias("seq"), "name_file", F.col("table_arg").alias("src_table")
-    )
+    backups = successful_backups(requests).select(_seq().alias("seq"), "name_file", F.col("table_arg").alias("src_table"))
     restores = requests.where(
         (F.col("route") == "restore") & ~unsafe_backup_name("name_file") & up.known_target("table_arg")
-    ).select(F.col("request_id").alias("seq"), "name_file", F.col("table_arg").alias("table"))
+    ).select(_seq().alias("seq"), "name_file", F.col("table_arg").alias("table"))
     ev = backups.select("seq", "name_file", F.lit(1).alias("kind"), F.struct("seq", "src_table").alias("b")).unionByName(
         restores.select(
             "seq", "name_file", F.lit(2).alias("kind"),
-            F.lit(None).cast("struct<seq:bigint,src_table:string>").alias("b"),
+            F.lit(None).cast(f"struct<seq:{SEQ_TYPE},src_table:string>").alias("b"),
         )
     )
     src = _as_of_last(ev, "name_file", 2, "b").where(F.col("found").isNotNull()).select(
@@ -104,7 +111,7 @@ def restore_links(requests: DataFrame) -> DataFrame:
     ev2 = eff.select(
         F.col("r_seq").alias("seq"), F.col("table").alias("t"), F.lit(1).alias("kind"), F.col("r_seq").alias("r")
     ).unionByName(
-        eff.select(F.col("b_seq").alias("seq"), F.col("src_table").alias("t"), F.lit(2).alias("kind"), _null_long().alias("r"))
+        eff.select(F.col("b_seq").alias("seq"), F.col("src_table").alias("t"), F.lit(2).alias("kind"), _null_seq().alias("r"))
         .distinct()
     )
     origin = _as_of_last(ev2, "t", 2, "r").select(
@@ -121,11 +128,11 @@ def restore_lineage(requests: DataFrame) -> DataFrame:
     """
     links = restore_links(requests)
     return links.select(
-        F.col("r_seq").alias("request_id"),
+        F.col("r_seq.request_id").alias("request_id"),
         "table",
-        F.col("b_seq").alias("backup_request_id"),
+        F.col("b_seq.request_id").alias("backup_request_id"),
         F.col("src_table").alias("backup_table"),
-        F.col("origin").alias("origin_restore_id"),
+        F.col("origin.request_id").alias("origin_restore_id"),
     )
 
 
@@ -136,10 +143,11 @@ def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARG
     finals = spark.createDataFrame([(t,) for t in tables], "final_table string")
     last = links.groupBy(F.col("table").alias("final_table")).agg(F.max("r_seq").alias("node"))
     start = finals.join(last, "final_table", "left")
+    # lo and hi bound a segment's positions (lo exclusive, hi inclusive); NULL is open.
     segs = [start.select("final_table", F.lit("appends").alias("kind"), F.col("final_table").alias("table"),
-                         F.coalesce("node", F.lit(-1).cast("long")).alias("lo"), F.lit(None).cast("long").alias("hi"))]
+                         F.col("node").alias("lo"), _null_seq().alias("hi"))]
     segs.append(start.where(F.col("node").isNull()).select(
-        "final_table", F.lit("base").alias("kind"), F.col("final_table").alias("table"), _null_long().alias("lo"), _null_long().alias("hi")))
+        "final_table", F.lit("base").alias("kind"), F.col("final_table").alias("table"), _null_seq().alias("lo"), _null_seq().alias("hi")))
     frontier = start.where(F.col("node").isNotNull()).select("final_table", "node").persist()
     try:
         for _ in range(MAX_CHAIN):
@@ -148,9 +156,9 @@ def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARG
             step = frontier.join(links.withColumnRenamed("r_seq", "node"), "node")
             segs.append(step.select(
                 "final_table", F.lit("appends").alias("kind"), F.col("src_table").alias("table"),
-                F.coalesce("origin", F.lit(-1).cast("long")).alias("lo"), F.col("b_seq").alias("hi")))
+                F.col("origin").alias("lo"), F.col("b_seq").alias("hi")))
             segs.append(step.where(F.col("origin").isNull()).select(
-                "final_table", F.lit("base").alias("kind"), F.col("src_table").alias("table"), _null_long().alias("lo"), _null_long().alias("hi")))
+                "final_table", F.lit("base").alias("kind"), F.col("src_table").alias("table"), _null_seq().alias("lo"), _null_seq().alias("hi")))
             nxt = step.where(F.col("origin").isNotNull()).select("final_table", F.col("origin").alias("node")).checkpoint()
             frontier.unpersist()
             frontier = nxt
@@ -176,6 +184,6 @@ def replay_requests(requests: DataFrame, uploads: DataFrame, hires: DataFrame, d
     from_base = base.join(base_segs, "table").select(F.col("final_table").alias("table_name"), *UNIFIED)
     app = appended_rows(requests, uploads).withColumnRenamed("table_name", "table")
     app_segs = sized_broadcast(segs.where(F.col("kind") == "appends").select("final_table", "table", "lo", "hi"))
-    in_seg = (F.col("seq") > F.col("lo")) & (F.col("hi").isNull() | (F.col("seq") <= F.col("hi")))
+    in_seg = (F.col("lo").isNull() | (F.col("seq") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("seq") <= F.col("hi")))
     from_appends = app.join(app_segs, "table").where(in_seg).select(F.col("final_table").alias("table_name"), *UNIFIED)
     return from_base.unionByName(from_appends)

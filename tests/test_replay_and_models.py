@@ -23,7 +23,7 @@ def simulate(requests, appended, base):
     """Apply calls one at a time, in request order, to in-memory bags."""
     tables = {t: Counter(rows) for t, rows in base.items()}
     backups = {}
-    for r in sorted(requests, key=lambda r: r.request_id):
+    for r in sorted(requests, key=lambda r: (r.requested_at, r.request_id)):
         if r.route == "append" and r.table_arg in KNOWN:
             tables[r.table_arg] += appended.get(r.request_id, Counter())
         elif r.route == "backup" and r.table_arg in KNOWN and _safe(r.name_file):
@@ -44,7 +44,7 @@ def test_replay_matches_simulation(spark, request, which):
         got[r.table_name][tuple(r)[1:]] += 1
     appended = defaultdict(Counter)
     for r in replay.appended_rows(reqs, ups).collect():
-        appended[r.seq][tuple(r[c] for c in replay.UNIFIED)] += 1
+        appended[r.seq.request_id][tuple(r[c] for c in replay.UNIFIED)] += 1
     base = {
         name: [tuple(r[c] for c in replay.UNIFIED) for r in replay._unified(df).collect()]
         for name, df in (("hired_employees", t.hires), ("departments", t.departments), ("jobs", t.jobs))
