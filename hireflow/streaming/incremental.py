@@ -1,12 +1,13 @@
 """Incremental loading of the uploads table, recorded in a ledger.
 
-Each run loads the uploads that load (admitted, known target, no bad line)
-and are not yet in the ledger, in one Spark job per output.  Run ``k``
-writes its table rows to ``run=k`` folders and commits by writing its
-ledger entries last; a run that stopped before its ledger entries is
-redone under the same number, overwriting its partial output.  So a stop
-at any point followed by a restart gives the same tables as one
-uninterrupted run, with every upload loaded exactly once.
+Each run first sets aside the uploads already judged (loaded, or found not
+to load), so only newly received uploads are parsed.  Run ``k`` writes its
+table rows to ``run=k`` folders and commits by writing its ledger entries
+last; a run that stopped before its ledger entries is redone under the
+same number, overwriting its partial output.  So a stop at any point
+followed by a restart gives the same tables as one uninterrupted run, with
+every upload loaded exactly once.  Uploads never change once received, so
+an upload judged not to load stays that way.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hireflow.operators.joins import BROADCAST_ROW_LIMIT
 from hireflow.plans import reports, uploads as up
 from hireflow.schemas import TABLE_SCHEMAS
 from hireflow.streaming.batch_output import BATCH_COLUMN, BatchOutput
@@ -30,7 +30,9 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("rows_loaded", T.LongType()),
     ]
 )
+REJECTED_SCHEMA = T.StructType([T.StructField("upload_id", T.LongType())])
 LEDGER = "_ledger"
+REJECTED = "_rejected"
 
 
 def _next_run(ledger: DataFrame) -> int:
@@ -38,21 +40,31 @@ def _next_run(ledger: DataFrame) -> int:
     return 1 if last is None else int(last) + 1
 
 
-def pending_uploads(uploads: DataFrame, ledger: DataFrame, until: _dt.datetime | None = None) -> DataFrame:
-    """Loading uploads not yet in the ledger (optionally only those received by ``until``)."""
-    scoped = uploads if until is None else uploads.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
-    scoped = scoped.where(F.col("target_table").isin(*up.KNOWN_TARGETS))
-    status = up.upload_status(up.parse_lines(scoped)).where("loads")
-    done = ledger.select("upload_id")
-    return status.join(done, "upload_id", "left_anti").select(
-        "upload_id", "target_table", "received_at", F.col("lines").alias("rows_loaded")
-    )
+class _Run:
+    """The uploads of one run: new uploads parsed once and kept for the run's jobs."""
 
+    def __init__(self, uploads: DataFrame, judged: DataFrame, until: _dt.datetime | None, targets: tuple[str, ...]):
+        scoped = uploads.where(F.col("target_table").isin(*targets))
+        if until is not None:
+            scoped = scoped.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
+        fresh = scoped.join(judged, "upload_id", "left_anti")
+        self.lines = up.parse_lines(fresh).persist()
+        self.status = up.upload_status(self.lines).persist()
 
-def _id_side(pending: DataFrame, n: int) -> DataFrame:
-    """The pending upload ids, broadcast when their counted number is small."""
-    ids = pending.select("upload_id")
-    return F.broadcast(ids) if n <= BROADCAST_ROW_LIMIT else ids
+    def loaded(self) -> DataFrame:
+        return self.status.where("loads").select(
+            "upload_id", "target_table", "received_at", F.col("lines").alias("rows_loaded")
+        )
+
+    def rejected(self) -> DataFrame:
+        return self.status.where(~F.col("loads")).select("upload_id")
+
+    def loading_lines(self) -> DataFrame:
+        return self.lines.join(self.status.where("loads").select("upload_id"), "upload_id", "left_semi")
+
+    def close(self) -> None:
+        self.status.unpersist()
+        self.lines.unpersist()
 
 
 class IncrementalLoader:
@@ -67,6 +79,9 @@ class IncrementalLoader:
     def ledger(self) -> DataFrame:
         return self.ledger_out.read(LEDGER, LEDGER_SCHEMA)
 
+    def judged(self) -> DataFrame:
+        return self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
+
     def table(self, name: str) -> DataFrame:
         return self.out.read(name, TABLE_SCHEMAS[name]).drop(BATCH_COLUMN)
 
@@ -76,26 +91,23 @@ class IncrementalLoader:
             self.out.write(name, 0, df.select(*TABLE_SCHEMAS[name].fieldNames()))
 
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
-        """Load every pending upload; return the number of uploads loaded in this run."""
-        ledger = self.ledger()
-        run = _next_run(ledger)
-        pending = pending_uploads(uploads, ledger, until).persist()
+        """Load every new upload that loads; return the number of uploads loaded in this run."""
+        run = _next_run(self.ledger())
+        batch = _Run(uploads, self.judged(), until, up.KNOWN_TARGETS)
         try:
-            n = pending.count()
-            if n == 0:
-                return 0
-            ids = _id_side(pending, n)
-            scoped = uploads.join(ids, "upload_id", "left_semi")
-            lines = up.parse_lines(scoped)
+            loaded = batch.loaded()
+            n = loaded.count()
+            lines = batch.loading_lines()
             hires = up.hire_fields(lines.where(F.col("target_table") == "hired_employees"))
             self.out.write("hired_employees", run, hires.select(*TABLE_SCHEMAS["hired_employees"].fieldNames()))
             dims = up.dimension_fields(lines.where(F.col("target_table").isin(*up.DIMENSION_TARGETS)))
             for table, label in (("departments", "department"), ("jobs", "job")):
                 self.out.write(table, run, dims.where(F.col("target_table") == table).select("id", F.col("label").alias(label)))
-            self.ledger_out.write(LEDGER, run, pending)
+            self.ledger_out.write(REJECTED, run, batch.rejected())
+            self.ledger_out.write(LEDGER, run, loaded)
             return n
         finally:
-            pending.unpersist()
+            batch.close()
 
 
 def ingest_uploads_incremental(loader: IncrementalLoader, uploads: DataFrame, until: _dt.datetime | None = None) -> DataFrame:
@@ -137,23 +149,21 @@ class IncrementalReport:
         return self.ledger_out.read(LEDGER, LEDGER_SCHEMA)
 
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
-        ledger = self.ledger()
-        run = _next_run(ledger)
-        scoped = uploads.where(F.col("target_table") == "hired_employees")
-        pending = pending_uploads(scoped, ledger, until).persist()
+        """Fold every new loading hire upload into the report; return how many were added."""
+        run = _next_run(self.ledger())
+        judged = self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
+        batch = _Run(uploads, judged, until, ("hired_employees",))
         try:
-            n = pending.count()
-            if n == 0:
-                return 0
-            lines = up.parse_lines(scoped.join(_id_side(pending, n), "upload_id", "left_semi"))
-            rows = up.hire_fields(lines)
+            loaded = batch.loaded()
+            n = loaded.count()
+            rows = up.hire_fields(batch.loading_lines())
             joined = reports.joined_hires(rows, self.departments, self.jobs, self.year)
-            delta = reports.quarter_counts(joined, ["upload_id", "department", "job"])
-            self.out.write("deltas", run, delta)
-            self.ledger_out.write(LEDGER, run, pending)
+            self.out.write("deltas", run, reports.quarter_counts(joined, ["upload_id", "department", "job"]))
+            self.ledger_out.write(REJECTED, run, batch.rejected())
+            self.ledger_out.write(LEDGER, run, loaded)
             return n
         finally:
-            pending.unpersist()
+            batch.close()
 
     def report(self) -> DataFrame:
         deltas = self.out.read("deltas", DELTA_SCHEMA)
