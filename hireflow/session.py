@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,4 +58,4 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table stored as ``<dir>/<name>.parquet``."""
-    return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
