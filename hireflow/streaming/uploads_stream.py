@@ -45,7 +45,12 @@ LOADED_SCHEMA = T.StructType(
 )
 
 
-def read_upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Files taken per micro-batch: large enough to catch up quickly after a stop,
+# small enough to keep one batch's work bounded.
+FILES_PER_TRIGGER = 64
+
+
+def read_upload_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A streaming DataFrame of upload lines landing at ``source``.
 
     ``source`` is a folder that new files land in, or a glob of folders; a
@@ -72,7 +77,7 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise RuntimeError(str(query.exception()))
 
 
-def stream_uploads_to_tables(spark: SparkSession, source: str, work: str) -> DataFrame:
+def stream_uploads_to_tables(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Append every loading upload to its table exactly once; report uploads and rows per table.
 
     Tables are written under ``<work>/tables/<table>/batch=<id>``.
@@ -97,7 +102,7 @@ def stream_uploads_to_tables(spark: SparkSession, source: str, work: str) -> Dat
         finally:
             lines.unpersist()
 
-    run_until_caught_up(read_upload_stream(spark, source), handle, f"{work}/checkpoint")
+    run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     loaded = out.read("_loaded", LOADED_SCHEMA)
     return loaded.groupBy("target_table").agg(
         F.count("*").alias("uploads_loaded"), F.sum("rows_loaded").cast("long").alias("rows_loaded")
@@ -111,7 +116,8 @@ PARTIAL_REPORT_SCHEMA = T.StructType(
 
 
 def stream_hires_by_quarter(
-    spark: SparkSession, source: str, departments: DataFrame, jobs: DataFrame, work: str, year: int = 2021
+    spark: SparkSession, source: str, departments: DataFrame, jobs: DataFrame, work: str, year: int = 2021,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The quarterly report over hire rows of loading uploads as they stream in.
 
@@ -125,7 +131,7 @@ def stream_hires_by_quarter(
         partial = reports.quarter_counts(reports.joined_hires(rows, departments, jobs, year), ["department", "job"])
         out.write("partials", batch_id, partial)
 
-    run_until_caught_up(read_upload_stream(spark, source), handle, f"{work}/checkpoint")
+    run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     partials = out.read("partials", PARTIAL_REPORT_SCHEMA)
     return (
         partials.groupBy("department", "job")
@@ -144,7 +150,7 @@ ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def stream_hires_by_arrival_day(spark: SparkSession, source: str, work: str) -> DataFrame:
+def stream_hires_by_arrival_day(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Uploads, loading uploads and their lines per UTC arrival date, as uploads stream in."""
     out = BatchOutput(spark, f"{work}/arrivals")
 
@@ -157,7 +163,7 @@ def stream_hires_by_arrival_day(spark: SparkSession, source: str, work: str) ->
         )
         out.write("partials", batch_id, per_day)
 
-    run_until_caught_up(read_upload_stream(spark, source), handle, f"{work}/checkpoint")
+    run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     return out.read("partials", ARRIVAL_SCHEMA).groupBy("arrival_date").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("uploads", "loaded_uploads", "loaded_lines")]
     )
@@ -174,14 +180,14 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def stream_upload_validation(spark: SparkSession, source: str, work: str) -> DataFrame:
+def stream_upload_validation(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Quarantine bad lines of admitted uploads with a known target while they arrive."""
     out = BatchOutput(spark, f"{work}/validation")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.write("quarantine", batch_id, up.quarantine_bad_upload_lines(batch))
 
-    run_until_caught_up(read_upload_stream(spark, source), handle, f"{work}/checkpoint")
+    run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     return out.read("quarantine", QUARANTINE_SCHEMA).drop("batch")
 
 
@@ -197,7 +203,7 @@ KEPT_SCHEMA = T.StructType(
 )
 
 
-def stream_dedup_uploads(spark: SparkSession, source: str, work: str) -> DataFrame:
+def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep each upload whose file was not received before; report kept uploads and their lines.
 
     A file is identified by name, target, line count and two content hashes
@@ -216,7 +222,7 @@ def stream_dedup_uploads(spark: SparkSession, source: str, work: str) -> DataFra
         kept = first.join(seen, up.FILE_KEY, "left_anti")
         out.write("kept", batch_id, kept.select(*[f.name for f in KEPT_SCHEMA.fields]))
 
-    run_until_caught_up(read_upload_stream(spark, source), handle, f"{work}/checkpoint")
+    run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     return out.read("kept", KEPT_SCHEMA).select("upload_id", "lines")
 
 
@@ -231,7 +237,8 @@ WEEKLY_SCHEMA = T.StructType(
 
 
 def stream_hires_by_week_with_watermark(
-    spark: SparkSession, source: str, departments: DataFrame, work: str, lateness: str = "30 days"
+    spark: SparkSession, source: str, departments: DataFrame, work: str, lateness: str = "30 days",
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Weekly hires per department from streamed hire lines, dropping rows later than ``lateness``.
 
@@ -242,7 +249,7 @@ def stream_hires_by_week_with_watermark(
     counted; the department name comes from a stream-static join.  Updated
     counts of each batch are written per batch and the latest wins.
     """
-    stream = read_upload_stream(spark, source)
+    stream = read_upload_stream(spark, source, files_per_trigger)
     lines = up.hire_fields(
         up.parse_lines(stream.where((F.col("target_table") == "hired_employees") & admitted_file("file_name")))
     ).where("valid")

@@ -33,8 +33,8 @@ def test_stream_to_tables_matches_batch_and_survives_restart(spark, small_dir, s
     land_in_pieces(spark, small_dir, landing)
     source = os.path.join(landing, "*")
     work = os.path.join(scratch, "work")
-    first = bag(uploads_stream.stream_uploads_to_tables(spark, source, work).collect())
-    again = bag(uploads_stream.stream_uploads_to_tables(spark, source, work).collect())
+    first = bag(uploads_stream.stream_uploads_to_tables(spark, source, work, files_per_trigger=1).collect())
+    again = bag(uploads_stream.stream_uploads_to_tables(spark, source, work, files_per_trigger=1).collect())
     uploads = read_table(spark, small_dir, "uploads")
     status = up.upload_status(up.parse_lines(uploads)).where("loads")
     expect = bag(
@@ -48,7 +48,7 @@ def test_stream_report_equals_batch_report(spark, small_dir, scratch):
     uploads = land_in_pieces(spark, small_dir, landing)
     t = hiring_tables(spark, small_dir)
     got = uploads_stream.stream_hires_by_quarter(
-        spark, os.path.join(landing, "*"), t.departments, t.jobs, os.path.join(scratch, "w")
+        spark, os.path.join(landing, "*"), t.departments, t.jobs, os.path.join(scratch, "w"), files_per_trigger=1
     ).collect()
     rows = up.hire_rows_to_append(uploads)
     expect = reports.hires_by_quarter(rows, t.departments, t.jobs, 2021).collect()
@@ -58,7 +58,9 @@ def test_stream_report_equals_batch_report(spark, small_dir, scratch):
 def test_stream_dedup_across_batches(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     uploads = land_in_pieces(spark, small_dir, landing)
-    got = {r.upload_id for r in uploads_stream.stream_dedup_uploads(spark, os.path.join(landing, "*"), os.path.join(scratch, "w")).collect()}
+    got = {r.upload_id for r in uploads_stream.stream_dedup_uploads(
+        spark, os.path.join(landing, "*"), os.path.join(scratch, "w"), files_per_trigger=1
+    ).collect()}
     repeats = {r.upload_id for r in up.repeated_uploads(uploads).collect()}
     every = {r.upload_id for r in uploads.select("upload_id").distinct().collect()}
     assert got == every - repeats
