@@ -20,7 +20,7 @@ QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
 WELL_FORMED_LINE = f"^{FIELD}(?:,{FIELD})*+$"
-FIELD_AT = f'(?:^|,)({QUOTED_FIELD}|{PLAIN_FIELD})'
+FIELD_AFTER_COMMA = f",({QUOTED_FIELD}|{PLAIN_FIELD})"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -34,8 +34,13 @@ def well_formed(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Array of the raw field texts of a well-formed line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_AT), 1)
+    """Array of the raw field texts of a well-formed line, quotes still on.
+
+    A comma is put in front of the line so that every field is matched as
+    ``,field``: no match is empty, so a leading empty field is not skipped
+    (after an empty match the regex search moves on by one character).
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
 
 
 def unquote(field: Column) -> Column:

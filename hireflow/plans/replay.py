@@ -33,12 +33,9 @@ from hireflow.functions.names import unsafe_backup_name
 from hireflow.operators.joins import sized_broadcast
 from hireflow.plans import uploads as up
 from hireflow.plans.requests_log import successful_backups
-from hireflow.schemas import DIMENSION_LABEL
 
 UNIFIED = ["id", "name", "datetime", "department_id", "job_id", "label"]
 MAX_CHAIN = 10_000
-
-
 SEQ_TYPE = "struct<requested_at:timestamp_ntz,request_id:bigint>"
 
 

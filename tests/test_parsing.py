@@ -118,3 +118,14 @@ def test_header_line_is_data_and_bad(spark):
 def test_fields_array_survives_unicode(spark):
     df = _uploads(spark, ["1,Atención y Logística"])
     assert up.dimension_fields(up.parse_lines(df)).select(F.col("label")).first()[0] == "Atención y Logística"
+
+
+@pytest.mark.parametrize(
+    "line,expect",
+    [(",", [None, None]), (",x", [None, "x"]), ('"",', ["", None]), (",,", [None, None, None]), ("", [None])],
+)
+def test_leading_empty_fields_are_kept(spark, line, expect):
+    from hireflow.functions.csv_line import parsed_fields
+
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(parsed_fields(F.col("line")).alias("f")).first().f == expect
