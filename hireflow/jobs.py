@@ -14,11 +14,23 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireflow.plans import analytics, approx, backup, identity, quality, reports, requests_log, uploads
-from hireflow.session import new_work_dir
+from hireflow.plans import (
+    analytics,
+    approx,
+    backup,
+    identity,
+    modelling,
+    quality,
+    replay,
+    reports,
+    requests_log,
+    uploads,
+)
+from hireflow.session import new_work_dir, table_path
 from hireflow.sources.json_export import json_object, write_json_lines
 from hireflow.sources.table_store import TableStore
 from hireflow.sources.tables import hiring_tables, read_table
+from hireflow.streaming import incremental, uploads_stream
 
 REPORT_YEAR = 2021
 
@@ -384,20 +396,14 @@ def report_counts_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streaming and incremental loads --------------------------------------------
 
 def _uploads_source(data_dir: str) -> str:
-    from hireflow.session import table_path
-
     return table_path(data_dir, "uploads")
 
 
 def stream_uploads_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     return uploads_stream.stream_uploads_to_tables(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-tables"))
 
 
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     t = _tables(spark, data_dir)
     return uploads_stream.stream_hires_by_quarter(
         spark, _uploads_source(data_dir), t.departments, t.jobs, new_work_dir(spark, "stream-report"), REPORT_YEAR
@@ -405,26 +411,18 @@ def stream_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hires_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     return uploads_stream.stream_hires_by_arrival_day(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-arrivals"))
 
 
 def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     return uploads_stream.stream_upload_validation(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-validation"))
 
 
 def stream_dedup_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     return uploads_stream.stream_dedup_uploads(spark, _uploads_source(data_dir), new_work_dir(spark, "stream-dedup"))
 
 
 def stream_hires_by_week_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.streaming import uploads_stream
-
     return uploads_stream.stream_hires_by_week_with_watermark(
         spark, _uploads_source(data_dir), _tables(spark, data_dir).departments, new_work_dir(spark, "stream-weekly")
     )
@@ -440,8 +438,6 @@ def _midpoint(uploads_df: DataFrame):
 
 def ingest_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads in two runs (up to the median arrival, then the rest) and return the ledger."""
-    from hireflow.streaming import incremental
-
     up_df = _uploads(spark, data_dir)
     t = _tables(spark, data_dir)
     loader = incremental.IncrementalLoader(spark, new_work_dir(spark, "ingest"))
@@ -452,8 +448,6 @@ def ingest_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the fact table's report, then fold in hire uploads in two runs."""
-    from hireflow.streaming import incremental
-
     up_df = _uploads(spark, data_dir)
     t = _tables(spark, data_dir)
     rep = incremental.IncrementalReport(spark, new_work_dir(spark, "incremental-report"), t.departments, t.jobs, REPORT_YEAR)
@@ -465,29 +459,21 @@ def incremental_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFram
 
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final contents of the three tables after applying the request log in order."""
-    from hireflow.plans import replay
-
     t = _tables(spark, data_dir)
     return replay.replay_requests(_requests(spark, data_dir), _uploads(spark, data_dir), t.hires, t.departments, t.jobs)
 
 
 def department_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.plans import modelling
-
     t = _tables(spark, data_dir)
     return modelling.department_profile_clusters(t.hires, t.departments)
 
 
 def forecast_department_quarter_hires(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.plans import modelling
-
     t = _tables(spark, data_dir)
     return modelling.forecast_department_quarter_hires(t.hires, t.departments)
 
 
 def job_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.plans import modelling
-
     return modelling.job_title_families(_tables(spark, data_dir).jobs)
 
 
@@ -496,6 +482,4 @@ def bad_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from hireflow.plans import replay
-
     return replay.restore_lineage(_requests(spark, data_dir))
