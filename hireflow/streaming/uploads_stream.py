@@ -245,7 +245,10 @@ def stream_hires_by_week_with_watermark(
     A stateful streaming aggregation: event time is the hire instant, the
     watermark trails the latest hire seen by ``lateness``, and a week's
     state is dropped once the watermark passes it, so state stays bounded
-    however long the stream runs.  Valid hire lines of admitted files are
+    however long the stream runs.  A row is dropped as late when its week
+    lies behind the watermark; Spark judges lateness against the watermark
+    of the micro-batch before the previous one, so the first two batches
+    drop nothing.  Valid hire lines of admitted files are
     counted; the department name comes from a stream-static join.  Updated
     counts of each batch are written per batch and the latest wins.
     """

@@ -96,3 +96,35 @@ def test_incremental_report_equals_full_recompute(spark, small_dir, scratch):
     rows = up.hire_rows_to_append(uploads).drop("upload_id", "line_no")
     expect = reports.hires_by_quarter(t.hires.unionByName(rows), t.departments, t.jobs, 2021).collect()
     assert [tuple(r) for r in rep.report().collect()] == [tuple(r) for r in expect]
+
+
+def test_weekly_stream_drops_rows_behind_the_watermark(spark, scratch):
+    from hireflow.schemas import DEPARTMENTS
+
+    # Made-up uploads: two files arriving one after the other.
+    def upload(upload_id, lines):
+        return [
+            (upload_id, f"h{upload_id}.csv", "hired_employees", dt.datetime(2021, 7, 1), i + 1, line)
+            for i, line in enumerate(lines)
+        ]
+
+    files = {
+        "a": upload(1, ["1,a,2021-06-01T09:00:00Z,7,1", "2,b,2021-06-02T09:00:00Z,7,1", "3,c,2021-06-20T09:00:00Z,8,1"]),
+        "b": upload(2, ["4,d,2021-06-21T09:00:00Z,7,1"]),
+        "c": upload(3, ["5,e,2021-01-04T09:00:00Z,7,1", "6,f,2021-06-22T09:00:00Z,7,1"]),
+    }
+    landing = os.path.join(scratch, "landing")
+    for name, rows in files.items():
+        spark.createDataFrame(rows, uploads_stream.UPLOADS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+    departments = spark.createDataFrame([(7, "Seven"), (8, "Eight")], DEPARTMENTS)
+    got = uploads_stream.stream_hires_by_week_with_watermark(
+        spark, os.path.join(landing, "*"), departments, os.path.join(scratch, "w"), files_per_trigger=1
+    ).collect()
+    weeks = {(r.week_start.date(), r.department_id): r.hires for r in got}
+    # Weeks start on Monday.  The January hire, in the third file, is more than
+    # 30 days behind the latest hire of the first file, so it is dropped.
+    assert weeks == {
+        (dt.date(2021, 5, 31), 7): 2,
+        (dt.date(2021, 6, 14), 8): 1,
+        (dt.date(2021, 6, 21), 7): 2,
+    }
