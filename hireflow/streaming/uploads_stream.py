@@ -206,21 +206,29 @@ KEPT_SCHEMA = T.StructType(
 def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep each upload whose file was not received before; report kept uploads and their lines.
 
-    A file is identified by name, target, line count and two content hashes
-    of its numbered lines.  The set of files seen so far is the output of
-    earlier batches, read back per batch (only batches before the current
-    one, so a replay sees the same state).
+    The state is the kept uploads (their fingerprints and their lines), as
+    written by earlier batches; a replayed batch reads only batches before
+    its own.  Each batch joins its uploads with the kept uploads that share
+    a fingerprint and runs the exact check of ``repeated_uploads`` on them:
+    same name, target, line count and line text at every line number.
     """
     out = BatchOutput(spark, f"{work}/dedup")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fp = up.file_fingerprints(batch)
-        first = fp.groupBy(*up.FILE_KEY).agg(
-            F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id")
-        )
-        seen = out.read("kept", KEPT_SCHEMA, before=batch_id).select(*up.FILE_KEY)
-        kept = first.join(seen, up.FILE_KEY, "left_anti")
-        out.write("kept", batch_id, kept.select(*[f.name for f in KEPT_SCHEMA.fields]))
+        batch = batch.persist()
+        try:
+            fp = up.file_fingerprints(batch)
+            kept_before = out.read("kept", KEPT_SCHEMA, before=batch_id)
+            candidates = kept_before.join(fp.select(*up.FILE_KEY).distinct(), up.FILE_KEY, "left_semi").select("upload_id")
+            earlier_lines = out.read("kept_lines", UPLOADS_SCHEMA, before=batch_id).drop("batch").join(
+                candidates, "upload_id", "left_semi"
+            )
+            repeats = up.repeated_uploads(batch.unionByName(earlier_lines)).select("upload_id")
+            kept = fp.join(repeats, "upload_id", "left_anti")
+            out.write("kept", batch_id, kept.select(*[f.name for f in KEPT_SCHEMA.fields]))
+            out.write("kept_lines", batch_id, batch.join(kept.select("upload_id"), "upload_id", "left_semi"))
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
     return out.read("kept", KEPT_SCHEMA).select("upload_id", "lines")
