@@ -112,6 +112,7 @@ def test_csv_append_by_extension_and_repeat(spark, scratch):
     _write(landing, "b.CSV", "8,Clerk\n")
     _write(landing, "c.txt", "9,no\n")
     _write(landing, "d.csv.gz", "10,no\n")
+    _write(landing, "csv", "11,no\n")
     append_csv(s, landing, "jobs")
     append_csv(s, landing, "jobs")
     got = bag(s.read("jobs").collect())
