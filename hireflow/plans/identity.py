@@ -33,8 +33,12 @@ def hire_identity_clusters(hires: DataFrame) -> DataFrame:
     # Only groups holding two or more ids link anything; the rest are singletons.
     linking = membership.groupBy("group").agg(F.count("*").alias("ids")).where(F.col("ids") >= 2)
     comp = connected_components(membership.join(linking.select("group"), "group", "left_semi"))
-    labels = ids.join(comp.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("cluster_id")
+    # Linked ids get their component and its size; every other id is alone.
+    sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    linked = comp.join(sizes, "component").select(
+        F.col("node").alias("id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
-    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+    alone = ids.join(linked.select("id"), "id", "left_anti").select(
+        "id", F.col("id").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size")
+    )
+    return linked.unionByName(alone)
