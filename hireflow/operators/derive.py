@@ -2,8 +2,8 @@
 
 Catalyst pushes a filter below the projection that defines the columns it
 tests, substituting each column by its defining expression.  For costly
-expressions (regular expressions, time parsing) referenced several times
-this repeats the work per reference.  Emitting the values through a
+expressions (regular expressions, time parsing) used several times this
+repeats the work for every use.  Emitting the values through a
 one-row generator (``inline``) stops that: a filter on generated columns
 stays above the generator, and the values are computed once per row in a
 projection below it, where common subexpressions are shared.

@@ -55,7 +55,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     The parsed values are emitted by a one-row generator (``inline``), which
     the optimizer cannot push filters through: later filters on parsed
     fields (hire times, years) then read the parsed values instead of
-    repeating the line's regular expressions once per reference.
+    repeating the line's regular expressions once per use.
     """
     df = (
         uploads.withColumn("admitted", admitted_file("file_name"))
