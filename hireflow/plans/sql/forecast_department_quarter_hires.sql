@@ -20,11 +20,17 @@ grid AS (SELECT department_id, unnest(generate_series(lo, hi)) AS t FROM span),
 s AS (SELECT g.department_id, g.t, coalesce(p.hires, 0) AS hires FROM grid g LEFT JOIN per p USING (department_id, t)),
 last AS (SELECT max(t) AS last FROM s),
 w AS (SELECT s.* FROM s, last WHERE s.t > last.last - 8),
-fit AS (
+fit0 AS (
     SELECT department_id, count(*) AS n, arg_max(hires, t) AS last_hires,
-           coalesce(regr_slope(hires, t), 0) AS slope, avg(hires) - coalesce(regr_slope(hires, t), 0) * avg(t) AS intercept
+           CAST(sum(t) AS DOUBLE) AS st, CAST(sum(hires) AS DOUBLE) AS sy,
+           sum(CAST(t AS DOUBLE) * t) AS stt, sum(CAST(t AS DOUBLE) * hires) AS sty
     FROM w GROUP BY 1
-)
+),
+fit1 AS (
+    SELECT *, CASE WHEN n * stt - st * st <> 0 THEN (n * sty - st * sy) / (n * stt - st * st) ELSE 0.0 END AS slope
+    FROM fit0
+),
+fit AS (SELECT *, (sy - slope * st) / n AS intercept FROM fit1)
 SELECT department_id, CAST(floor((last.last + 1) / 4) AS INT) AS year, CAST((last.last + 1) % 4 + 1 AS INT) AS quarter,
        n AS history_quarters, CAST(last_hires AS BIGINT) AS last_hires, round(slope, 6) AS trend_per_quarter,
        greatest(0.0, intercept + slope * (last.last + 1)) AS forecast_hires

@@ -22,6 +22,7 @@ daily AS (
     FROM deps CROSS JOIN days LEFT JOIN cnt ON cnt.department_id = deps.department_id AND cnt.day = days.day
 ),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY department_id ORDER BY n) AS pos FROM daily),
-s AS (SELECT department_id, avg(n) AS mean, stddev_pop(n) AS sd FROM daily GROUP BY 1)
+s0 AS (SELECT department_id, CAST(sum(n) AS DOUBLE) / 365.0 AS mean, sum(CAST(n AS DOUBLE) * n) / 365.0 AS m2 FROM daily GROUP BY 1),
+s AS (SELECT department_id, mean, sqrt(greatest(m2 - mean * mean, 0.0)) AS sd FROM s0)
 SELECT d.department_id, d.day AS hire_date, CAST(d.n AS BIGINT) AS hires, (d.n - s.mean) / s.sd AS z
 FROM daily d JOIN s USING (department_id) WHERE d.n > s.mean + 3 * s.sd
