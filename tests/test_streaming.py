@@ -128,3 +128,28 @@ def test_weekly_stream_drops_rows_behind_the_watermark(spark, scratch):
         (dt.date(2021, 6, 14), 8): 1,
         (dt.date(2021, 6, 21), 7): 2,
     }
+
+
+def test_csv_folder_stream_loads_whole_files_once(spark, scratch):
+    from hireflow.streaming.csv_folder import stream_csv_files_to_table
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up job files: a good one, a CRLF one, one with a bad line, and a text file.
+    files = {
+        "a.csv": '1,Analyst\n2,"x,y"\n',
+        "b.CSV": "3,Clerk\r\n4,\r\n",
+        "c.csv": "5,ok\nbad,line\n",
+        "d.txt": "6,ignored\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w", newline="") as f:
+            f.write(text)
+    work = os.path.join(scratch, "work")
+    rows, seen = stream_csv_files_to_table(spark, landing, "jobs", work, files_per_trigger=1)
+    expect = bag([(1, "Analyst"), (2, "x,y"), (3, "Clerk"), (4, None)])
+    assert bag(rows.collect()) == expect
+    status = {os.path.basename(r.file_name): (r.lines, r.bad_lines, r.loaded) for r in seen.collect()}
+    assert status == {"a.csv": (2, 0, True), "b.CSV": (2, 0, True), "c.csv": (2, 1, False)}
+    again, _ = stream_csv_files_to_table(spark, landing, "jobs", work, files_per_trigger=1)
+    assert bag(again.collect()) == expect
