@@ -27,6 +27,7 @@ from hireflow.functions.files import admitted_file
 from hireflow.functions.hire_time import hire_instant
 from hireflow.schemas import DIMENSION_LABEL
 
+# Tables an upload may name as its target.
 KNOWN_TARGETS = ("hired_employees", "departments", "jobs")
 DIMENSION_TARGETS = ("departments", "jobs")
 # Number of fields per line and positions (0-based) of integer fields, per target table.

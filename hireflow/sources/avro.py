@@ -16,6 +16,7 @@ from hireflow.functions.names import check_backup_name
 from hireflow.sources.table_store import HadoopFiles
 
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
+# Namespace of the backup records; each record is named after its table.
 RECORD_NAMESPACE = "com.schema.data"
 
 
