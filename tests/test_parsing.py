@@ -129,3 +129,18 @@ def test_leading_empty_fields_are_kept(spark, line, expect):
 
     df = spark.createDataFrame([(line,)], "line string")
     assert df.select(parsed_fields(F.col("line")).alias("f")).first().f == expect
+
+
+def test_merge_dimension_uploads_is_idempotent(spark):
+    from hireflow.schemas import DEPARTMENTS
+
+    # Made-up departments and two department uploads; the later one renames id 2.
+    departments = spark.createDataFrame([(1, "Sales"), (2, "Legal"), (2, "Legal"), (None, "Nobody")], DEPARTMENTS)
+    uploads = _uploads(spark, ["2,Law", "9,New"], target="departments", upload_id=1).unionByName(
+        _uploads(spark, ["2,Legal Affairs"], target="departments", upload_id=2)
+    )
+    once = up.merge_dimension_uploads(departments, uploads)
+    twice = up.merge_dimension_uploads(once, uploads)
+    expect = sorted([(1, "Sales"), (2, "Legal Affairs"), (9, "New"), (None, "Nobody")], key=str)
+    assert sorted([tuple(r) for r in once.collect()], key=str) == expect
+    assert sorted([tuple(r) for r in twice.collect()], key=str) == expect
