@@ -21,7 +21,7 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "working_store"
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in ("working_store", "report_year")
     )
 
 
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--year", type=int, help="year for the yearly reports (default 2021)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master)
+    if args.year is not None:
+        spark.conf.set(jobs.YEAR_SETTING, str(args.year))
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         writer = df.write.mode("errorifexists")

@@ -33,6 +33,13 @@ from hireflow.sources.tables import hiring_tables, read_table
 from hireflow.streaming import incremental, uploads_stream
 
 REPORT_YEAR = 2021
+# Session setting that overrides the report year, e.g. --conf hireflow.report.year=2022.
+YEAR_SETTING = "hireflow.report.year"
+
+
+def report_year(spark: SparkSession) -> int:
+    """The year the yearly jobs report on: the session setting, else 2021."""
+    return int(spark.conf.get(YEAR_SETTING, str(REPORT_YEAR)))
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -58,12 +65,12 @@ def working_store(spark: SparkSession, data_dir: str, label: str, tables: tuple[
 # -- reports -----------------------------------------------------------------
 
 def hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hires_by_quarter(*_tables(spark, data_dir), year=REPORT_YEAR)
+    return reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark))
 
 
 def departments_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return reports.departments_above_mean(t.hires, t.departments, year=REPORT_YEAR)
+    return reports.departments_above_mean(t.hires, t.departments, year=report_year(spark))
 
 
 def hires_by_quarter_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +94,7 @@ def department_year_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly report as JSON objects, also written as JSON lines to a work folder."""
-    report = reports.hires_by_quarter(*_tables(spark, data_dir), year=REPORT_YEAR)
+    report = reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark))
     out = report.select("department", "job", json_object(report).alias("json"))
     write_json_lines(report, new_work_dir(spark, "report-json"))
     return out
@@ -111,11 +118,11 @@ def department_hiring_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_jobs_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_jobs_per_department(*_tables(spark, data_dir), year=REPORT_YEAR)
+    return analytics.top_jobs_per_department(*_tables(spark, data_dir), year=report_year(spark))
 
 
 def department_job_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.department_job_concentration(*_tables(spark, data_dir), year=REPORT_YEAR)
+    return analytics.department_job_concentration(*_tables(spark, data_dir), year=report_year(spark))
 
 
 def distinct_jobs_per_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,22 +156,22 @@ def rolling_30_day_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_daily_hires_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return analytics.median_daily_hires_by_department(t.hires, t.departments, year=REPORT_YEAR)
+    return analytics.median_daily_hires_by_department(t.hires, t.departments, year=report_year(spark))
 
 
 def hiring_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return analytics.hiring_spike_days(t.hires, t.departments, year=REPORT_YEAR)
+    return analytics.hiring_spike_days(t.hires, t.departments, year=report_year(spark))
 
 
 def departments_without_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return analytics.departments_without_hires(t.hires, t.departments, year=REPORT_YEAR)
+    return analytics.departments_without_hires(t.hires, t.departments, year=report_year(spark))
 
 
 def jobs_without_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return analytics.jobs_without_hires(t.hires, t.jobs, year=REPORT_YEAR)
+    return analytics.jobs_without_hires(t.hires, t.jobs, year=report_year(spark))
 
 
 def hire_time_span_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +187,7 @@ def first_hire_per_department_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def hires_rollup_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hires_rollup_department_job(*_tables(spark, data_dir), year=REPORT_YEAR)
+    return analytics.hires_rollup_department_job(*_tables(spark, data_dir), year=report_year(spark))
 
 
 def hires_rollup_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +274,7 @@ def approx_distinct_names_per_department(spark: SparkSession, data_dir: str) ->
 
 def approx_daily_hire_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return approx.approx_daily_hire_quantiles(t.hires, t.departments, year=REPORT_YEAR)
+    return approx.approx_daily_hire_quantiles(t.hires, t.departments, year=report_year(spark))
 
 
 def approx_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +413,7 @@ def stream_uploads_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return uploads_stream.stream_hires_by_quarter(
-        spark, _uploads_source(data_dir), t.departments, t.jobs, new_work_dir(spark, "stream-report"), REPORT_YEAR
+        spark, _uploads_source(data_dir), t.departments, t.jobs, new_work_dir(spark, "stream-report"), report_year(spark)
     )
 
 
@@ -450,7 +457,7 @@ def incremental_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFram
     """Start from the fact table's report, then fold in hire uploads in two runs."""
     up_df = _uploads(spark, data_dir)
     t = _tables(spark, data_dir)
-    rep = incremental.IncrementalReport(spark, new_work_dir(spark, "incremental-report"), t.departments, t.jobs, REPORT_YEAR)
+    rep = incremental.IncrementalReport(spark, new_work_dir(spark, "incremental-report"), t.departments, t.jobs, report_year(spark))
     rep.start(t.hires)
     rep.run(up_df, _midpoint(up_df))
     rep.run(up_df)

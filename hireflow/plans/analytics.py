@@ -8,13 +8,24 @@ times the number of calendar periods, never by the fact table.
 
 from __future__ import annotations
 
+import datetime as _dt
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.hire_time import with_hire_time
 from hireflow.plans.reports import department_totals, joined_hires, timed_hires
 
-DAYS_2021 = 365
+
+def days_in_year(year: int) -> int:
+    """Number of calendar days in ``year`` (365 or 366)."""
+    return (_dt.date(year + 1, 1, 1) - _dt.date(year, 1, 1)).days
+
+
+def position(q: float, days: int) -> int:
+    """1-based position ceil(q * days) in a year's sorted daily counts."""
+    return max(1, math.ceil(round(q * days, 9)))
 
 
 def hires_by_month(hires: DataFrame, departments: DataFrame) -> DataFrame:
@@ -183,7 +194,7 @@ def daily_hires_in_year(hires: DataFrame, departments: DataFrame, year: int) ->
     return j.groupBy("department_id", "hire_date").agg(F.count("*").alias("hires"))
 
 
-def daily_count_profile(hires: DataFrame, departments: DataFrame, year: int = 2021, days: int = DAYS_2021) -> DataFrame:
+def daily_count_profile(hires: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:
     """Per department id: its non-zero daily counts sorted ascending and the number of zero days.
 
     The array holds at most one entry per calendar day, so it is bounded by
@@ -195,7 +206,7 @@ def daily_count_profile(hires: DataFrame, departments: DataFrame, year: int = 20
         F.sum("hires").alias("total"),
         F.sum(F.col("hires").cast("double") * F.col("hires")).alias("sq"),
         F.max("hires").alias("max_daily"),
-    ).withColumn("zeros", F.lit(days) - F.size("nonzero"))
+    ).withColumn("zeros", F.lit(days_in_year(year)) - F.size("nonzero"))
 
 
 def kth_smallest_with_zeros(k: int) -> F.Column:
@@ -206,13 +217,15 @@ def kth_smallest_with_zeros(k: int) -> F.Column:
 
 
 def median_daily_hires_by_department(hires: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:
-    """Median (183rd smallest of 365) and largest daily hires per department id."""
+    """Median (the 183rd smallest of 2021's 365 daily counts) and largest daily hires per department id."""
     p = daily_count_profile(hires, departments, year)
-    return p.select("department_id", kth_smallest_with_zeros(183).alias("median_daily"), "max_daily")
+    median = kth_smallest_with_zeros(position(0.5, days_in_year(year)))
+    return p.select("department_id", median.alias("median_daily"), "max_daily")
 
 
-def hiring_spike_days(hires: DataFrame, departments: DataFrame, year: int = 2021, days: int = DAYS_2021) -> DataFrame:
+def hiring_spike_days(hires: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:
     """Days whose count exceeds the department's daily mean by more than three standard deviations."""
+    days = days_in_year(year)
     daily = daily_hires_in_year(hires, departments, year)
     stats = daily.groupBy("department_id").agg(
         (F.sum("hires") / F.lit(float(days))).alias("mean"),

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.plans.analytics import daily_count_profile, kth_smallest_with_zeros
+from hireflow.plans.analytics import daily_count_profile, days_in_year, kth_smallest_with_zeros, position
+
+# Daily-count quantiles reported, with their column names.
+QUANTILES = ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -26,14 +29,13 @@ def approx_daily_hire_quantiles(hires: DataFrame, departments: DataFrame, year:
 
     Only days with hires are materialised; zero days are accounted for by
     position, so the values are exact order statistics at positions
-    ceil(q * 365), well within the allowed rank error.
+    ceil(q * days), for 2021 the 183rd, 329th and 362nd of 365.
     """
     p = daily_count_profile(hires, departments, year)
+    days = days_in_year(year)
     return p.select(
         "department_id",
-        kth_smallest_with_zeros(183).alias("p50"),
-        kth_smallest_with_zeros(329).alias("p90"),
-        kth_smallest_with_zeros(362).alias("p99"),
+        *[kth_smallest_with_zeros(position(q, days)).alias(name) for q, name in QUANTILES],
     )
 
 

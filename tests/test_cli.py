@@ -18,3 +18,14 @@ def test_writes_a_job_result(spark, small_dir, scratch):
     out = os.path.join(scratch, "report")
     assert main(["departments_above_mean", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_year_setting_changes_the_report(spark, small_dir):
+    from hireflow import jobs
+
+    try:
+        spark.conf.set(jobs.YEAR_SETTING, "1990")
+        assert jobs.hires_by_quarter(spark, small_dir).count() == 0
+    finally:
+        spark.conf.unset(jobs.YEAR_SETTING)
+    assert jobs.hires_by_quarter(spark, small_dir).count() > 0
