@@ -203,6 +203,15 @@ KEPT_SCHEMA = T.StructType(
 )
 
 
+# Buckets that stored lines of kept uploads are partitioned by, on their content hash.
+FINGERPRINT_BUCKETS = 64
+KEPT_LINES_SCHEMA = T.StructType(list(UPLOADS_SCHEMA.fields) + [T.StructField("fp_bucket", T.IntegerType())])
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.col("fp1"), F.lit(FINGERPRINT_BUCKETS)).cast("int")
+
+
 def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep each upload whose file was not received before; report kept uploads and their lines.
 
@@ -210,7 +219,9 @@ def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_
     written by earlier batches; a replayed batch reads only batches before
     its own.  Each batch joins its uploads with the kept uploads that share
     a fingerprint and runs the exact check of ``repeated_uploads`` on them:
-    same name, target, line count and line text at every line number.
+    same name, target, line count and line text at every line number.  The
+    stored lines are partitioned by fingerprint bucket, so a batch reads only
+    the buckets of its candidates, not every line kept so far.
     """
     out = BatchOutput(spark, f"{work}/dedup")
 
@@ -219,14 +230,22 @@ def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_
         try:
             fp = up.file_fingerprints(batch)
             kept_before = out.read("kept", KEPT_SCHEMA, before=batch_id)
-            candidates = kept_before.join(fp.select(*up.FILE_KEY).distinct(), up.FILE_KEY, "left_semi").select("upload_id")
-            earlier_lines = out.read("kept_lines", UPLOADS_SCHEMA, before=batch_id).drop("batch").join(
-                candidates, "upload_id", "left_semi"
+            candidates = kept_before.join(fp.select(*up.FILE_KEY).distinct(), up.FILE_KEY, "left_semi")
+            # Stored lines are partitioned by fingerprint bucket; read only the candidates' buckets.
+            buckets = [r[0] for r in candidates.select(_bucket().alias("b")).distinct().collect()]
+            earlier_lines = (
+                out.read("kept_lines", KEPT_LINES_SCHEMA, before=batch_id)
+                .where(F.col("fp_bucket").isin(buckets))
+                .join(candidates.select("upload_id"), "upload_id", "left_semi")
+                .select(*UPLOADS_SCHEMA.fieldNames())
             )
             repeats = up.repeated_uploads(batch.unionByName(earlier_lines)).select("upload_id")
             kept = fp.join(repeats, "upload_id", "left_anti")
             out.write("kept", batch_id, kept.select(*[f.name for f in KEPT_SCHEMA.fields]))
-            out.write("kept_lines", batch_id, batch.join(kept.select("upload_id"), "upload_id", "left_semi"))
+            kept_lines = batch.join(kept.select("upload_id", _bucket().alias("fp_bucket")), "upload_id")
+            kept_lines.write.mode("overwrite").partitionBy("fp_bucket").parquet(
+                f"{out.path('kept_lines')}/batch={batch_id}"
+            )
         finally:
             batch.unpersist()
 
