@@ -27,7 +27,7 @@ from hireflow.plans import (
     uploads,
 )
 from hireflow.session import new_work_dir, table_path
-from hireflow.sources.json_export import json_object, write_json_lines
+from hireflow.sources.json_export import json_object
 from hireflow.sources.table_store import TableStore
 from hireflow.sources.tables import hiring_tables, read_table
 from hireflow.streaming import incremental, uploads_stream
@@ -93,10 +93,14 @@ def department_year_hires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly report as JSON objects, also written as JSON lines to a work folder."""
-    report = reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark))
+    """The quarterly report as JSON objects, also written as JSON lines to a work folder.
+
+    The report (one row per department and job name) is checkpointed once,
+    so the written file and the returned rows come from the same computation.
+    """
+    report = reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark)).checkpoint()
     out = report.select("department", "job", json_object(report).alias("json"))
-    write_json_lines(report, new_work_dir(spark, "report-json"))
+    out.select("json").write.mode("errorifexists").text(new_work_dir(spark, "report-json"))
     return out
 
 

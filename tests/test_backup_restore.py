@@ -159,3 +159,17 @@ def test_roundtrip_diff_reports_differences(spark, store, scratch):
     other = live.limit(0).unionByName(live.where(F.col("id") != 1))
     rows = multiset_diff(live, other, "table", "backup").collect()
     assert [(r.id, r.side, r.copies) for r in rows] == [(1, "table", 2)]
+
+
+def test_exported_report_objects_match_the_report(spark, odd_dir):
+    from hireflow import jobs
+
+    rows = jobs.export_report_json(spark, odd_dir).collect()
+    report = {(r.department, r.job): r for r in jobs.hires_by_quarter(spark, odd_dir).collect()}
+    assert len(rows) == len(report)
+    for r in rows:
+        obj = json.loads(r.json)
+        assert set(obj) == {"department", "job", "Q1", "Q2", "Q3", "Q4"}
+        want = report[(r.department, r.job)]
+        assert (obj["department"], obj["job"]) == (r.department, r.job)
+        assert [obj[q] for q in ("Q1", "Q2", "Q3", "Q4")] == [want.Q1, want.Q2, want.Q3, want.Q4]
