@@ -1,13 +1,13 @@
 """Incremental loading of the uploads table, recorded in a ledger.
 
-Each run first sets aside the uploads already judged (loaded, or found not
+Each run first sets aside the uploads already decided (loaded, or found not
 to load), so only newly received uploads are parsed.  Run ``k`` writes its
 table rows to ``run=k`` folders and commits by writing its ledger entries
 last; a run that stopped before its ledger entries is redone under the
 same number, overwriting its partial output.  So a stop at any point
 followed by a restart gives the same tables as one uninterrupted run, with
 every upload loaded exactly once.  Uploads never change once received, so
-an upload judged not to load stays that way.
+an upload decided not to load stays that way.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ def _next_run(ledger: DataFrame) -> int:
 class _Run:
     """The uploads of one run: new uploads parsed once and kept for the run's jobs."""
 
-    def __init__(self, uploads: DataFrame, judged: DataFrame, until: _dt.datetime | None, targets: tuple[str, ...]):
+    def __init__(self, uploads: DataFrame, decided: DataFrame, until: _dt.datetime | None, targets: tuple[str, ...]):
         scoped = uploads.where(F.col("target_table").isin(*targets))
         if until is not None:
             scoped = scoped.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
-        fresh = scoped.join(judged, "upload_id", "left_anti")
+        fresh = scoped.join(decided, "upload_id", "left_anti")
         self.lines = up.parse_lines(fresh).persist()
         self.status = up.upload_status(self.lines).persist()
 
@@ -79,7 +79,7 @@ class IncrementalLoader:
     def ledger(self) -> DataFrame:
         return self.ledger_out.read(LEDGER, LEDGER_SCHEMA)
 
-    def judged(self) -> DataFrame:
+    def decided(self) -> DataFrame:
         return self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
 
     def table(self, name: str) -> DataFrame:
@@ -93,7 +93,7 @@ class IncrementalLoader:
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
         """Load every new upload that loads; return the number of uploads loaded in this run."""
         run = _next_run(self.ledger())
-        batch = _Run(uploads, self.judged(), until, up.KNOWN_TARGETS)
+        batch = _Run(uploads, self.decided(), until, up.KNOWN_TARGETS)
         try:
             loaded = batch.loaded()
             n = loaded.count()
@@ -151,8 +151,8 @@ class IncrementalReport:
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
         """Fold every new loading hire upload into the report; return how many were added."""
         run = _next_run(self.ledger())
-        judged = self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
-        batch = _Run(uploads, judged, until, ("hired_employees",))
+        decided = self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
+        batch = _Run(uploads, decided, until, ("hired_employees",))
         try:
             loaded = batch.loaded()
             n = loaded.count()

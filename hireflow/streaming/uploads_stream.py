@@ -4,7 +4,7 @@ The source is a folder (or file) of Parquet upload lines with the
 ``uploads`` schema; new files are picked up as they land.  Each upload is
 assumed to arrive whole in one file, as a file upload does.  A micro-batch
 is handled with ``foreachBatch``: lines are parsed and validated with the
-same plans as the batch jobs, each upload is judged whole, and every output
+same plans as the batch jobs, each upload is decided whole, and every output
 goes to a ``batch=<id>`` folder that a replay overwrites.  The checkpoint
 location records which files were handled, so a restart neither loses nor
 repeats an upload.  Results are read back from the output folders.
@@ -273,7 +273,7 @@ def stream_hires_by_week_with_watermark(
     watermark trails the latest hire seen by ``lateness``, and a week's
     state is dropped once the watermark passes it, so state stays bounded
     however long the stream runs.  A row is dropped as late when its week
-    lies behind the watermark; Spark judges lateness against the watermark
+    lies behind the watermark; Spark decides lateness against the watermark
     of the micro-batch before the previous one, so the first two batches
     drop nothing.  Valid hire lines of admitted files are
     counted; the department name comes from a stream-static join.  Updated
