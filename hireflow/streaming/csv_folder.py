@@ -1,7 +1,7 @@
 """Structured Streaming of CSV files landing in a folder into a table.
 
 Files whose last extension is ``csv`` (any case) are read as text as they
-land, each line tagged with its file.  Every micro-batch is judged file by
+land, each line tagged with its file.  Every micro-batch is checked file by
 file with the same position-based line parser as the upload log: a file
 with one bad line loads nothing, the others append all their rows.  Output
 goes to a ``batch=<id>`` folder per micro-batch, overwritten on replay, and
