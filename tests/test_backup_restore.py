@@ -173,3 +173,15 @@ def test_exported_report_objects_match_the_report(spark, odd_dir):
         want = report[(r.department, r.job)]
         assert (obj["department"], obj["job"]) == (r.department, r.job)
         assert [obj[q] for q in ("Q1", "Q2", "Q3", "Q4")] == [want.Q1, want.Q2, want.Q3, want.Q4]
+
+
+def test_golden_table_round_trips(spark, scratch):
+    from tests.test_golden import HIRE_ROWS
+
+    s = TableStore(spark, os.path.join(scratch, "g"))
+    s.create("hired_employees", spark.createDataFrame(HIRE_ROWS, HIRED_EMPLOYEES))
+    root = os.path.join(scratch, "b")
+    backup.backup_table(s, "hired_employees", root, "golden")
+    s.append("hired_employees", spark.createDataFrame(HIRE_ROWS[:3], HIRED_EMPLOYEES))
+    restored = backup.restore_table(s, "hired_employees", root, "golden")
+    assert bag(restored.collect()) == bag(HIRE_ROWS)
