@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireflow.llm.histogram import histogram, marked, marks
-from hireflow.llm.storage import stored
+from hireflow.llm.storage import stored, text_id
 from hireflow.llm.words import NOT_ALPHANUMERIC, slices, split_words, windows
 
 SHINGLE = 4  # words of a prefix; shorter items use all their words
@@ -89,12 +89,12 @@ def _places(docs: DataFrame, size: int, lengths: list[int], bins) -> DataFrame:
             )
             ends = np.searchsorted(text, np.arange(len(texts) + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(w.first), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), place)],
-                names=["doc_id", "n_words", "places"],
+                [batch.column("doc_id"), batch.column("text_id"), pa.array(np.diff(w.first), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), place)],
+                names=["doc_id", "text_id", "n_words", "places"],
             )
 
-    schema = "doc_id long, n_words long, places array<struct<prefix: long, place: long, near: array<long>>>"
-    return docs.select("doc_id", "text").mapInArrow(find, schema)
+    schema = "doc_id long, text_id binary, n_words long, places array<struct<prefix: long, place: long, near: array<long>>>"
+    return docs.select("doc_id", "text", text_id(F.col("text")).alias("text_id")).mapInArrow(find, schema)
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, one_in: int = 20) -> DataFrame:
@@ -106,7 +106,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, one_in: int
 
     Returns for each row of ``docs`` (doc_id, text): doc_id, n_words, n_hit, n_items (items with an
     occurring window), items_sha256 (hex digest of their ids, sorted as strings and joined by
-    commas) and contaminated (any word is hit, and at least one in ``one_in``).  NULL texts have no
+    commas), contaminated (any word is hit, and at least one in ``one_in``) and text_id.  NULL texts have no
     words; items without words occur nowhere; an item without an id counts in n_hit only.
     Repeated rows are judged one by one.
     """
@@ -139,11 +139,12 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, one_in: int
     found = stored(by_row.join(named, "row"), "found")
     n_hit = F.coalesce("n_hit", F.lit(0))
     ids = F.coalesce("ids", F.array().cast("array<string>"))
-    return rows.select("row", "doc_id", "n_words").join(found, "row", "left").select(
+    return rows.select("row", "doc_id", "text_id", "n_words").join(found, "row", "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (one_in * n_hit >= F.col("n_words"))).alias("contaminated"),
+        "text_id",
     )

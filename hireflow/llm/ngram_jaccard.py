@@ -214,9 +214,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_links"))
     named = labels.withColumnRenamed("node", "id").join(classes.select("id", "name", "first_id"), "id").join(degree, "id")
     named = stored(named, "named")
-    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = named.join(stored(first, "first"), "component").select("name", "component_id", "n_links")
-    alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("name").alias("group"))
+    linked = named.join(stored(first, "first"), "component").select("name", "component_id", "n_links", "group")
+    alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("group"))
     groups = stored(linked.union(alone), "groups")
     return rows.join(groups, "name", "left").select(
         "doc_id",
@@ -224,4 +224,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "text_id",
+        "group",
     )
+
+
+def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest doc_id, NULL last.
+
+    Rows whose text has no words all stay.
+    """
+    groups = similar_documents(docs, size, percent).filter("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("kept")
+    kept = stored(groups.groupBy("group").agg(first).select("kept.doc_id", "kept.text_id").toDF("__doc", "__text"), "kept")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    named = docs.filter(has_words).withColumn("__id", text_id(F.col("text")))
+    same = named["doc_id"].eqNullSafe(kept["__doc"]) & (named["__id"] == kept["__text"])
+    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__id"]).drop("__id").union(docs.filter(~has_words))

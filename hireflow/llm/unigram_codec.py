@@ -30,30 +30,25 @@ class Trie:
             for c in key:
                 node = node.setdefault(c, {})
             node[-1] = value
-        size = 1 << 10
-        self.base, self.check, self.value = (np.full(size, -1, dtype=np.int64) for _ in range(3))
-        self.check[0] = 0
-        free, todo = 1, [(0, tree)]
+        base, value, owner = {}, {}, {0: 0}
+        search: dict[int, int] = {}  # where to look for room, by the number of children
+        todo = [(0, tree)]
         while todo:
             state, node = todo.pop()
-            self.value[state] = node.get(-1, -1)
-            codes = sorted(c for c in node if c >= 0)
-            if not codes:
-                self.base[state] = 0
-                continue
-            while self.check[free] >= 0:
-                free += 1
-            first = max(0, free - codes[0])
-            while True:
-                if first + 512 > len(self.base):
-                    self.base, self.check, self.value = (np.concatenate([x, np.full(len(x), -1)]) for x in (self.base, self.check, self.value))
-                if all(self.check[first + c] < 0 for c in codes):
-                    break
+            value[state] = node.get(-1, -1)
+            codes = [c for c in node if c >= 0]
+            first = search.get(len(codes), 1)
+            while any(first + c in owner for c in codes):
                 first += 1
-            self.base[state] = first
+            search[len(codes)] = first
+            base[state] = first
             for c in codes:
-                self.check[first + c] = state
+                owner[first + c] = state
                 todo.append((first + c, node[c]))
+        size = max(owner) + 257
+        self.base, self.check, self.value = (np.full(size, -1, dtype=np.int64) for _ in range(3))
+        for table, entries in ((self.base, base), (self.check, owner), (self.value, value)):
+            table[list(entries)] = list(entries.values())
 
 
 class Codec:
