@@ -25,6 +25,7 @@ NON_ZERO = 4
 WORD_BITS = 14  # words share 2**14 vectors
 FORMS = 2048
 HIDDEN = 24
+PART = 100  # texts whose vectors are in memory at a time
 FOLDS = 4
 
 # Kinds of bytes: white space and control, lower-case letter, upper-case letter, digit, symbol, other.
@@ -68,17 +69,20 @@ def index_vectors(count: int, seed: int) -> np.ndarray:
 
 def word_vectors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of unit length for the word buckets and for the forms, from the forms and words beside them."""
-    word, form, first = tokens(texts)
-    near = index_vectors(1 << WORD_BITS, 1)[word] + index_vectors(FORMS, 2)[form]
-    context = np.zeros_like(near)
-    context[1:] += near[:-1]
-    context[:-1] += near[1:]
-    out = []
-    for token, count in ((word, 1 << WORD_BITS), (form, FORMS)):
-        sums = np.column_stack([np.bincount(token, context[:, k], count) for k in range(DIMENSIONS)])
-        own = index_vectors(count, 3)  # what keeps apart tokens with the same neighbours
-        out.append((sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True)) + own / 2).astype(np.float32))
-    return out[0], out[1]
+    words, forms = index_vectors(1 << WORD_BITS, 1), index_vectors(FORMS, 2)
+    sums = [np.zeros((len(table), DIMENSIONS)) for table in (words, forms)]
+    for k in range(0, len(texts), PART):
+        word, form, _ = tokens(texts[k : k + PART])
+        near = words[word] + forms[form]
+        context = np.zeros_like(near)
+        context[1:] += near[:-1]
+        context[:-1] += near[1:]
+        for total, token in zip(sums, (word, form), strict=True):
+            for j in range(DIMENSIONS):
+                total[:, j] += np.bincount(token, context[:, j], len(total))
+    # A vector of its own keeps apart tokens with the same neighbours.
+    units = [total / np.maximum(1e-9, np.linalg.norm(total, axis=1, keepdims=True)) for total in sums]
+    return tuple((unit + index_vectors(len(unit), 3) / 2).astype(np.float32) for unit in units)
 
 
 def pooled(texts: list[bytes], vectors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -144,7 +148,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, column: str = "score") -> D
         share = float(good.mean()) if len(good) else 0.5
         return with_columns(docs, {column: pa.float64()}, lambda texts: [pa.array([share] * len(texts))])
     vectors = word_vectors(texts)
-    network = Network(pooled(texts, vectors), good)
+    network = Network(np.concatenate([pooled(texts[k : k + PART], vectors) for k in range(0, len(texts), PART)]), good)
     tables = docs.sparkSession.sparkContext.broadcast(vectors)  # of fixed size
     return with_columns(docs, {column: pa.float64()}, lambda texts: [pa.array(network.probability(pooled(texts, tables.value)))])
 
