@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.llm.storage import stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id
 
 ROUNDS = 3
 
@@ -52,28 +52,29 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     without gaps); grown_shard (NULL: this law moves rows freely when shards are added).  NULL
     texts count as empty ones.
     """
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), text_id(F.col("text")).alias("group"))
-    rows = stored(rows.withColumn("node", F.monotonically_increasing_id()), "documents")
-    total = rows.count()
-    quota = total / shards
-    linked = stored(rows.groupBy("group").count().filter("count > 1").select("group"), "groups")
-    members = stored(rows.join(linked, "group").select("node", "group"), "members")
-    labels = propagate(members, shards, quota)
+    with scratch(docs.sparkSession) as keep:
+        text = F.coalesce("text", F.lit("")).cast("binary")
+        rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), text_id(F.col("text")).alias("group"))
+        rows = stored(rows.withColumn("node", F.monotonically_increasing_id()), "documents")
+        total = rows.count()
+        quota = total / shards
+        linked = stored(rows.groupBy("group").count().filter("count > 1").select("group"), "groups")
+        members = stored(rows.join(linked, "group").select("node", "group"), "members")
+        labels = propagate(members, shards, quota)
 
-    used = {r[0]: r[1] for r in labels.groupBy("shard").count().collect()}  # one row for each shard
-    room = [max(0.0, quota - used.get(s, 0)) for s in range(shards)]
-    filler, upto, draw = F.lit(shards - 1), 0.0, _chance("node", F.lit("filler"))
-    for s in reversed(range(shards)):
-        upto = sum(room[: s + 1]) / max(1e-9, sum(room))
-        filler = F.when(draw < upto, s).otherwise(filler)
-    # Documents without links lie at both ends of a shard, where the cuts fall.
-    side = F.when(F.col("shard").isNotNull(), 0).when(_chance("node", F.lit("side")) < 0.5, -1).otherwise(1)
-    order = ["shard", "side", "group", "node"]
-    placed = rows.join(labels, "node", "left").withColumn("side", side).withColumn("shard", F.coalesce("shard", filler))
-    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The number counts rows within a partition, and the partition stands in its upper bits.
-    placed = stored(placed.select("doc_id", "size", "text_crc32", F.monotonically_increasing_id().alias("place")), "placed")
+        used = {r[0]: r[1] for r in labels.groupBy("shard").count().collect()}  # one row for each shard
+        room = [max(0.0, quota - used.get(s, 0)) for s in range(shards)]
+        filler, upto, draw = F.lit(shards - 1), 0.0, _chance("node", F.lit("filler"))
+        for s in reversed(range(shards)):
+            upto = sum(room[: s + 1]) / max(1e-9, sum(room))
+            filler = F.when(draw < upto, s).otherwise(filler)
+        # Documents without links lie at both ends of a shard, where the cuts fall.
+        side = F.when(F.col("shard").isNotNull(), 0).when(_chance("node", F.lit("side")) < 0.5, -1).otherwise(1)
+        order = ["shard", "side", "group", "node"]
+        placed = rows.join(labels, "node", "left").withColumn("side", side).withColumn("shard", F.coalesce("shard", filler))
+        placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        # The number counts rows within a partition, and the partition stands in its upper bits.
+        placed = keep(placed.select("doc_id", "size", "text_crc32", F.monotonically_increasing_id().alias("place")), "placed")
     part = F.shiftright("place", 33)
     before, counts = 0, []
     for r in placed.groupBy(part.alias("part")).count().orderBy("part").collect():  # one row for each partition

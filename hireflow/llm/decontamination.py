@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireflow.llm.histogram import histogram, marked, marks
-from hireflow.llm.storage import stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id
 from hireflow.llm.words import NOT_ALPHANUMERIC, slices, split_words, windows
 
 SHINGLE = 4  # words of a prefix; shorter items use all their words
@@ -110,41 +110,43 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, one_in: int
     words; items without words occur nowhere; an item without an id counts in n_hit only.
     Repeated rows are judged one by one.
     """
-    context = docs.sparkSession.sparkContext
-
-    def shingles(batches):
-        for _, texts in slices(batches):
-            yield windows(split_words(texts, NOT_ALPHANUMERIC, lower=True).hashes, SHINGLE)
-
-    counts = context.broadcast(histogram(docs.select("text"), RANK_BITS, shingles))
-    found = stored(_item_windows(items, size, counts), "windows")
-    lengths = sorted(r[0] for r in found.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect())
-
-    def prefixes(batches):
-        for batch in batches:
-            yield batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-
-    bins = context.broadcast(marks(found.select("prefix"), PREFIX_BITS, prefixes))
-    rows = _places(docs, size, lengths or [SHINGLE], bins).withColumn("row", F.monotonically_increasing_id())
-    rows = stored(rows, "places")  # the row numbers hold once they are written
-
-    places = rows.filter(F.size("places") > 0).select("row", F.inline("places"))
-    begin, length = F.col("place") - F.col("at"), F.size("words")
-    same = F.slice("near", F.lit(size) - F.col("at"), length) == F.col("words")
-    hits = places.join(found, "prefix").filter((begin >= 0) & same).select("row", "item_id", begin.alias("begin"), length.alias("length"))
-    hits = stored(hits.distinct(), "hits")
-    words = hits.select("row", F.explode(F.sequence("begin", F.col("begin") + F.col("length") - 1)).alias("word")).distinct()
-    by_row = words.groupBy("row").agg(F.count("*").alias("n_hit"))
-    named = hits.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("ids"))
-    found = stored(by_row.join(named, "row"), "found")
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    ids = F.coalesce("ids", F.array().cast("array<string>"))
-    return rows.select("row", "doc_id", "text_id", "n_words").join(found, "row", "left").select(
-        "doc_id",
-        "n_words",
-        n_hit.alias("n_hit"),
-        F.size(ids).cast("long").alias("n_items"),
-        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
-        ((n_hit > 0) & (one_in * n_hit >= F.col("n_words"))).alias("contaminated"),
-        "text_id",
-    )
+    with scratch(docs.sparkSession) as keep:
+        context = docs.sparkSession.sparkContext
+
+        def shingles(batches):
+            for _, texts in slices(batches):
+                yield windows(split_words(texts, NOT_ALPHANUMERIC, lower=True).hashes, SHINGLE)
+
+        counts = context.broadcast(histogram(docs.select("text"), RANK_BITS, shingles))
+        found = stored(_item_windows(items, size, counts), "windows")
+        lengths = sorted(r[0] for r in found.select(F.least(F.size("words"), F.lit(SHINGLE))).distinct().collect())
+
+        def prefixes(batches):
+            for batch in batches:
+                yield batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+
+        bins = context.broadcast(marks(found.select("prefix"), PREFIX_BITS, prefixes))
+        rows = _places(docs, size, lengths or [SHINGLE], bins).withColumn("row", F.monotonically_increasing_id())
+        rows = stored(rows, "places")  # the row numbers hold once they are written
+
+        places = rows.filter(F.size("places") > 0).select("row", F.inline("places"))
+        begin, length = F.col("place") - F.col("at"), F.size("words")
+        same = F.slice("near", F.lit(size) - F.col("at"), length) == F.col("words")
+        hits = places.join(found, "prefix").filter((begin >= 0) & same).select("row", "item_id", begin.alias("begin"), length.alias("length"))
+        hits = stored(hits.distinct(), "hits")
+        words = hits.select("row", F.explode(F.sequence("begin", F.col("begin") + F.col("length") - 1)).alias("word")).distinct()
+        by_row = words.groupBy("row").agg(F.count("*").alias("n_hit"))
+        named = hits.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("ids"))
+        found = stored(by_row.join(named, "row"), "found")
+        n_hit = F.coalesce("n_hit", F.lit(0))
+        ids = F.coalesce("ids", F.array().cast("array<string>"))
+        result = rows.select("row", "doc_id", "text_id", "n_words").join(found, "row", "left").select(
+            "doc_id",
+            "n_words",
+            n_hit.alias("n_hit"),
+            F.size(ids).cast("long").alias("n_items"),
+            F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+            ((n_hit > 0) & (one_in * n_hit >= F.col("n_words"))).alias("contaminated"),
+            "text_id",
+        )
+        return keep(result, "contamination")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hireflow.llm.components import components
 from hireflow.llm.histogram import histogram, marked, marks
-from hireflow.llm.storage import stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id
 from hireflow.llm.words import mix, slices, split_words, windows
 
 RANK_BITS = 20  # shingles are ranked by the count of their bin among 2**20
@@ -126,11 +126,15 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) that pass the length and the positional filter."""
+    """Distinct pairs (a, b) that pass the length and the positional filter.
+
+    What follows the first shared shingle limits the overlap.  A pair that may be similar passes
+    with the row of that shingle, so every row can be tested by itself, within the join.
+    """
     low, high = F.least("n", "m"), F.greatest("n", "m")
-    first = pairs.filter(100 * low >= percent * high).groupBy("a", "b", "n", "m")
-    first = first.agg(F.min("at").alias("at"), F.min("bt").alias("bt"))
-    return first.filter(F.least(F.col("n") - F.col("at"), F.col("m") - F.col("bt")) >= _overlap(F.col("n"), F.col("m"), percent))
+    rest = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("bt"))
+    fit = pairs.filter((100 * low >= percent * high) & (rest >= _overlap(F.col("n"), F.col("m"), percent)))
+    return fit.select("a", "b", "n", "m").distinct()
 
 
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,49 +187,52 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     are linked when their sets of ``size``-word shingles have a Jaccard similarity of ``percent``
     hundredths or more; a group holds whatever links reach.
 
-    Returns, for each row of ``docs`` (doc_id, text, any others): doc_id, n_shingles (size of
-    the set), component_id (the smallest doc_id of the group), text_id, and n_links: how many
-    links to other shingle sets were needed to join the text's set to its group.  A text that is NULL or has
-    no words has no shingles and is its own group.  Rows that share a doc_id are compared as
-    separate documents; a group all of whose ids are NULL has a NULL component_id.
+    Returns, for each row of ``docs`` (doc_id, text, any others): doc_id; n_shingles (size of the
+    set); component_id (the smallest doc_id of the group); n_links (how many links to other sets
+    were found in joining the text's set to its group); text_id; group (names the group even
+    where ids are NULL).  A text that is NULL or has no words has no shingles and is its own
+    group.  Rows that share a doc_id are compared as separate documents.
     """
-    docs = docs.select("doc_id", "text")
-    rows = stored(_prefixes(docs, size, percent), "prefixes")
-    classes = rows.filter("n_shingles > 0").groupBy("name").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("text_id").alias("text_id"), F.first("prefix").alias("prefix")
-    )
-    # Ids are fixed once the table is written.
-    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
-
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    tokens = classes.select("id", "n", F.posexplode("prefix").alias("at", "token")).select("token", band.alias("band"), "id", "n", "at")
-    shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared")
-    tokens = stored(tokens.join(shared, "token"), "tokens")
-
-    pairs = stored(_candidates(_leader_pairs(tokens), percent), "pairs")
-    links = _links(docs, classes, pairs, size, percent)
-    labels = components(links)
-    left = _candidates(_crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
-    left = stored(left, "pairs")
-    if not left.isEmpty():
-        links = stored(links.union(_links(docs, classes, left, size, percent)), "links")
+    with scratch(docs.sparkSession) as keep:
+        docs = docs.select("doc_id", "text")
+        rows = stored(_prefixes(docs, size, percent), "prefixes")
+        classes = rows.filter("n_shingles > 0").groupBy("name").agg(
+            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("text_id").alias("text_id"), F.first("prefix").alias("prefix")
+        )
+        # Ids are fixed once the table is written.
+        classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
+
+        tokens = classes.select("id", F.posexplode("prefix").alias("at", "token"))
+        shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared")
+        band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+        tokens = stored(tokens.join(shared, "token"), "tokens").join(classes.select("id", "n"), "id")
+        tokens = stored(tokens.select("token", band.alias("band"), "id", "n", "at"), "tokens")
+
+        pairs = stored(_candidates(_leader_pairs(tokens), percent), "pairs")
+        links = _links(docs, classes, pairs, size, percent)
         labels = components(links)
-
-    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_links"))
-    named = labels.withColumnRenamed("node", "id").join(classes.select("id", "name", "first_id"), "id").join(degree, "id")
-    named = stored(named, "named")
-    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("name").alias("group"))
-    linked = named.join(stored(first, "first"), "component").select("name", "component_id", "n_links", "group")
-    alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("group"))
-    groups = stored(linked.union(alone), "groups")
-    return rows.join(groups, "name", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        "text_id",
-        "group",
-    )
+        left = _candidates(_crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+        left = stored(left, "pairs")
+        if not left.isEmpty():
+            links = stored(links.union(_links(docs, classes, left, size, percent)), "links")
+            labels = components(links)
+
+        degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_links"))
+        named = labels.withColumnRenamed("node", "id").join(classes.select("id", "name", "first_id"), "id").join(degree, "id")
+        named = stored(named, "named")
+        first = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("name").alias("group"))
+        linked = named.join(stored(first, "first"), "component").select("name", "component_id", "n_links", "group")
+        alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("group"))
+        groups = stored(linked.union(alone), "groups")
+        result = rows.join(groups, "name", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            "text_id",
+            "group",
+        )
+        return keep(result, "groups")
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireflow.session import new_work_dir, table_path
 
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a new folder under the shared root, and read back."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    root, path = _scratch.get(), new_work_dir(df.sparkSession, label)
+    return _written(df, f"{root}/{path.rpartition('/')[2]}" if root else path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Within the block, ``stored`` writes to a new folder that is removed at the end.
+
+    The function that the block gets writes a table that stays.
+    """
+    root = new_work_dir(spark, "scratch")
+    token = _scratch.set(root)
+    try:
+        yield lambda df, label: _written(df, new_work_dir(spark, label))
+    finally:
+        _scratch.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

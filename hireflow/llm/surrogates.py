@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.llm.storage import stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id
 
 MAX_DRAWS = 50
 
@@ -130,15 +130,16 @@ def with_surrogates(docs: DataFrame, key: str, count: str = "n_entities") -> Dat
     is; NULL texts stay NULL, with a count of 0.  A column of ``docs`` named like ``count`` is replaced.
     """
     docs = docs.drop(count)
-    found = docs.select(text_id(F.col("text")).alias("id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("raw"))
-    found = stored(found.filter(F.size("raw") > 0).dropDuplicates(["id"]), "mentions")
-    kind = _is_kind(F.col("raw"))
-    mentions = found.select("id", F.posexplode("raw").alias("at", "raw")).withColumn("kind", kind)
-    mentions = stored(mentions.withColumn("entity", _entity(F.col("raw"), F.col("kind"))), "mentions")
-    surrogates = stored(assign(mentions.select("kind", "entity").distinct(), key), "surrogates")
-    written = F.struct("at", _in_format(F.col("raw"), F.col("kind"), F.col("surrogate")).alias("new"))
-    new = mentions.join(surrogates, ["kind", "entity"]).groupBy("id").agg(F.array_sort(F.collect_list(written))["new"].alias("new"))
-    new = stored(new, "replacements")
+    with scratch(docs.sparkSession) as keep:
+        found = docs.select(text_id(F.col("text")).alias("id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("raw"))
+        found = stored(found.filter(F.size("raw") > 0).dropDuplicates(["id"]), "mentions")
+        kind = _is_kind(F.col("raw"))
+        mentions = found.select("id", F.posexplode("raw").alias("at", "raw")).withColumn("kind", kind)
+        mentions = stored(mentions.withColumn("entity", _entity(F.col("raw"), F.col("kind"))), "mentions")
+        surrogates = stored(assign(mentions.select("kind", "entity").distinct(), key), "surrogates")
+        written = F.struct("at", _in_format(F.col("raw"), F.col("kind"), F.col("surrogate")).alias("new"))
+        new = mentions.join(surrogates, ["kind", "entity"]).groupBy("id").agg(F.array_sort(F.collect_list(written))["new"].alias("new"))
+        new = keep(new, "replacements")
 
     around = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(around, F.col("__new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
