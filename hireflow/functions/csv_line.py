@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"(?:{QUOTED_FIELD}|{PLAIN_FIELD})"
-WELL_FORMED_LINE = f"^{FIELD}(?:,{FIELD})*+$"
+WELL_FORMED_LINE = f"^{FIELD}(?:,{FIELD})*+\\z"
 FIELD_AFTER_COMMA = f",({QUOTED_FIELD}|{PLAIN_FIELD})"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (files with CRLF line ends)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def well_formed(line: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Fixed-width layout: 19 characters of local time, then Z or +HH:MM / -HH:MM.
 ISO_HIRE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
 
 

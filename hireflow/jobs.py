@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireflow.functions.files import admitted_file
 from hireflow.plans import (
     analytics,
     approx,
@@ -26,7 +27,7 @@ from hireflow.plans import (
     requests_log,
     uploads,
 )
-from hireflow.session import new_work_dir, table_path
+from hireflow.session import checkpointed, new_work_dir, table_path
 from hireflow.sources.json_export import json_object
 from hireflow.sources.table_store import TableStore
 from hireflow.sources.tables import hiring_tables, read_table
@@ -98,7 +99,7 @@ def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     The report (one row per department and job name) is checkpointed once,
     so the written file and the returned rows come from the same computation.
     """
-    report = reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark)).checkpoint()
+    report = checkpointed(reports.hires_by_quarter(*_tables(spark, data_dir), year=report_year(spark)))
     out = report.select("department", "job", json_object(report).alias("json"))
     out.select("json").write.mode("errorifexists").text(new_work_dir(spark, "report-json"))
     return out
@@ -286,8 +287,7 @@ def approx_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_hires_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Read in file order (no repartition), so the same seed draws the same rows.
-    return approx.sample_hires_by_department(read_table(spark, data_dir, "hired_employees", spread_small=False))
+    return approx.sample_hires_by_department(read_table(spark, data_dir, "hired_employees"))
 
 
 # -- uploads ------------------------------------------------------------------
@@ -329,13 +329,16 @@ def dimension_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the loading hire uploads to a copy of the fact table; return the appended rows."""
+    """Append the loading hire uploads to a copy of the fact table; return the appended rows.
+
+    Fails when no CSV file was uploaded for the table; files that do not load append no rows.
+    """
     up = _uploads(spark, data_dir)
+    if up.where(admitted_file("file_name") & (F.col("target_table") == "hired_employees")).isEmpty():
+        raise FileNotFoundError("no CSV file was uploaded for hired_employees")
     staged = TableStore(spark, new_work_dir(spark, "append-hires-batch"))
     staged.create("batch", uploads.hire_rows_to_append(up))
     batch = staged.read("batch")
-    if batch.limit(1).count() == 0:
-        raise FileNotFoundError("no admitted hired_employees upload loads")
     store = working_store(spark, data_dir, "append-hires", ("hired_employees",))
     store.append("hired_employees", batch)
     return batch

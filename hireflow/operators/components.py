@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireflow.session import checkpointed
+
 # Guard against a non-terminating loop; pointer jumping needs about log2(diameter) rounds.
 MAX_ROUNDS = 1000
 
@@ -32,7 +34,7 @@ def connected_components(membership: DataFrame, node: str = "node", group: str =
     non-NULL and orderable.  Returns (node, component).
     """
     edges = membership.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    edges = edges.checkpoint()
+    edges = checkpointed(edges)
     labels = edges.select("n").distinct().withColumn("c", F.col("n"))
     # Labels only decrease, so an unchanged sum of labels means no label changed.
     total = _label_sum(labels)
@@ -46,7 +48,7 @@ def connected_components(membership: DataFrame, node: str = "node", group: str =
         jumped = new.alias("a").join(new.alias("b"), F.col("a.c") == F.col("b.n"), "left").select(
             F.col("a.n").alias("n"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c")
         )
-        jumped = jumped.checkpoint()
+        jumped = checkpointed(jumped)
         new_total = _label_sum(jumped)
         labels = jumped
         if new_total == total:

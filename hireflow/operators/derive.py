@@ -21,16 +21,3 @@ def derive(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     staged = df.select("*", *[expr.alias(tmp[name]) for name, expr in columns.items()])
     packed = F.struct(*[F.col(tmp[name]).alias(name) for name in columns])
     return staged.select("*", F.inline(F.array(packed))).drop(*tmp.values())
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than cores.
-
-    Large inputs already have many splits and are returned unchanged; a
-    small file with one row group would otherwise leave all but one core idle
-    during CPU-heavy parsing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,43 +1,15 @@
-"""Dimension joins with a size-checked broadcast.
+"""Joins of the fact table with its dimensions.
 
-Base dimension tables are broadcast after an explicit row-count check.
-Intermediate results (aggregates joined back to their input) carry no
-hint: adaptive query execution measures them after their shuffle stage and
-switches to a broadcast join only when they are small, else it keeps the
-shuffle join and splits skewed partitions.
+No join carries a broadcast hint.  Spark compares a side's measured size in bytes with
+``spark.sql.autoBroadcastJoinThreshold``; beyond it both sides are shuffled, and adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  Beyond it
-# the join is a shuffle join, where adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; remembered per DataFrame.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even for
-    a table that turns out to be large.
-    """
-    known = _checked.get(df)
-    if known is None:
-        known = df.limit(max_rows + 1).count() <= max_rows
-        _checked[df] = known
-    return known
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def join_dimension(
     fact: DataFrame,
@@ -54,7 +26,4 @@ def join_dimension(
     """
     cols = keep if keep is not None else [c for c in dim.columns if c != dim_key]
     right = dim.select(F.col(dim_key).alias("__dim_key"), *cols)
-    if fits_broadcast(dim):
-        right = F.broadcast(right)
-    joined = fact.join(right, F.col(fact_key) == F.col("__dim_key"), how)
-    return joined.drop("__dim_key")
+    return fact.join(right, F.col(fact_key) == F.col("__dim_key"), how).drop("__dim_key")

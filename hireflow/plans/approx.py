@@ -56,8 +56,8 @@ def sample_hires_by_department(hires: DataFrame, fraction: float = 0.01, seed: i
 
     ``fractions`` may give a different rate per department id; others use
     ``fraction``.  NULL department ids form their own stratum.  The draw
-    depends on the seed and on the input's partitioning, so the same seed
-    over the same files gives the same sample.
+    depends on the seed and on the row's place in its Parquet file, so the same
+    seed gives the same sample however the files are split over tasks.
     """
     rate = F.lit(fraction)
     if fractions:
@@ -65,4 +65,5 @@ def sample_hires_by_department(hires: DataFrame, fraction: float = 0.01, seed: i
             F.try_element_at(F.create_map(*[F.lit(x) for kv in fractions.items() for x in kv]), F.col("department_id")),
             F.lit(fraction),
         )
-    return hires.where(F.rand(seed) < rate)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return hires.where(F.pmod(draw, F.lit(2**53)) / F.lit(2**53) < rate)

@@ -15,6 +15,7 @@ from hireflow.functions.hire_time import hire_instant
 from hireflow.functions.names import normalised_name
 from hireflow.operators.components import connected_components
 from hireflow.operators.derive import derive
+from hireflow.session import checkpointed
 
 
 def hire_identity_clusters(hires: DataFrame) -> DataFrame:
@@ -31,8 +32,10 @@ def hire_identity_clusters(hires: DataFrame) -> DataFrame:
         F.col("id").alias("node"), F.struct("normalised", "department_id", "hire_date").alias("group")
     ).distinct()
     # Only groups holding two or more ids link anything; the rest are singletons.
-    linking = membership.groupBy("group").agg(F.count("*").alias("ids")).where(F.col("ids") >= 2)
-    comp = connected_components(membership.join(linking.select("group"), "group", "left_semi"))
+    # Their smallest id stands for the group, so that the search moves integers only.
+    linking = membership.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("ids")).where("ids >= 2")
+    linked = membership.join(checkpointed(linking.select("group", "hub")), "group")
+    comp = connected_components(linked.select("node", F.col("hub").alias("group")))
     # Linked ids get their component and its size; every other id is alone.
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     linked = comp.join(sizes, "component").select(

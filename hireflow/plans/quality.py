@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from hireflow.functions.hire_time import hire_instant, with_hire_time
 from hireflow.functions.names import WHITE_SPACE, normalised_name
 from hireflow.operators.derive import derive
-from hireflow.operators.joins import sized_broadcast
 from hireflow.schemas import DIMENSION_LABEL, HIRED_EMPLOYEES, strict_violation
 
 FACT_COLUMNS = [f.name for f in HIRED_EMPLOYEES.fields]
@@ -157,8 +156,8 @@ def near_duplicate_dimension_names(departments: DataFrame, jobs: DataFrame) -> D
 
 def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Fact rows whose department or job is NULL or unknown, with which of the two holds."""
-    d_ids = sized_broadcast(departments.where(F.col("id").isNotNull()).select(F.col("id").alias("__d")).distinct())
-    j_ids = sized_broadcast(jobs.where(F.col("id").isNotNull()).select(F.col("id").alias("__j")).distinct())
+    d_ids = departments.where(F.col("id").isNotNull()).select(F.col("id").alias("__d")).distinct()
+    j_ids = jobs.where(F.col("id").isNotNull()).select(F.col("id").alias("__j")).distinct()
     t = hires.join(d_ids, hires["department_id"] == d_ids["__d"], "left").join(
         j_ids, F.col("job_id") == j_ids["__j"], "left"
     )

@@ -30,12 +30,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.names import unsafe_backup_name
-from hireflow.operators.joins import sized_broadcast
 from hireflow.plans import uploads as up
 from hireflow.plans.requests_log import successful_backups
+from hireflow.session import checkpointed
 
 UNIFIED = ["id", "name", "datetime", "department_id", "job_id", "label"]
-MAX_CHAIN = 10_000
 SEQ_TYPE = "struct<requested_at:timestamp_ntz,request_id:bigint>"
 
 
@@ -67,6 +66,8 @@ def appended_rows(requests: DataFrame, uploads: DataFrame) -> DataFrame:
         "upload_id", _seq().alias("seq"), F.col("table_arg").alias("table_name")
     )
     lines = uploads.drop("target_table").join(calls, "upload_id").withColumn("target_table", F.col("table_name"))
+    # Each call judges its upload by itself: the same file may load under one table and fail under another.
+    lines = lines.withColumn("upload_id", F.col("seq"))
     parsed = up.parse_lines(lines)
     ok = up.upload_status(parsed).where("loads").select("upload_id")
     parsed = parsed.join(ok, "upload_id", "left_semi")
@@ -147,21 +148,18 @@ def replay_segments(requests: DataFrame, tables: tuple[str, ...] = up.KNOWN_TARG
         "final_table", F.lit("base").alias("kind"), F.col("final_table").alias("table"), _null_seq().alias("lo"), _null_seq().alias("hi")))
     frontier = start.where(F.col("node").isNotNull()).select("final_table", "node").persist()
     try:
-        for _ in range(MAX_CHAIN):
-            if frontier.limit(1).count() == 0:
-                break
+        # Every step goes to an earlier restore, so the chain ends.
+        while not frontier.isEmpty():
             step = frontier.join(links.withColumnRenamed("r_seq", "node"), "node")
             segs.append(step.select(
                 "final_table", F.lit("appends").alias("kind"), F.col("src_table").alias("table"),
                 F.col("origin").alias("lo"), F.col("b_seq").alias("hi")))
             segs.append(step.where(F.col("origin").isNull()).select(
                 "final_table", F.lit("base").alias("kind"), F.col("src_table").alias("table"), _null_seq().alias("lo"), _null_seq().alias("hi")))
-            nxt = step.where(F.col("origin").isNotNull()).select("final_table", F.col("origin").alias("node")).checkpoint()
+            nxt = checkpointed(step.where(F.col("origin").isNotNull()).select("final_table", F.col("origin").alias("node")))
             frontier.unpersist()
             frontier = nxt
-        else:
-            raise RuntimeError("restore chain too long")
-        return reduce(DataFrame.unionByName, segs).checkpoint()
+        return checkpointed(reduce(DataFrame.unionByName, segs))
     finally:
         links.unpersist()
 
@@ -177,10 +175,10 @@ def replay_requests(requests: DataFrame, uploads: DataFrame, hires: DataFrame, d
             _unified(jobs.withColumn("table", F.lit("jobs")), "table"),
         ],
     )
-    base_segs = sized_broadcast(segs.where(F.col("kind") == "base").select("final_table", "table"))
+    base_segs = segs.where(F.col("kind") == "base").select("final_table", "table")
     from_base = base.join(base_segs, "table").select(F.col("final_table").alias("table_name"), *UNIFIED)
     app = appended_rows(requests, uploads).withColumnRenamed("table_name", "table")
-    app_segs = sized_broadcast(segs.where(F.col("kind") == "appends").select("final_table", "table", "lo", "hi"))
+    app_segs = segs.where(F.col("kind") == "appends").select("final_table", "table", "lo", "hi")
     in_seg = (F.col("lo").isNull() | (F.col("seq") > F.col("lo"))) & (F.col("hi").isNull() | (F.col("seq") <= F.col("hi")))
     from_appends = app.join(app_segs, "table").where(in_seg).select(F.col("final_table").alias("table_name"), *UNIFIED)
     return from_base.unionByName(from_appends)

@@ -1,4 +1,4 @@
--- Next quarter's hires per department id from a least-squares trend over its last eight quarters.
+-- Next quarter's hires per department id from a least-squares trend over its whole history.
 -- DuckDB SQL over the tables registered as views under their names.
 WITH h AS (
     SELECT *, CASE WHEN regexp_full_match(datetime,
@@ -15,16 +15,15 @@ hd AS (
     SELECT h.*, d.department FROM h JOIN departments d ON h.department_id = d.id WHERE h.hire_ts IS NOT NULL
 ),
 per AS (SELECT department_id, CAST(year(hire_ts) * 4 + quarter(hire_ts) - 1 AS BIGINT) AS t, count(*) AS hires FROM hd GROUP BY 1, 2),
-span AS (SELECT department_id, min(t) AS lo, max(t) AS hi FROM per GROUP BY 1),
+span AS (SELECT department_id, min(t) AS lo, (SELECT max(t) FROM per) AS hi FROM per GROUP BY 1),
 grid AS (SELECT department_id, unnest(generate_series(lo, hi)) AS t FROM span),
 s AS (SELECT g.department_id, g.t, coalesce(p.hires, 0) AS hires FROM grid g LEFT JOIN per p USING (department_id, t)),
 last AS (SELECT max(t) AS last FROM s),
-w AS (SELECT s.* FROM s, last WHERE s.t > last.last - 8),
 fit0 AS (
     SELECT department_id, count(*) AS n, arg_max(hires, t) AS last_hires,
            CAST(sum(t) AS DOUBLE) AS st, CAST(sum(hires) AS DOUBLE) AS sy,
            sum(CAST(t AS DOUBLE) * t) AS stt, sum(CAST(t AS DOUBLE) * hires) AS sty
-    FROM w GROUP BY 1
+    FROM s GROUP BY 1
 ),
 fit1 AS (
     SELECT *, CASE WHEN n * stt - st * st <> 0 THEN (n * sty - st * sy) / (n * stt - st * st) ELSE 0.0 END AS slope

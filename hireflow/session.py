@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this library at any scale.
 RECOMMENDED_CONF = {
@@ -51,6 +51,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never used folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/hireflow/{label}-{uuid.uuid4().hex[:12]}"

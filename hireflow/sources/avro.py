@@ -8,6 +8,7 @@ source is named by its class, which works wherever the module is present.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,13 @@ AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 RECORD_NAMESPACE = "com.schema.data"
 
 
+def folder_name(name: str) -> str:
+    """The backup name with path wildcards (and ``%``) written as ``%`` and two hexadecimal digits."""
+    return re.sub(r"[%*?{}\[\]^]", lambda m: f"%{ord(m[0]):02X}", check_backup_name(name))
+
+
 def backup_path(backup_root: str, name: str) -> str:
-    return f"{backup_root.rstrip('/')}/{check_backup_name(name)}.avro"
+    return f"{backup_root.rstrip('/')}/{folder_name(name)}.avro"
 
 
 def write_avro_backup(df: DataFrame, backup_root: str, name: str, record_name: str) -> str:
@@ -35,7 +41,7 @@ def write_avro_backup(df: DataFrame, backup_root: str, name: str, record_name: s
     files = HadoopFiles(spark)
     run = uuid.uuid4().hex[:12]
     root = backup_root.rstrip("/")
-    staging = f"{root}/_staging/{name}-{run}"
+    staging = f"{root}/_staging/{folder_name(name)}-{run}"
     try:
         (
             df.write.format(AVRO_CLASS)
@@ -48,7 +54,7 @@ def write_avro_backup(df: DataFrame, backup_root: str, name: str, record_name: s
         files.delete_own(staging)
         raise
     if files.exists(final):
-        kept = f"{root}/_replaced/{name}-{run}.avro"
+        kept = f"{root}/_replaced/{folder_name(name)}-{run}.avro"
         files.rename(final, kept)
         try:
             files.rename(staging, final)

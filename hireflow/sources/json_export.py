@@ -10,8 +10,3 @@ def json_object(df: DataFrame, cols: list[str] | None = None) -> Column:
     """A JSON object per row with the given columns; NULL values are written as null."""
     names = cols or df.columns
     return F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"})
-
-
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write the rows as JSON lines to a folder, keeping NULL fields."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

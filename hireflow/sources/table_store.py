@@ -75,12 +75,13 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, keeping the old ones; the table must exist.
 
-        Columns are matched by name to the table's schema, in its order.
+        Columns are matched by name to the table's schema and take its types.  A number that
+        does not fit fails the append.
         """
         if not self.exists(name):
             raise FileNotFoundError(f"no table {name!r} under {self.root}")
-        cols = self.read(name).columns
-        df.select(*cols).write.mode("append").parquet(self.path(name))
+        schema = self.read(name).schema
+        df.select(*schema.names).to(schema).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's rows; a failed write leaves the old table readable.

@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireflow.operators.derive import spread
 from hireflow.schemas import TABLE_SCHEMAS, project_by_schema
 from hireflow.session import table_path
 
@@ -17,21 +16,11 @@ class HiringTables(NamedTuple):
     jobs: DataFrame
 
 
-# Tables whose rows are parsed with regular expressions: spread over all cores when small.
-PARSED_TABLES = ("hired_employees", "uploads")
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; the three hiring tables get their fixed schema.
-
-    Tables that are parsed row by row are spread over all cores when their
-    scan has fewer splits than cores, unless ``spread_small`` is false.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; the three hiring tables get their fixed schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        df = project_by_schema(df, schema)
-    return spread(df) if spread_small and name in PARSED_TABLES else df
+    return df if schema is None else project_by_schema(df, schema)
 
 
 def hiring_tables(spark: SparkSession, data_dir: str) -> HiringTables:

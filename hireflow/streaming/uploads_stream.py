@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from hireflow.functions.files import admitted_file
 from hireflow.functions.hire_time import hire_instant
-from hireflow.operators.joins import sized_broadcast
 from hireflow.plans import reports, uploads as up
 from hireflow.sources.table_store import HadoopFiles
 from hireflow.streaming.batch_output import BatchOutput
@@ -286,7 +285,7 @@ def stream_hires_by_week_with_watermark(
     # Watermarks need an instant type; sessions run in UTC, so the wall clock is kept.
     timed = lines.withColumn("hire_ts", hire_instant("datetime").cast("timestamp")).where(F.col("hire_ts").isNotNull())
     named = timed.join(
-        sized_broadcast(departments.select(F.col("id").alias("department_id"), "department")), "department_id"
+        departments.select(F.col("id").alias("department_id"), "department"), "department_id"
     )
     weekly = (
         named.withWatermark("hire_ts", lateness)

@@ -61,8 +61,7 @@ def test_forecast_matches_least_squares(spark, small_dir):
     last = max(r.t for r in series)
     per = defaultdict(list)
     for r in series:
-        if r.t > last - modelling.FORECAST_WINDOW:
-            per[r.department_id].append((r.t, r.hires))
+        per[r.department_id].append((r.t, r.hires))
     for dep, pts in per.items():
         x = np.array([p[0] for p in pts], dtype=float)
         y = np.array([p[1] for p in pts], dtype=float)
@@ -78,7 +77,8 @@ def test_series_is_zero_filled(spark, small_dir):
     t = hiring_tables(spark, small_dir)
     s = modelling.department_quarter_series(t.hires, t.departments)
     spans = s.groupBy("department_id").agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).collect()
-    assert all(r.n == r.hi - r.lo + 1 for r in spans)
+    last = max(r.hi for r in spans)
+    assert all(r.hi == last and r.n == last - r.lo + 1 for r in spans)
 
 
 def test_job_families(spark):
