@@ -111,20 +111,32 @@ def admitted_upload_files(uploads: DataFrame) -> DataFrame:
     return per.withColumn("admitted", admitted_file("file_name"))
 
 
-def upload_status(lines: DataFrame) -> DataFrame:
-    """One row per upload: admitted, known, lines, bad lines and whether it loads."""
-    per = lines.groupBy("upload_id").agg(
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per upload: what describes it, its lines and how many of them are invalid."""
+    return lines.groupBy("upload_id").agg(
         F.any_value("target_table").alias("target_table"),
         F.any_value("file_name").alias("file_name"),
         F.any_value("received_at").alias("received_at"),
         F.count("*").alias("lines"),
-        F.count_if(~F.col("valid")).alias("__bad"),
+        F.count_if(~F.col("valid")).alias("invalid_lines"),
     )
-    per = per.withColumn("admitted", admitted_file("file_name")).withColumn("known", known_target())
-    per = per.withColumn(
-        "bad_lines", F.when(F.col("admitted") & F.col("known"), F.col("__bad")).otherwise(F.lit(0).cast("long"))
+
+
+def status_of(counts: DataFrame) -> DataFrame:
+    """One row per upload from its ``line_counts``, which may come in several parts."""
+    per = counts.groupBy("upload_id").agg(
+        *[F.any_value(c).alias(c) for c in ("target_table", "file_name", "received_at")],
+        *[F.sum(c).alias(c) for c in ("lines", "invalid_lines")],
     )
-    return per.withColumn("loads", F.col("admitted") & F.col("known") & (F.col("bad_lines") == 0)).drop("__bad")
+    per = per.withColumn("admitted", admitted_file("file_name")).withColumn("known", known_target())
+    judged = F.col("admitted") & F.col("known")
+    per = per.withColumn("bad_lines", F.when(judged, F.col("invalid_lines")).otherwise(F.lit(0).cast("long")))
+    return per.withColumn("loads", judged & (F.col("bad_lines") == 0)).drop("invalid_lines")
+
+
+def upload_status(lines: DataFrame) -> DataFrame:
+    """One row per upload: admitted, known, lines, bad lines and whether it loads."""
+    return status_of(line_counts(lines))
 
 
 def upload_batch_summary(uploads: DataFrame) -> DataFrame:
@@ -196,14 +208,24 @@ def file_fingerprints(uploads: DataFrame) -> DataFrame:
 FILE_KEY = ["file_name", "target_table", "lines", "fp1", "fp2"]
 
 
-def repeated_uploads(uploads: DataFrame) -> DataFrame:
+def combined_fingerprints(parts: DataFrame) -> DataFrame:
+    """Fingerprints of whole uploads from those of their parts."""
+    return parts.groupBy("upload_id").agg(
+        *[F.any_value(c).alias(c) for c in ("file_name", "target_table", "received_at")],
+        F.sum("lines").alias("lines"),
+        *[F.bit_xor(c).alias(c) for c in ("fp1", "fp2")],
+    )
+
+
+def repeated_uploads(uploads: DataFrame, fingerprints: DataFrame | None = None) -> DataFrame:
     """Uploads that repeat an earlier upload's file exactly, with the earliest such upload.
 
     Candidates share a fingerprint; every candidate is then checked line by
     line against the earliest upload of its group, so a hash collision can
-    never report two different files as the same.
+    never report two different files as the same.  ``fingerprints`` saves
+    hashing the lines when their ``file_fingerprints`` are known.
     """
-    fp = file_fingerprints(uploads)
+    fp = file_fingerprints(uploads) if fingerprints is None else fingerprints
     first = fp.groupBy(*FILE_KEY).agg(
         F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("first_upload_id"),
         F.count("*").alias("copies"),

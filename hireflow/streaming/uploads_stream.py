@@ -1,13 +1,14 @@
 """Structured Streaming jobs over uploaded files.
 
 The source is a folder (or file) of Parquet upload lines with the
-``uploads`` schema; new files are picked up as they land.  Each upload is
-assumed to arrive whole in one file, as a file upload does.  A micro-batch
-is handled with ``foreachBatch``: lines are parsed and validated with the
-same plans as the batch jobs, each upload is decided whole, and every output
-goes to a ``batch=<id>`` folder that a replay overwrites.  The checkpoint
-location records which files were handled, so a restart neither loses nor
-repeats an upload.  Results are read back from the output folders.
+``uploads`` schema; new files are picked up as they land.  The lines of an
+upload may be spread over any files and micro-batches.  ``foreachBatch``
+parses and validates a batch's lines with the same plans as the batch jobs,
+and writes them with counts per upload to ``batch=<id>`` folders that a replay
+overwrites.  Reading a result adds up the counts of all batches, so an upload
+is judged by every line received so far: a bad line that arrives late takes
+back the lines before it.  The checkpoint location records which files were
+handled, so a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from hireflow.functions.files import admitted_file
 from hireflow.functions.hire_time import hire_instant
 from hireflow.plans import reports, uploads as up
+from hireflow.schemas import DIMENSION_LABEL, TABLE_SCHEMAS
+from hireflow.session import checkpointed
 from hireflow.sources.table_store import HadoopFiles
 from hireflow.streaming.batch_output import BatchOutput
 
@@ -35,12 +38,10 @@ UPLOADS_SCHEMA = T.StructType(
     ]
 )
 
-LOADED_SCHEMA = T.StructType(
-    [
-        T.StructField("upload_id", T.LongType()),
-        T.StructField("target_table", T.StringType()),
-        T.StructField("rows_loaded", T.LongType()),
-    ]
+# Columns that describe an upload, and its lines in one micro-batch.
+COUNTS_SCHEMA = T.StructType(
+    [f for f in UPLOADS_SCHEMA.fields if f.name not in ("line_no", "line")]
+    + [T.StructField("lines", T.LongType()), T.StructField("invalid_lines", T.LongType())]
 )
 
 
@@ -76,40 +77,53 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise RuntimeError(str(query.exception()))
 
 
+def _status(out: BatchOutput) -> DataFrame:
+    """The status of every upload by the counts of all batches."""
+    return up.status_of(out.read("_counts", COUNTS_SCHEMA))
+
+
+def _loading(out: BatchOutput) -> DataFrame:
+    """Ids of the uploads that load; computed once, so that Spark can split a large upload in the join."""
+    return checkpointed(_status(out).where("loads").select("upload_id"))
+
+
+def loaded_table(spark: SparkSession, work: str, table: str) -> DataFrame:
+    """The rows that ``stream_uploads_to_tables`` has loaded into ``table``."""
+    out = BatchOutput(spark, f"{work}/tables")
+    schema = T.StructType([T.StructField("upload_id", T.LongType()), *TABLE_SCHEMAS[table].fields])
+    rows = out.read(table, schema).join(_loading(out), "upload_id", "left_semi")
+    return rows.select(*TABLE_SCHEMAS[table].fieldNames())
+
+
 def stream_uploads_to_tables(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Append every loading upload to its table exactly once; report uploads and rows per table.
 
-    Tables are written under ``<work>/tables/<table>/batch=<id>``.
+    Read the tables with ``loaded_table``: it leaves out the lines of uploads that do not load.
     """
     out = BatchOutput(spark, f"{work}/tables")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = up.parse_lines(batch).persist()
         try:
-            status = up.upload_status(lines)
-            loads = status.where("loads").select("upload_id")
-            ok = lines.join(loads, "upload_id", "left_semi")
-            hires = up.hire_fields(ok.where(F.col("target_table") == "hired_employees"))
-            out.write("hired_employees", batch_id, hires.select("id", "name", "datetime", "department_id", "job_id"))
-            dims = up.dimension_fields(ok.where(F.col("target_table").isin(*up.DIMENSION_TARGETS)))
-            out.write("departments", batch_id, dims.where(F.col("target_table") == "departments").select("id", F.col("label").alias("department")))
-            out.write("jobs", batch_id, dims.where(F.col("target_table") == "jobs").select("id", F.col("label").alias("job")))
-            out.write(
-                "_loaded", batch_id,
-                status.where("loads").select("upload_id", "target_table", F.col("lines").alias("rows_loaded")),
-            )
+            out.write("_counts", batch_id, up.line_counts(lines))
+            good = lines.where("admitted AND valid")
+            hires = up.hire_fields(good.where(F.col("target_table") == "hired_employees"))
+            out.write("hired_employees", batch_id, hires.select("upload_id", *TABLE_SCHEMAS["hired_employees"].fieldNames()))
+            dims = up.dimension_fields(good)
+            for table in up.DIMENSION_TARGETS:
+                rows = dims.where(F.col("target_table") == table)
+                out.write(table, batch_id, rows.select("upload_id", "id", F.col("label").alias(DIMENSION_LABEL[table])))
         finally:
             lines.unpersist()
 
     run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
-    loaded = out.read("_loaded", LOADED_SCHEMA)
-    return loaded.groupBy("target_table").agg(
-        F.count("*").alias("uploads_loaded"), F.sum("rows_loaded").cast("long").alias("rows_loaded")
+    return _status(out).where("loads").groupBy("target_table").agg(
+        F.count("*").alias("uploads_loaded"), F.sum("lines").cast("long").alias("rows_loaded")
     )
 
 
 PARTIAL_REPORT_SCHEMA = T.StructType(
-    [T.StructField("department", T.StringType()), T.StructField("job", T.StringType())]
+    [T.StructField("upload_id", T.LongType()), T.StructField("department", T.StringType()), T.StructField("job", T.StringType())]
     + [T.StructField(q, T.LongType()) for q in reports.QUARTERS]
 )
 
@@ -120,18 +134,22 @@ def stream_hires_by_quarter(
 ) -> DataFrame:
     """The quarterly report over hire rows of loading uploads as they stream in.
 
-    Each batch adds its partial quarter counts; the report is their sum, so
-    rows arriving long after their hire time still count.
+    Each batch adds quarter counts for each of its uploads; the report sums those of
+    uploads that load, so rows arriving long after their hire time still count.
     """
     out = BatchOutput(spark, f"{work}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = up.hire_rows_to_append(batch)
-        partial = reports.quarter_counts(reports.joined_hires(rows, departments, jobs, year), ["department", "job"])
-        out.write("partials", batch_id, partial)
+        lines = up.parse_lines(batch.where((F.col("target_table") == "hired_employees") & admitted_file("file_name"))).persist()
+        try:
+            out.write("_counts", batch_id, up.line_counts(lines))
+            hires = reports.joined_hires(up.hire_fields(lines.where("valid")), departments, jobs, year)
+            out.write("partials", batch_id, reports.quarter_counts(hires, ["upload_id", "department", "job"]))
+        finally:
+            lines.unpersist()
 
     run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
-    partials = out.read("partials", PARTIAL_REPORT_SCHEMA)
+    partials = out.read("partials", PARTIAL_REPORT_SCHEMA).join(_loading(out), "upload_id", "left_semi")
     return (
         partials.groupBy("department", "job")
         .agg(*[F.sum(q).cast("long").alias(q) for q in reports.QUARTERS])
@@ -139,32 +157,18 @@ def stream_hires_by_quarter(
     )
 
 
-ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("arrival_date", T.DateType()),
-        T.StructField("uploads", T.LongType()),
-        T.StructField("loaded_uploads", T.LongType()),
-        T.StructField("loaded_lines", T.LongType()),
-    ]
-)
-
-
 def stream_hires_by_arrival_day(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Uploads, loading uploads and their lines per UTC arrival date, as uploads stream in."""
     out = BatchOutput(spark, f"{work}/arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        status = up.upload_status(up.parse_lines(batch))
-        per_day = status.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
-            F.count("*").alias("uploads"),
-            F.count_if("loads").alias("loaded_uploads"),
-            F.sum(F.when(F.col("loads"), F.col("lines")).otherwise(0)).cast("long").alias("loaded_lines"),
-        )
-        out.write("partials", batch_id, per_day)
+        out.write("_counts", batch_id, up.line_counts(up.parse_lines(batch)))
 
     run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
-    return out.read("partials", ARRIVAL_SCHEMA).groupBy("arrival_date").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("uploads", "loaded_uploads", "loaded_lines")]
+    return _status(out).groupBy(F.to_date("received_at").alias("arrival_date")).agg(
+        F.count("*").alias("uploads"),
+        F.count_if("loads").alias("loaded_uploads"),
+        F.sum(F.when(F.col("loads"), F.col("lines")).otherwise(0)).cast("long").alias("loaded_lines"),
     )
 
 
@@ -190,66 +194,34 @@ def stream_upload_validation(spark: SparkSession, source: str, work: str, files_
     return out.read("quarantine", QUARANTINE_SCHEMA).drop("batch")
 
 
-KEPT_SCHEMA = T.StructType(
-    [
-        T.StructField("upload_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("target_table", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("fp1", T.LongType()),
-        T.StructField("fp2", T.LongType()),
-    ]
+FINGERPRINT_SCHEMA = T.StructType(
+    [f for f in UPLOADS_SCHEMA.fields if f.name not in ("line_no", "line")]
+    + [T.StructField(c, T.LongType()) for c in ("lines", "fp1", "fp2")]
 )
 
 
-# Buckets that stored lines of kept uploads are partitioned by, on their content hash.
-FINGERPRINT_BUCKETS = 64
-KEPT_LINES_SCHEMA = T.StructType(list(UPLOADS_SCHEMA.fields) + [T.StructField("fp_bucket", T.IntegerType())])
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.col("fp1"), F.lit(FINGERPRINT_BUCKETS)).cast("int")
-
-
 def stream_dedup_uploads(spark: SparkSession, source: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep each upload whose file was not received before; report kept uploads and their lines.
 
-    The state is the kept uploads (their fingerprints and their lines), as
-    written by earlier batches; a replayed batch reads only batches before
-    its own.  Each batch joins its uploads with the kept uploads that share
-    a fingerprint and runs the exact check of ``repeated_uploads`` on them:
-    same name, target, line count and line text at every line number.  The
-    stored lines are partitioned by fingerprint bucket, so a batch reads only
-    the buckets of its candidates, not every line kept so far.
+    Each batch adds its lines and their fingerprints per upload, and reads nothing of
+    earlier batches.  The result combines the fingerprints and runs the exact check of
+    ``repeated_uploads`` over everything received, so the upload with the earliest
+    arrival time is kept even when its lines come last.
     """
     out = BatchOutput(spark, f"{work}/dedup")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            fp = up.file_fingerprints(batch)
-            kept_before = out.read("kept", KEPT_SCHEMA, before=batch_id)
-            candidates = kept_before.join(fp.select(*up.FILE_KEY).distinct(), up.FILE_KEY, "left_semi")
-            # Stored lines are partitioned by fingerprint bucket; read only the candidates' buckets.
-            buckets = [r[0] for r in candidates.select(_bucket().alias("b")).distinct().collect()]
-            earlier_lines = (
-                out.read("kept_lines", KEPT_LINES_SCHEMA, before=batch_id)
-                .where(F.col("fp_bucket").isin(buckets))
-                .join(candidates.select("upload_id"), "upload_id", "left_semi")
-                .select(*UPLOADS_SCHEMA.fieldNames())
-            )
-            repeats = up.repeated_uploads(batch.unionByName(earlier_lines)).select("upload_id")
-            kept = fp.join(repeats, "upload_id", "left_anti")
-            out.write("kept", batch_id, kept.select(*[f.name for f in KEPT_SCHEMA.fields]))
-            kept_lines = batch.join(kept.select("upload_id", _bucket().alias("fp_bucket")), "upload_id")
-            kept_lines.write.mode("overwrite").partitionBy("fp_bucket").parquet(
-                f"{out.path('kept_lines')}/batch={batch_id}"
-            )
+            out.write("fingerprints", batch_id, up.file_fingerprints(batch))
+            out.write("lines", batch_id, batch.select("upload_id", "line_no", "line"))
         finally:
             batch.unpersist()
 
     run_until_caught_up(read_upload_stream(spark, source, files_per_trigger), handle, f"{work}/checkpoint")
-    return out.read("kept", KEPT_SCHEMA).select("upload_id", "lines")
+    whole = checkpointed(up.combined_fingerprints(out.read("fingerprints", FINGERPRINT_SCHEMA)))
+    repeats = up.repeated_uploads(out.read("lines", UPLOADS_SCHEMA), whole)
+    return whole.join(repeats, "upload_id", "left_anti").select("upload_id", "lines")
 
 
 WEEKLY_SCHEMA = T.StructType(

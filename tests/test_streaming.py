@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hireflow.plans import reports, uploads as up
@@ -28,9 +29,49 @@ def land_in_pieces(spark, small_dir, folder, pieces=3):
     return uploads
 
 
-def test_stream_to_tables_matches_batch_and_survives_restart(spark, small_dir, scratch):
+def land_scattered(spark, small_dir, folder, pieces=3):
+    """Write the uploads table as several files that each hold some lines of every upload."""
+    uploads = read_table(spark, small_dir, "uploads")
+    for i in range(pieces):
+        part = uploads.where(F.pmod(F.xxhash64("upload_id", "line_no"), F.lit(pieces)) == i)
+        part.coalesce(1).write.parquet(os.path.join(folder, f"piece-{i}"))
+    return uploads
+
+
+either_landing = pytest.mark.parametrize("land", [land_in_pieces, land_scattered])
+
+
+def test_uploads_are_judged_by_lines_of_all_batches(spark, scratch):
+    # Made-up uploads.  Upload 1 has its bad line in the second file.  Upload 3 repeats
+    # upload 2, whose lines come later though it was received earlier.
+    def line(upload_id, day, line_no, text):
+        return (upload_id, "jobs.csv", "jobs", dt.datetime(2021, 7, day), line_no, text)
+
+    files = {
+        "a": [line(1, 1, 1, "1,good"), line(3, 3, 1, "2,x"), line(3, 3, 2, "3,y"), line(2, 2, 2, "3,y")],
+        "b": [line(1, 1, 2, "bad,line"), line(2, 2, 1, "2,x")],
+    }
+    landing = os.path.join(scratch, "landing")
+    for name, rows in files.items():
+        spark.createDataFrame(rows, uploads_stream.UPLOADS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+    source = os.path.join(landing, "*")
+
+    work = os.path.join(scratch, "tables")
+    report = uploads_stream.stream_uploads_to_tables(spark, source, work, files_per_trigger=1)
+    assert [tuple(r) for r in report.collect()] == [("jobs", 2, 4)]
+    assert bag(uploads_stream.loaded_table(spark, work, "jobs").collect()) == bag([(2, "x"), (3, "y")] * 2)
+
+    days = uploads_stream.stream_hires_by_arrival_day(spark, source, os.path.join(scratch, "days"), files_per_trigger=1)
+    assert bag(days.collect()) == bag([(dt.date(2021, 7, 1), 1, 0, 0), (dt.date(2021, 7, 2), 1, 1, 2), (dt.date(2021, 7, 3), 1, 1, 2)])
+
+    kept = uploads_stream.stream_dedup_uploads(spark, source, os.path.join(scratch, "kept"), files_per_trigger=1)
+    assert bag(kept.collect()) == bag([(1, 2), (2, 2)])
+
+
+@either_landing
+def test_stream_to_tables_matches_batch_and_survives_restart(spark, small_dir, scratch, land):
     landing = os.path.join(scratch, "landing")
-    land_in_pieces(spark, small_dir, landing)
+    land(spark, small_dir, landing)
     source = os.path.join(landing, "*")
     work = os.path.join(scratch, "work")
     first = bag(uploads_stream.stream_uploads_to_tables(spark, source, work, files_per_trigger=1).collect())
@@ -43,9 +84,10 @@ def test_stream_to_tables_matches_batch_and_survives_restart(spark, small_dir, s
     assert first == expect and again == expect
 
 
-def test_stream_report_equals_batch_report(spark, small_dir, scratch):
+@either_landing
+def test_stream_report_equals_batch_report(spark, small_dir, scratch, land):
     landing = os.path.join(scratch, "landing")
-    uploads = land_in_pieces(spark, small_dir, landing)
+    uploads = land(spark, small_dir, landing)
     t = hiring_tables(spark, small_dir)
     got = uploads_stream.stream_hires_by_quarter(
         spark, os.path.join(landing, "*"), t.departments, t.jobs, os.path.join(scratch, "w"), files_per_trigger=1
@@ -55,9 +97,10 @@ def test_stream_report_equals_batch_report(spark, small_dir, scratch):
     assert [tuple(r) for r in got] == [tuple(r) for r in expect]
 
 
-def test_stream_dedup_across_batches(spark, small_dir, scratch):
+@either_landing
+def test_stream_dedup_across_batches(spark, small_dir, scratch, land):
     landing = os.path.join(scratch, "landing")
-    uploads = land_in_pieces(spark, small_dir, landing)
+    uploads = land(spark, small_dir, landing)
     got = {r.upload_id for r in uploads_stream.stream_dedup_uploads(
         spark, os.path.join(landing, "*"), os.path.join(scratch, "w"), files_per_trigger=1
     ).collect()}
