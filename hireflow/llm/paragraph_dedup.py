@@ -126,10 +126,11 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
     with scratch(docs.sparkSession) as keep:
         count = bands(percent, recall)
         found = stored(_occurrences(docs, count), "paragraphs")
-        classes = found.groupBy("id").agg(*(F.first(f"band{k}").alias(f"band{k}") for k in range(count)))
+        documents = F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.col("doc_id").isNull()).alias("unnamed")
+        classes = stored(found.groupBy("id").agg(*(F.first(f"band{k}").alias(f"band{k}") for k in range(count)), *documents), "classes")
         keys = classes.select("id", F.posexplode(F.array(*(f"band{k}" for k in range(count)))).alias("band", "value"))
-        picks = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("pick"), "id")) for k in range(LEADERS)]
-        shared = keys.groupBy("band", "value").agg(F.count("*").alias("n"), F.array_distinct(F.transform(F.array(*picks), lambda x: x["id"])).alias("leaders"))
+        picks = [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADERS)]
+        shared = keys.groupBy("band", "value").agg(F.count("*").alias("n"), F.array_distinct(F.array(*picks)).alias("leaders"))
         shared = stored(shared.filter("n > 1").select("band", "value", F.explode("leaders").alias("leader")), "leaders")
         pairs = keys.join(shared, ["band", "value"]).filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         pairs = stored(pairs.distinct(), "pairs")
@@ -142,8 +143,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
         labels = components(links)
 
         # Most paragraphs occur once and are linked to nothing; only the others are joined to their texts.
-        spread = found.groupBy("id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
-        spread = spread.join(labels.withColumnRenamed("node", "id"), "id", "left").filter("component IS NOT NULL OR low < high OR (unnamed AND low IS NOT NULL)")
+        spread = classes.select("id", "low", "high", "unnamed").join(labels.withColumnRenamed("node", "id"), "id", "left").filter("component IS NOT NULL OR low < high OR (unnamed AND low IS NOT NULL)")
         spread = stored(spread.withColumn("cluster_id", F.coalesce("component", "id")), "spread")
         clusters = spread.groupBy("cluster_id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("unnamed").alias("unnamed"))
         clusters = stored(clusters.filter("low < high OR (unnamed AND low IS NOT NULL)").select("cluster_id"), "clusters")
