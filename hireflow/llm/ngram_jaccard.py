@@ -125,7 +125,7 @@ def _overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+def candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) that pass the length and the positional filter.
 
     What follows the first shared shingle limits the overlap.  A pair that may be similar passes
@@ -169,7 +169,7 @@ def _leader_pairs(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _crossing_pairs(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+def crossing_pairs(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of one prefix shingle that lie in different components."""
     named = tokens.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stored(named, "tokens")
@@ -208,10 +208,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         tokens = stored(tokens.join(shared, "token"), "tokens").join(classes.select("id", "n"), "id")
         tokens = stored(tokens.select("token", band.alias("band"), "id", "n", "at"), "tokens")
 
-        pairs = stored(_candidates(_leader_pairs(tokens), percent), "pairs")
+        pairs = stored(candidates(_leader_pairs(tokens), percent), "pairs")
         links = _links(docs, classes, pairs, size, percent)
         labels = components(links)
-        left = _candidates(_crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+        left = candidates(crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
         left = stored(left, "pairs")
         if not left.isEmpty():
             links = stored(links.union(_links(docs, classes, left, size, percent)), "links")

@@ -5,8 +5,9 @@ between two local minima of a hash over word pairs: the words around a cut decid
 passage is cut in the same places in every document that holds it.
 
 Paragraphs with the same words are one class.  The shingle sets of classes that share a
-MinHash band are compared with leaders of the band, and links form clusters.  One occurrence of
-each cluster stays, all others are marked for removal.
+MinHash band are first compared with leaders of the band, and links form clusters.  A band may
+hold many unrelated classes, so those of different clusters that share a rare shingle are
+compared as well.  One occurrence of each cluster stays, all others are marked for removal.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.llm.components import components
-from hireflow.llm.histogram import marked, marks
+from hireflow.llm.histogram import histogram, marked, marks
+from hireflow.llm.ngram_jaccard import RANK_BITS, candidates, crossing_pairs
 from hireflow.llm.storage import scratch, stored
 from hireflow.llm.words import mix, slices, split_words, windows
 
@@ -109,6 +111,37 @@ def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(pick, "id long, grams array<long>").join(ids, "id").dropDuplicates(["id"])
 
 
+def _prefixes(grams: DataFrame, percent: int) -> DataFrame:
+    """(id, n, at, token): the rarest shingles of each set, of which similar sets share one."""
+
+    def hashes(batches):
+        for batch in batches:
+            yield batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+    counts = grams.sparkSession.sparkContext.broadcast(histogram(grams.select("grams"), RANK_BITS, hashes).clip(max=2**31 - 1).astype(np.int32))
+
+    def rarest(batches):
+        for batch in batches:
+            sets = batch.column("grams")
+            found = sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            n = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            owner = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((found, counts.value[found >> np.uint64(64 - RANK_BITS)], owner))
+            at = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
+            keep = at <= (n + (-percent * n // 100))[owner]
+            columns = [batch.column("id").take(pa.array(owner[keep])), pa.array(n[owner[keep]]), pa.array(at[keep]), pa.array(found[order][keep].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "at", "token"])
+
+    return grams.select("id", "grams").mapInArrow(rarest, "id long, n long, at long, token long")
+
+
+def _similar(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` whose shingle sets are similar enough."""
+    both = pairs.join(grams.toDF("a", "a_grams"), "a").join(grams.toDF("b", "b_grams"), "b")
+    common = F.size(F.array_intersect("a_grams", "b_grams"))
+    return both.filter(100 * common >= percent * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
+
+
 def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95, least_words: int = 25) -> DataFrame:
     """Every occurrence of a paragraph that two or more documents share, in passages of some length.
 
@@ -137,10 +170,13 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
 
         wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
         grams = stored(_shingles(docs, wanted), "grams")
-        both = pairs.join(grams.toDF("a", "a_grams"), "a").join(grams.toDF("b", "b_grams"), "b")
-        common = F.size(F.array_intersect("a_grams", "b_grams"))
-        links = both.filter(100 * common >= percent * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
+        links = stored(_similar(pairs, grams, percent), "links")
         labels = components(links)
+        # All classes that share a band have their sets in ``grams``.
+        left = stored(candidates(crossing_pairs(_prefixes(grams, percent), labels), percent).select("a", "b"), "pairs")
+        more = stored(_similar(left, grams, percent), "links")
+        if not more.isEmpty():
+            labels = components(links.union(more))
 
         # Most paragraphs occur once and are linked to nothing; only the others are joined to their texts.
         spread = classes.select("id", "low", "high", "unnamed").join(labels.withColumnRenamed("node", "id"), "id", "left").filter("component IS NOT NULL OR low < high OR (unnamed AND low IS NOT NULL)")

@@ -17,7 +17,7 @@ from hireflow.llm.compression_toxicity import toxicity
 from hireflow.llm.decontamination import contamination
 from hireflow.llm.ngram_jaccard import similar_documents, without_near_copies
 from hireflow.llm.ngram_quality import quality_rules
-from hireflow.llm.paragraph_dedup import repeated_paragraphs
+from hireflow.llm.paragraph_dedup import _paragraphs, repeated_paragraphs
 from hireflow.llm.random_indexing import quality
 from hireflow.llm.surrogates import with_surrogates
 from hireflow.llm.unigram_codec import with_pieces, with_text
@@ -182,6 +182,21 @@ def test_shared_passage_is_found(spark):
     assert all(" ".join(texts[r.doc_id][r.start : r.start + r.length].split()) in passage for r in found)
 
 
+def test_edited_passages_around_a_common_phrase_are_found(spark):
+    # Invented texts of one paragraph each: a phrase that all share, and words that one other text shares.
+    rng = random.Random(11)
+    phrase, texts = "all rights to this text remain with its many authors and those who translated it", []
+    while len(texts) < 1200:
+        own = f"{' '.join(words(rng, 7))} {phrase} {' '.join(words(rng, 8))}"
+        pair = [f"{own} {end}" for end in words(rng, 2)]
+        if len(_paragraphs([x.encode() for x in pair])[3]) == 2:
+            texts += pair
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.first_doc_id for r in repeated_paragraphs(docs, least_words=10).collect()}
+    together = sum(found.get(k) == found.get(k + 1) == k for k in range(0, len(texts), 2))
+    assert together >= 0.98 * len(texts) / 2
+
+
 def test_classifiers_on_held_out_rows(spark, docs, no_docs):
     rng = random.Random(9)
     texts, labels = [], []
