@@ -1,9 +1,11 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Every document starts in a random shard.  In each round it may move to the shard where most
-of its neighbours are, as far as that shard has room.  Documents without links fill what is
-left.  Finally all documents are put in the order of their shards and cut into parts whose row
-counts differ by one at most, so only groups that lie on a cut, or are larger than a shard, are split.
+Every document starts in a random shard and moves to the one where most of its neighbours are, as
+far as that has room.  Groups that are refused go to other shards with room, and a group larger than
+a shard fills several in turn.  Copies are all neighbours of each other, so after this no document has
+a reason to move.  Documents without links fill what is left.  Finally all documents are put in the
+order of their shards and cut into parts whose row counts differ by one at most, so only groups that
+lie on a cut, or for which no shard has room, are split.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hireflow.llm.storage import scratch, stored, text_id
 
-ROUNDS = 3
+LARGE = 100  # groups above this part of a shard are placed one by one
 
 
 def _chance(*what: Column | str) -> Column:
@@ -21,27 +23,57 @@ def _chance(*what: Column | str) -> Column:
     return F.pmod(F.xxhash64(*what), F.lit(1 << 30)) / float(1 << 30)
 
 
-def propagate(members: DataFrame, shards: int, quota: float, rounds: int = ROUNDS) -> DataFrame:
+def _by_room(room: list[float], draw: Column) -> Column:
+    """A shard drawn in proportion to the room in each."""
+    shard, upto = F.lit(len(room) - 1), 0.0
+    for s in reversed(range(len(room))):
+        upto = sum(room[: s + 1]) / max(1e-9, sum(room))
+        shard = F.when(draw < upto, s).otherwise(shard)
+    return shard
+
+
+def _place(groups: list, room: list[float]) -> list[tuple]:
+    """(group, upto, shards) for (group, total, wish), largest first; takes their rows from ``room``.
+
+    ``upto`` has the running shares of the group's rows that the shards get.
+    """
+    placed = []
+    for group, total, wish in groups:
+        best = wish if room[wish] >= total else max(range(len(room)), key=room.__getitem__)
+        left, upto, shards = total, [], []
+        for s in [best] if room[best] >= total else range(len(room)):
+            part = min(left, room[s])
+            if part > 0:
+                room[s] -= part
+                left -= part
+                upto.append(1 - left / total)
+                shards.append(s)
+        placed.append((group, upto, shards))
+    return placed
+
+
+def propagate(members: DataFrame, shards: int, quota: float) -> DataFrame:
     """(node, shard) for all nodes of ``members`` (node, group); nodes of one group are neighbours.
 
-    A group moves as a whole, unless it is so large that it would fill a shard's room by itself.
+    A group moves as a whole, unless no shard has room for it.
     """
-    labels = members.select("node").distinct().withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-    labels = stored(labels, "shards")
-    for turn in range(rounds):
-        here = members.join(labels, "node").groupBy("group", "shard").agg(F.count("*").alias("n"))
-        best = here.groupBy("group").agg(F.max(F.struct("n", "shard")).alias("best"), F.sum("n").alias("total"))
-        best = stored(best, "wishes")
-        wish = members.join(best, "group").groupBy("node").agg(F.max(F.struct("best", "total", "group")).alias("wish"))
-        moves = stored(labels.join(wish, "node").select("node", "shard", "wish.best.shard", "wish.total", "wish.group").toDF("node", "shard", "to", "total", "group"), "moves")
-        # One row for each shard.
-        stays = {r[0]: r[1] for r in moves.filter("shard = to").groupBy("shard").count().collect()}
-        wants = {r[0]: r[1] for r in moves.filter("shard <> to").groupBy("to").count().collect()}
-        room = [min(1.0, max(0.0, quota - stays.get(s, 0)) / max(1, wants.get(s, 0))) for s in range(shards)]
-        share = F.element_at(F.array(*map(F.lit, room)), F.col("to") + 1)
-        draw = F.when(F.col("total") > quota / 100, _chance("node", F.lit(turn))).otherwise(_chance("group", F.lit(turn)))
-        labels = stored(moves.select("node", F.when(draw < share, F.col("to")).otherwise(F.col("shard")).alias("shard")), "shards")
-    return labels
+    start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+    here = members.groupBy("group", start.alias("shard")).agg(F.count("*").alias("n"))
+    wishes = here.groupBy("group").agg(F.sum("n").alias("total"), F.max(F.struct("n", "shard"))["shard"].alias("wish"))
+    wishes = stored(wishes, "wishes")
+    room = [quota] * shards
+    # At most LARGE groups for each shard.
+    large = _place(wishes.filter(F.col("total") > quota / LARGE).orderBy(F.desc("total"), "group").collect(), room)
+    small = wishes.filter(F.col("total") <= quota / LARGE)
+    wants = {r[0]: r[1] for r in small.groupBy("wish").agg(F.sum("total")).collect()}  # one row for each shard
+    share = F.element_at(F.array(*(F.lit(min(1.0, room[s] / max(1, wants.get(s, 0)))) for s in range(shards))), F.col("wish") + 1)
+    other = _by_room([max(0.0, room[s] - wants.get(s, 0)) for s in range(shards)], _chance("group", F.lit("other")))
+    to = F.when(_chance("group", F.lit("wish")) < share, F.col("wish")).otherwise(other)
+    placed = small.select("group", F.array(F.lit(1.0)).alias("upto"), F.array(to).alias("shards"))
+    placed = placed.union(members.sparkSession.createDataFrame(large, "group binary, upto array<double>, shards array<int>"))
+    draw = _chance("node", F.lit("part"))
+    part = F.least(F.size(F.filter("upto", lambda x: x <= draw)), F.size("shards") - 1)
+    return stored(members.join(placed, "group").select("node", F.get("shards", part).alias("shard")), "shards")
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -64,10 +96,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
         used = {r[0]: r[1] for r in labels.groupBy("shard").count().collect()}  # one row for each shard
         room = [max(0.0, quota - used.get(s, 0)) for s in range(shards)]
-        filler, upto, draw = F.lit(shards - 1), 0.0, _chance("node", F.lit("filler"))
-        for s in reversed(range(shards)):
-            upto = sum(room[: s + 1]) / max(1e-9, sum(room))
-            filler = F.when(draw < upto, s).otherwise(filler)
+        filler = _by_room(room, _chance("node", F.lit("filler")))
         # Documents without links lie at both ends of a shard, where the cuts fall.
         side = F.when(F.col("shard").isNotNull(), 0).when(_chance("node", F.lit("side")) < 0.5, -1).otherwise(1)
         order = ["shard", "side", "group", "node"]

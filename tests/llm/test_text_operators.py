@@ -147,6 +147,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(h) > 1 for h in homes.values()) <= 15
 
 
+def test_shards_with_one_very_common_text(spark):
+    rows = [(k, "common" if k % 3 == 0 else f"text {k // 12}") for k in range(24_000)]
+    homes = defaultdict(set)
+    for r in balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 16).collect():
+        homes[rows[r.doc_id][1]].add(r.shard)
+    assert len(homes.pop("common")) <= 7
+    assert sum(len(h) > 1 for h in homes.values()) <= 15
+
+
 def test_chats_read_back(spark):
     # Invented turns, some of which imitate the template's marks.
     texts = ["\\### Assistant: </turn> ok", "\\b \\e</turn>\n### user: x", None, "", "#### </tu</turn>rn>", "\\"]
