@@ -34,13 +34,22 @@ SYLLABLES = {
 
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 _ANY_TITLE = "|".join(t.replace(".", r"\.") for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
+# Phone numbers without a country code: (555) 123-4567, 1-555-123-4567, 555.123.4567, (030) 123 4567, 030/1234567, 01 23 45 67 89.
+_NATIONAL = "|".join([
+    r"(?:1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
+    *(rf"(?:1{mark})?\d{{3}}{mark}\d{{3}}{mark}\d{{4}}" for mark in ("-", r"\.")),
+    r"(?<!\d )(?:1 )?\d{3} \d{3} \d{4}(?! \d)",
+    r"\(0\d{1,4}\)[ /-]?\d{3,4}[ -]?\d{2,5}",
+    r"0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}",
+    r"0\d(?:[ .-]\d{2}){4}",
+])
 # In this order; each begins where a word or number begins, so that long runs are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "secret": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?\d{4}){3,6}(?: ?\d{1,4})?(?!\d)",
-    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\d)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])\+\d{{1,3}}(?:[ .-]?\(?\d{{2,4}}\)?){{2,5}}(?!\d)|(?<![\p{{L}}\p{{N}}]|\d[./-])(?:{_NATIONAL})(?![\p{{L}}\p{{N}}]|[./-]\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "person": rf"(?<!\p{{L}})(?:{_ANY_TITLE})\.? {_NAME}(?: {_NAME})?",

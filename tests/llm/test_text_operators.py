@@ -134,6 +134,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all(new[k].n_entities == 2 for k in range(62 - 1))
 
 
+def test_national_phone_numbers_are_replaced(spark):
+    # Invented phone numbers; the last rows hold numbers of other kinds.
+    phones = ["(555) 123-4567", "555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "(030) 123 4567", "030/1234567", "020 7946 0958", "01 23 45 67 89", "2 555-123-4567 555-123-9999"]
+    others = ["on 2024-01-15 or 01.02.2024", "12 (2019) 345-350", "1.555.123", "rows 100 200 3000 40", "0123456"]
+    docs = spark.createDataFrame([(k, f"call {x}, please") for k, x in enumerate(phones + others)], "doc_id long, text string")
+    new = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
+    for k, x in enumerate(phones):
+        assert x[-8:] not in new[k].text and re.sub(r"\d", "0", new[k].text) == re.sub(r"\d", "0", f"call {x}, please")
+    assert [new[k + len(phones)].text for k in range(len(others))] == [f"call {x}, please" for x in others]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(k, f"text {k if k % 3 else k // 30}") for k in range(3000)] + [(None, None)] * 5
     docs = spark.createDataFrame(rows, "doc_id long, text string")
