@@ -3,6 +3,9 @@
 A surrogate follows from a key and the entity, so an entity has the same one in all documents.
 Before any text is changed, all distinct entities are checked: no two get the same surrogate, and
 no surrogate is an entity that occurs.  Those that clash are drawn again.
+
+A name after a form of address is a person's.  The other mentions of that full name or surname in
+the same text are replaced as well, and a surname has one surrogate with and without a given name.
 """
 
 from __future__ import annotations
@@ -55,6 +58,22 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{_ANY_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
+_TITLED = rf"^((?:{_ANY_TITLE})\.? )"
+_MALE = rf"^(?:{'|'.join(t.replace('.', chr(92) + '.') for t in TITLES['m'])})\.? "
+
+
+def _name(raw: Column) -> Column:
+    """A person's name without title, possessive ending and closing quotes."""
+    return F.regexp_replace(F.regexp_replace(raw, _TITLED, ""), "(?:['’]s|['’-])+$", "")
+
+
+def _untitled(names: Column) -> Column:
+    """What to add to ENTITY so that it finds these names without a title, too; NULL for no names."""
+    full = F.filter(names, lambda x: x.contains(" "))
+    surnames = F.transform(names, lambda x: F.regexp_extract(x, "[^ ]+$", 0))
+    either = F.array_join(F.array_distinct(F.concat(full, surnames)), "|")
+    pattern = F.concat(F.lit(r"|(?<![\p{L}\p{N}]|\p{L}['’-])(?:"), either, F.lit(r")(?:['’]s)?(?![\p{L}\p{N}]|['’-]\p{L})"))
+    return F.when(F.size(names) > 0, pattern)
 
 
 def _is_kind(raw: Column) -> Column:
@@ -65,12 +84,22 @@ def _is_kind(raw: Column) -> Column:
     return kind
 
 
+def _script(raw: Column) -> Column:
+    name = _name(raw)
+    return F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").when(name.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+
+
+def _given(raw: Column, men: Column) -> Column:
+    """The given name as an entity of its surname, NULL without one; ``men`` are the names after male titles."""
+    name = _name(raw)
+    gender = F.when(F.array_contains(men, name), "m").otherwise("f")
+    return F.when(name.contains(" "), F.concat_ws(" ", _script(raw), gender, F.regexp_extract(name, "[^ ]+$", 0), F.regexp_extract(name, "^[^ ]+", 0)))
+
+
 def _entity(raw: Column, kind: Column) -> Column:
-    """What mentions of one entity have in common: digits, or text without case or title."""
+    """What mentions of one entity have in common: digits, a surname, or text without case."""
     digits = F.regexp_replace(raw, "[^0-9]", "")
-    gender = F.when(raw.rlike(f"^(?:{'|'.join(t.replace('.', chr(92) + '.') for t in TITLES['m'])})\\.? "), "m").otherwise("f")
-    script = F.when(raw.rlike(r"\p{IsCyrillic}"), "cyrillic").when(raw.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    name = F.concat_ws(" ", script, gender, F.regexp_replace(raw, rf"^(?:{_ANY_TITLE})\.? ", ""))
+    name = F.concat_ws(" ", _script(raw), F.regexp_extract(_name(raw), "[^ ]+$", 0))
     return F.when(kind.isin("phone", "card", "ssn", "iban"), digits).when(kind == "person", name).otherwise(F.lower(raw))
 
 
@@ -91,23 +120,26 @@ def _surrogate(kind: Column, entity: Column, key: str, draw: int) -> Column:
     ip = F.concat_ws(".", *((F.shiftright(number(0), 8 * k) % 254 + 1).cast("string") for k in range(4)))
     letters = F.translate(F.substring(digest, 1, 12), "0123456789abcdef", "bdfgklmnprstaeio")
     email = F.concat(letters, F.lit("@"), F.translate(F.substring(digest, 20, 6), "0123456789abcdef", "bdfgklmnprstaeio"), F.lit(".example.org"))
-    person = F.lit(None)
+    person = given = F.lit(None)
     for script, genders in GIVEN.items():
-        surname = F.initcap(F.concat(*(_pick(SYLLABLES[script], F.shiftright(number(1), 6 * k)) for k in range(3 + draw // 5))))
-        for gender, given in genders.items():
-            both = F.when(F.size(F.split(entity, " ")) > 3, F.concat_ws(" ", _pick(given, number(0)), surname)).otherwise(surname)
-            person = F.when(entity.startswith(f"{script} {gender} "), F.concat(F.lit(f"{script} {gender} "), both)).otherwise(person)
+        surname = F.initcap(F.concat(*(_pick(SYLLABLES[script], F.shiftright(number(1), 6 * k)) for k in range(min(10, 3 + draw // 2)))))
+        person = F.when(entity.startswith(f"{script} "), F.concat(F.lit(f"{script} "), surname)).otherwise(person)
+        for gender, names in genders.items():
+            # A surname may have more given names than there are here, so later draws join several.
+            several = F.concat_ws("-", *(_pick(names, number(k)) for k in range(2, 3 + min(5, draw // 2))))
+            given = F.when(entity.startswith(f"{script} {gender} "), F.concat(F.regexp_extract(entity, "^.* ", 0), several)).otherwise(given)
     secret = F.substring(digest, F.lit(1), F.length(entity))
-    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "secret", secret).when(kind == "person", person).otherwise(digits)
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "secret", secret).when(kind == "person", person).when(kind == "given", given).otherwise(digits)
 
 
-def _in_format(raw: Column, kind: Column, surrogate: Column) -> Column:
+def _in_format(raw: Column, kind: Column, surrogate: Column, given: Column) -> Column:
     """The surrogate written as the mention was: separators, letter case and title are kept."""
     fixed = F.split(raw, "[0-9]", -1)
     digits = F.concat(F.split(surrogate, ""), F.array(F.lit("")))
     numbered = F.array_join(F.zip_with(fixed, digits, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    title = F.regexp_extract(raw, rf"^((?:{_ANY_TITLE})\.? )", 1)
-    named = F.concat(title, F.regexp_replace(surrogate, "^[a-z]+ [mf] ", ""))
+    last = "[^ ]+$"
+    names = F.concat_ws(" ", F.regexp_extract(given, last, 0), F.regexp_extract(surrogate, last, 0))
+    named = F.concat(F.regexp_extract(raw, _TITLED, 1), names, F.regexp_extract(raw, "(?:['’]s|['’-])*$", 0))
     plain = F.when(raw == F.upper(raw), F.upper(surrogate)).otherwise(surrogate)
     return F.when(kind.isin("phone", "card", "ssn", "iban"), numbered).when(kind == "person", named).when(kind == "ip", surrogate).otherwise(plain)
 
@@ -135,24 +167,34 @@ def with_surrogates(docs: DataFrame, key: str, count: str = "n_entities") -> Dat
     """``docs`` with every entity in ``text`` replaced, and the number of them in the column ``count``.
 
     Found are e-mail and IP addresses, long hexadecimal secrets, IBANs, phone, social security
-    and card numbers, and names after a form of address.  Everything else in a text stays as it
+    and card numbers, and names that follow a form of address somewhere in the text.  Everything else in a text stays as it
     is; NULL texts stay NULL, with a count of 0.  A column of ``docs`` named like ``count`` is replaced.
     """
     docs = docs.drop(count)
     with scratch(docs.sparkSession) as keep:
-        found = docs.select(text_id(F.col("text")).alias("id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("raw"))
-        found = stored(found.filter(F.size("raw") > 0).dropDuplicates(["id"]), "mentions")
-        kind = _is_kind(F.col("raw"))
-        mentions = found.select("id", F.posexplode("raw").alias("at", "raw")).withColumn("kind", kind)
-        mentions = stored(mentions.withColumn("entity", _entity(F.col("raw"), F.col("kind"))), "mentions")
-        surrogates = stored(assign(mentions.select("kind", "entity").distinct(), key), "surrogates")
-        written = F.struct("at", _in_format(F.col("raw"), F.col("kind"), F.col("surrogate")).alias("new"))
-        new = mentions.join(surrogates, ["kind", "entity"]).groupBy("id").agg(F.array_sort(F.collect_list(written))["new"].alias("new"))
+        found = docs.select("text", text_id(F.col("text")).alias("id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("raw")).filter(F.size("raw") > 0)
+        found = found.withColumn("untitled", _untitled(F.transform(F.filter("raw", lambda x: x.rlike(_TITLED)), _name)))
+        men = F.transform(F.filter("raw", lambda x: x.rlike(_MALE)), _name)
+        every = F.regexp_extract_all("text", F.concat(F.lit(ENTITY), F.col("untitled")), F.lit(0))
+        found = found.select("id", "untitled", men.alias("men"), F.when(F.col("untitled").isNull(), F.col("raw")).otherwise(every).alias("raw"))
+        found = stored(found.dropDuplicates(["id"]), "mentions")
+        mentions = found.select("id", "untitled", "men", F.posexplode("raw").alias("at", "raw")).withColumn("kind", F.coalesce(_is_kind(F.col("raw")), F.lit("person")))
+        given = F.when(F.col("kind") == "person", _given(F.col("raw"), F.col("men")))
+        first = F.when(F.col("at") == 0, F.col("untitled"))
+        mentions = stored(mentions.select("id", "at", "raw", "kind", first.alias("untitled"), _entity(F.col("raw"), F.col("kind")).alias("entity"), given.alias("given")), "mentions")
+        full = mentions.filter("given IS NOT NULL")
+        entities = mentions.select("kind", "entity").union(full.select(F.lit("given"), "given")).distinct()
+        surrogates = stored(assign(entities, key), "surrogates")
+        names = surrogates.filter("kind = 'given'").select(F.col("entity").alias("given"), F.col("surrogate").alias("new_given"))
+        mentions = mentions.filter("given IS NULL").withColumn("new_given", F.lit(None).cast("string")).unionByName(full.join(names, "given"))
+        written = F.struct("at", _in_format(F.col("raw"), F.col("kind"), F.col("surrogate"), F.col("new_given")).alias("new"))
+        new = mentions.join(surrogates, ["kind", "entity"]).groupBy("id").agg(F.array_sort(F.collect_list(written))["new"].alias("new"), F.max("untitled").alias("untitled"))
         new = keep(new, "replacements")
 
-    around = F.split("text", ENTITY, -1)
+    every = F.split("text", F.concat(F.lit(ENTITY), F.col("__untitled")), -1)
+    around = F.when(F.col("__untitled").isNull(), F.split("text", ENTITY, -1)).otherwise(every)
     text = F.array_join(F.zip_with(around, F.col("__new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    rows = docs.withColumn("__id", text_id(F.col("text"))).join(new.toDF("__id", "__new"), "__id", "left")
+    rows = docs.withColumn("__id", text_id(F.col("text"))).join(new.toDF("__id", "__new", "__untitled"), "__id", "left")
     return rows.select(
         *(F.when(F.col("__new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
         F.when(F.col("__new").isNull(), 0).otherwise(F.size("__new")).alias(count),

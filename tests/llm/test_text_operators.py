@@ -134,6 +134,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all(new[k].n_entities == 2 for k in range(62 - 1))
 
 
+def test_mentions_of_one_person_get_one_name(spark):
+    # Invented people.
+    texts = ["Mr. John Smith came. Mr. Smith's car, John Smith said, is Smith's. Smithson left.", "Smith and John Smith", "Mrs. Jane Smith and 'Mr. Smith'"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
+    found = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Mr\. \2's car, \1 \2 said, is \2's\. Smithson left\.", new[0].text)
+    assert found and found[1] != "John" and found[2] != "Smith" and new[0].n_entities == 4
+    assert new[1].text == texts[1]  # nothing says that these are people
+    assert re.fullmatch(rf"Mrs\. \w+ {found[2]} and 'Mr\. {found[2]}'", new[2].text)
+
+
 def test_national_phone_numbers_are_replaced(spark):
     # Invented phone numbers; the last rows hold numbers of other kinds.
     phones = ["(555) 123-4567", "555-123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "(030) 123 4567", "030/1234567", "020 7946 0958", "01 23 45 67 89", "2 555-123-4567 555-123-9999"]
