@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from hireflow.llm.balanced_shards import balanced_shards
 from hireflow.llm.compression_toxicity import toxicity
 from hireflow.llm.decontamination import contamination
+from hireflow.llm.exact_index import exact_copies
 from hireflow.llm.ngram_jaccard import similar_documents
 from hireflow.llm.ngram_quality import quality_rules
 from hireflow.llm.paragraph_dedup import repeated_paragraphs
+from hireflow.llm.part_codes import code_digests
 from hireflow.llm.random_indexing import quality
 from hireflow.llm.storage import read
 from hireflow.llm.surrogates import with_surrogates
@@ -71,3 +73,13 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have exactly equal texts, and the one of them that stays."""
+    return exact_copies(read(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with the error that this makes."""
+    return code_digests(read(spark, data_dir, "embeddings"))
