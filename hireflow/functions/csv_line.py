@@ -57,14 +57,10 @@ def parsed_fields(line: Column) -> Column:
 
 
 def integer_value(value: Column) -> Column:
-    """The 64-bit integer in a field value; NULL for NULL, empty or bad text."""
+    """The 64-bit integer in a field value; NULL for NULL or bad text."""
     return F.when(value.rlike(INTEGER_TEXT), value.try_cast("bigint"))
 
 
 def integer_ok(value: Column) -> Column:
-    """True when a field is NULL, empty, or a base-10 integer that fits in 64 bits."""
-    return (
-        value.isNull()
-        | (value == "")
-        | (value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull())
-    )
+    """True when a field is NULL or a base-10 integer that fits in 64 bits; a quoted empty field is neither."""
+    return value.isNull() | (value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull())

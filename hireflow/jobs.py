@@ -2,14 +2,15 @@
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 tables as ``<name>.parquet``.  Jobs that write (appends, backups, restores,
-deduplicated or merged tables) first copy the tables they change into a
-fresh folder under the session's shared work root (``spark.checkpoint.dir``)
-and never write into ``data_dir``.
+deduplicated or merged tables) never write into ``data_dir``.  What they add or
+replace goes to a fresh folder under the session's shared work root
+(``spark.checkpoint.dir``), on top of the tables as given.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ from hireflow.plans import (
     replay,
     reports,
     requests_log,
+    table_commands,
     uploads,
 )
 from hireflow.session import checkpointed, new_work_dir, table_path
+from hireflow.sources.catalog_tables import CatalogTables
 from hireflow.sources.json_export import json_object
 from hireflow.sources.table_store import TableStore
 from hireflow.sources.tables import hiring_tables, read_table
@@ -55,12 +58,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "requests")
 
 
-def working_store(spark: SparkSession, data_dir: str, label: str, tables: tuple[str, ...]) -> TableStore:
-    """A fresh table store seeded with copies of ``tables`` from ``data_dir``."""
-    store = TableStore(spark, new_work_dir(spark, label))
-    for name in tables:
-        store.create(name, read_table(spark, data_dir, name))
-    return store
+def working_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+    """A table store on top of the tables in ``data_dir``; changes go to a fresh folder."""
+    return TableStore(spark, new_work_dir(spark, label), base=data_dir)
 
 
 # -- reports -----------------------------------------------------------------
@@ -329,7 +329,7 @@ def dimension_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the loading hire uploads to a copy of the fact table; return the appended rows.
+    """Append the loading hire uploads to the fact table; return the appended rows.
 
     Fails when no CSV file was uploaded for the table; files that do not load append no rows.
     """
@@ -339,15 +339,15 @@ def append_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = TableStore(spark, new_work_dir(spark, "append-hires-batch"))
     staged.create("batch", uploads.hire_rows_to_append(up))
     batch = staged.read("batch")
-    store = working_store(spark, data_dir, "append-hires", ("hired_employees",))
+    store = working_store(spark, data_dir, "append-hires")
     store.append("hired_employees", batch)
     return batch
 
 
 def append_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append loading department and job uploads to copies of those tables; return the rows."""
+    """Append loading department and job uploads to those tables; return the rows."""
     up = _uploads(spark, data_dir)
-    store = working_store(spark, data_dir, "append-dims", ("departments", "jobs"))
+    store = working_store(spark, data_dir, "append-dims")
     staged = TableStore(spark, new_work_dir(spark, "append-dims-batch"))
     staged.create("batch", uploads.dimension_rows_to_append(up))
     batch = staged.read("batch")
@@ -357,8 +357,8 @@ def append_dimension_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_dimension_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert department uploads into a copy of departments and return the merged table."""
-    store = working_store(spark, data_dir, "merge-departments", ("departments",))
+    """Upsert department uploads into departments and return the merged table."""
+    store = working_store(spark, data_dir, "merge-departments")
     merged = uploads.merge_dimension_uploads(store.read("departments"), _uploads(spark, data_dir))
     store.replace("departments", merged)
     return store.read("departments")
@@ -373,7 +373,7 @@ def backup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the fact table, append the uploads to it, then restore it from the backup."""
-    store = working_store(spark, data_dir, "restore", ("hired_employees",))
+    store = working_store(spark, data_dir, "restore")
     root = new_work_dir(spark, "backups")
     backup.backup_table(store, "hired_employees", root, "before_uploads")
     rows = uploads.hire_rows_to_append(_uploads(spark, data_dir)).drop("upload_id", "line_no")
@@ -381,13 +381,26 @@ def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup.restore_table(store, "hired_employees", root, "before_uploads")
 
 
+def named_table_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables in a new catalog database, then append, back up and restore them by name.
+
+    The database stays, so that its tables can be used afterwards.
+    """
+    database = f"hiring_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{new_work_dir(spark, database)}'")
+    tables = CatalogTables(spark, database)
+    for name in backup.HIRING_TABLES:
+        tables.create(name, read_table(spark, data_dir, name))
+    return table_commands.load_with_safety_copies(tables, _uploads(spark, data_dir), new_work_dir(spark, "backups"))
+
+
 def backup_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, data_dir)
     return backup.backup_all_tables(store, new_work_dir(spark, "backups"), _dt.date.today())
 
 
 def backup_roundtrip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = working_store(spark, data_dir, "roundtrip", ("hired_employees",))
+    store = working_store(spark, data_dir, "roundtrip")
     return backup.backup_roundtrip_diff(
         store, "hired_employees", new_work_dir(spark, "backups"), "roundtrip", "hired_employees_restored"
     )

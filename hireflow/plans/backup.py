@@ -20,13 +20,14 @@ from hireflow.functions.names import check_backup_name
 from hireflow.operators.multiset import multiset_diff
 from hireflow.schemas import TABLE_SCHEMAS, conform_strict
 from hireflow.sources.avro import read_avro_backup, write_avro_backup
+from hireflow.sources.catalog_tables import CatalogTables
 from hireflow.sources.table_store import TableStore
 
 HIRING_TABLES = ("hired_employees", "departments", "jobs")
 
 
 def backup_table(
-    store: TableStore, table: str, backup_root: str, name: str, strict: bool = False
+    store: TableStore | CatalogTables, table: str, backup_root: str, name: str, strict: bool = False
 ) -> DataFrame:
     """Back up ``table`` as ``name`` and return the backup read back.
 
@@ -44,7 +45,7 @@ def backup_table(
     return read_avro_backup(store.spark, backup_root, name)
 
 
-def restore_table(store: TableStore, table: str, backup_root: str, name: str) -> DataFrame:
+def restore_table(store: TableStore | CatalogTables, table: str, backup_root: str, name: str) -> DataFrame:
     """Replace ``table`` with the rows of backup ``name`` and return the table.
 
     A missing, unreadable or unsafely named backup raises before the live

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hireflow.sources.catalog_tables import CatalogTables
 from hireflow.sources.table_store import TableStore
 
 CSV_FILE_GLOB = "*.[cC][sS][vV]"
@@ -36,7 +37,7 @@ def read_csv_batch(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return df
 
 
-def append_csv(store: TableStore, path: str, table: str) -> DataFrame:
+def append_csv(store: TableStore | CatalogTables, path: str, table: str) -> DataFrame:
     """Append the CSV files at ``path`` to ``table``; the file is loaded whole or not at all."""
     schema = store.read(table).schema
     batch = read_csv_batch(store.spark, path, schema)

@@ -5,6 +5,11 @@ Spark's job commit, so a failed append leaves the table as it was.  A
 replace writes the new rows to a staging folder first and then swaps
 folders with two renames; the previous rows are kept under
 ``<root>/_replaced/`` so that nothing is lost if a swap is interrupted.
+
+A store may rest on a *base* folder of tables that it only reads.  Such a
+table is its base files plus the rows appended here, kept under
+``<root>/_added/``, so an append to a large table writes the new rows only.
+The first replace makes the table independent of its base.
 """
 
 from __future__ import annotations
@@ -37,6 +42,10 @@ class HadoopFiles:
         p, fs = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
+    def make_dir(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def rename(self, src: str, dst: str) -> None:
         s, fs = self._fs(src)
         d = self._Path(dst)
@@ -52,24 +61,44 @@ class HadoopFiles:
 
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """Named Parquet tables under one root folder, optionally on top of tables in ``base``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
         self.files = HadoopFiles(spark)
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    def _own_mark(self, name: str) -> str:
+        """Exists once a table has been replaced, so that an interrupted swap never shows the base again."""
+        return f"{self.root}/_own/{name}"
+
+    def _rests_on_base(self, name: str) -> bool:
+        if self.base is None or self.files.exists(self.path(name)) or self.files.exists(self._own_mark(name)):
+            return False
+        return self.files.exists(table_path(self.base, name))
+
+    def _added(self, name: str) -> str:
+        return table_path(f"{self.root}/_added", name)
+
     def exists(self, name: str) -> bool:
-        return self.files.exists(self.path(name))
+        return self.files.exists(self.path(name)) or self._rests_on_base(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if not self._rests_on_base(name):
+            return self.spark.read.parquet(self.path(name))
+        given = self.spark.read.parquet(table_path(self.base, name))
+        if not self.files.exists(self._added(name)):
+            return given
+        return self.spark.read.schema(given.schema).parquet(table_path(self.base, name), self._added(name))
 
     def create(self, name: str, df: DataFrame) -> None:
         """Create a table that must not exist yet."""
+        if self._rests_on_base(name):
+            raise FileExistsError(f"table {name!r} exists under {self.base}")
         df.write.mode("errorifexists").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -81,7 +110,8 @@ class TableStore:
         if not self.exists(name):
             raise FileNotFoundError(f"no table {name!r} under {self.root}")
         schema = self.read(name).schema
-        df.select(*schema.names).to(schema).write.mode("append").parquet(self.path(name))
+        path = self._added(name) if self._rests_on_base(name) else self.path(name)
+        df.select(*schema.names).to(schema).write.mode("append").parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's rows; a failed write leaves the old table readable.
@@ -97,6 +127,7 @@ class TableStore:
             raise
         live = self.path(name)
         if self.files.exists(live):
+            self.files.make_dir(self._own_mark(name))
             kept = f"{self.root}/_replaced/{name}-{run}"
             self.files.rename(live, kept)
             try:

@@ -72,6 +72,7 @@ class IncrementalLoader:
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
+        self.start: dict[str, DataFrame] = {}
         self.out = BatchOutput(spark, f"{work}/tables")
         # BatchOutput's folder column doubles as the run number.
         self.ledger_out = BatchOutput(spark, f"{work}/ledger")
@@ -83,12 +84,12 @@ class IncrementalLoader:
         return self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
 
     def table(self, name: str) -> DataFrame:
-        return self.out.read(name, TABLE_SCHEMAS[name]).drop(BATCH_COLUMN)
+        loaded = self.out.read(name, TABLE_SCHEMAS[name]).drop(BATCH_COLUMN)
+        return self.start[name].unionByName(loaded) if name in self.start else loaded
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Write the starting rows of each table as run 0 (rewritten if repeated)."""
-        for name, df in tables.items():
-            self.out.write(name, 0, df.select(*TABLE_SCHEMAS[name].fieldNames()))
+        """Set the starting rows of each table.  They are read where they are, never copied."""
+        self.start = {name: df.select(*TABLE_SCHEMAS[name].fieldNames()) for name, df in tables.items()}
 
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
         """Load every new upload that loads; return the number of uploads loaded in this run."""

@@ -120,7 +120,7 @@ def test_csv_append_by_extension_and_repeat(spark, scratch):
     assert got == expect
 
 
-@pytest.mark.parametrize("bad", ["x,b\n", "2\n", "2,b,c\n", "id,job\n"])
+@pytest.mark.parametrize("bad", ["x,b\n", "2\n", "2,b,c\n", "id,job\n", '"",Sales\n'])
 def test_csv_append_bad_line_leaves_table(spark, scratch, bad):
     s = TableStore(spark, os.path.join(scratch, "t"))
     s.create("jobs", spark.createDataFrame([(1, "a")], JOBS))

@@ -58,12 +58,21 @@ def test_csv_quoting_and_empty_fields(spark):
     assert got == {4: "x,y", 5: 'q"r', 1: None, 2: "", 7: "last"}
 
 
-@pytest.mark.parametrize("line", ["x,b", "2", "2,b,c", "id,job", '"open,b', "99999999999999999999,b", "1a,b"])
+@pytest.mark.parametrize("line", ["x,b", "2", "2,b,c", "id,job", '"open,b', "99999999999999999999,b", "1a,b", '"",Sales'])
 def test_bad_dimension_lines(spark, line):
     r = up.parse_lines(_uploads(spark, [line])).first()
     assert not r.valid and r.reason is not None
 
 
+def test_quoted_empty_id_blocks_its_upload(spark):
+    """A quoted empty field is an empty text, which is no integer; an unquoted one is NULL."""
+    bad = _uploads(spark, ["1,Clerk", '"",Sales'], target="departments")
+    good = _uploads(spark, ["1,Clerk", ',""'], target="departments", upload_id=2)
+    loads = {r.upload_id: r.loads for r in up.upload_batch_summary(bad.unionByName(good)).collect()}
+    assert loads == {1: False, 2: True}
+    assert [(r.id, r.label) for r in up.dimension_rows_to_append(good).orderBy("line_no").collect()] == [(1, "Clerk"), (None, "")]
+
+
 def test_hire_line_fields(spark):
     df = _uploads(spark, ['9,"Doe, J",2021-05-05T12:00:00Z,3,', "10,,,,7"], target="hired_employees")
     rows = sorted(up.hire_fields(up.parse_lines(df)).collect(), key=lambda r: r.line_no)
