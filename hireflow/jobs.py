@@ -20,6 +20,9 @@ from hireflow.plans import (
     analytics,
     approx,
     backup,
+    backup_history,
+    clean_tables,
+    flat_hires,
     identity,
     modelling,
     quality,
@@ -105,6 +108,25 @@ def export_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def reconcile_report_with_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reconcile_report_with_hires(*_tables(spark, data_dir), year=report_year(spark))
+
+
+def flat_hires_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all hires with the names then in force, one folder per hire year, and return the table."""
+    store = TableStore(spark, new_work_dir(spark, "flat-hires"))
+    flat = flat_hires.flat_hires(*_tables(spark, data_dir), _uploads(spark, data_dir))
+    store.create("flat_hires", flat, partition_by=("hire_year",))
+    return spark.read.schema(flat.schema).parquet(store.path("flat_hires")).select(*flat.columns)
+
+
+def rebuild_clean_tables_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three tables without double loads and return the quarterly report over them."""
+    folder = new_work_dir(spark, "clean-tables")
+    clean = clean_tables.rebuild_clean_tables(spark, folder, *_tables(spark, data_dir), _uploads(spark, data_dir))
+    return reports.hires_by_quarter(*hiring_tables(spark, clean.root), year=report_year(spark))
+
+
 # -- analytics ----------------------------------------------------------------
 
 def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,3 +532,13 @@ def bad_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.restore_lineage(_requests(spark, data_dir))
+
+
+def stored_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    tables = {"hired_employees": t.hires, "departments": t.departments, "jobs": t.jobs}
+    return backup_history.stored_backups(_requests(spark, data_dir), _uploads(spark, data_dir), tables)
+
+
+def uploads_lost_to_restores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backup_history.uploads_lost_to_restores(_requests(spark, data_dir), _uploads(spark, data_dir))

@@ -28,9 +28,11 @@ def hire_identity_clusters(hires: DataFrame) -> DataFrame:
     keyed = t.where(
         F.col("normalised").isNotNull() & F.col("department_id").isNotNull() & F.col("hire_date").isNotNull()
     )
-    membership = keyed.select(
-        F.col("id").alias("node"), F.struct("normalised", "department_id", "hire_date").alias("group")
-    ).distinct()
+    membership = checkpointed(
+        keyed.select(
+            F.col("id").alias("node"), F.struct("normalised", "department_id", "hire_date").alias("group")
+        ).distinct()
+    )
     # Only groups holding two or more ids link anything; the rest are singletons.
     # Their smallest id stands for the group, so that the search moves integers only.
     linking = membership.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("ids")).where("ids >= 2")

@@ -42,7 +42,7 @@ def _null_seq() -> F.Column:
     return F.lit(None).cast(SEQ_TYPE)
 
 
-def _seq() -> F.Column:
+def seq() -> F.Column:
     """A call's position in the log."""
     return F.struct(F.col("requested_at").cast("timestamp_ntz").alias("requested_at"), F.col("request_id").alias("request_id"))
 
@@ -60,15 +60,30 @@ def _unified(df: DataFrame, table_col: str | None = None) -> DataFrame:
     return df.select(*extra, *out)
 
 
-def appended_rows(requests: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Rows added by each effective append call: (table_name, seq, unified columns)."""
+def called_lines(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Parsed lines of each append call's upload, under the layout of the table it names.
+
+    ``upload_id`` is the call's position, because each call judges its upload by itself: the same file
+    may load under one table and fail under another.
+    """
     calls = requests.where((F.col("route") == "append") & up.known_target("table_arg")).select(
-        "upload_id", _seq().alias("seq"), F.col("table_arg").alias("table_name")
+        "upload_id", seq().alias("seq"), F.col("table_arg").alias("table_name")
     )
     lines = uploads.drop("target_table").join(calls, "upload_id").withColumn("target_table", F.col("table_name"))
-    # Each call judges its upload by itself: the same file may load under one table and fail under another.
-    lines = lines.withColumn("upload_id", F.col("seq"))
-    parsed = up.parse_lines(lines)
+    return up.parse_lines(lines.withColumn("upload_id", F.col("seq")))
+
+
+def append_calls(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """(table, seq, upload_id, rows) for each append call that added rows."""
+    added = up.upload_status(called_lines(requests, uploads)).where("loads").select(
+        F.col("target_table").alias("table"), F.col("upload_id").alias("seq"), F.col("lines").alias("rows")
+    )
+    return added.join(requests.select(seq().alias("seq"), "upload_id"), "seq")
+
+
+def appended_rows(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Rows added by each effective append call: (table_name, seq, unified columns)."""
+    parsed = called_lines(requests, uploads)
     ok = up.upload_status(parsed).where("loads").select("upload_id")
     parsed = parsed.join(ok, "upload_id", "left_semi")
     hires = up.hire_fields(parsed.where(F.col("table_name") == "hired_employees")).select(
@@ -92,10 +107,10 @@ def _as_of_last(events: DataFrame, key: str, probe_kind: int, value: str) -> Dat
 def restore_links(requests: DataFrame) -> DataFrame:
     """Effective restores: (r_seq, table, b_seq, src_table, origin) where origin is the last
     effective restore on the backup's table before the backup (NULL: none)."""
-    backups = successful_backups(requests).select(_seq().alias("seq"), "name_file", F.col("table_arg").alias("src_table"))
+    backups = successful_backups(requests).select(seq().alias("seq"), "name_file", F.col("table_arg").alias("src_table"))
     restores = requests.where(
         (F.col("route") == "restore") & ~unsafe_backup_name("name_file") & up.known_target("table_arg")
-    ).select(_seq().alias("seq"), "name_file", F.col("table_arg").alias("table"))
+    ).select(seq().alias("seq"), "name_file", F.col("table_arg").alias("table"))
     ev = backups.select("seq", "name_file", F.lit(1).alias("kind"), F.struct("seq", "src_table").alias("b")).unionByName(
         restores.select(
             "seq", "name_file", F.lit(2).alias("kind"),

@@ -133,3 +133,35 @@ def yearly_mean_hires_per_department(hires: DataFrame, departments: DataFrame) -
 def department_year_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Joined hires per year, department id and name."""
     return department_totals(hires, departments).select("year", "department_id", "department", "hires")
+
+
+OUTCOMES = ("no_time", "other_year", "no_department", "no_job", "repeated", "counted")
+
+
+def reconcile_report_with_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021) -> DataFrame:
+    """How the quarterly report of ``year`` counts each hire row, or why it leaves the row out.
+
+    Returns one row per outcome, in all six: ``hire_rows`` with it, and ``report_hires``, how often the
+    report counts them.  A repeated dimension id multiplies a hire in the report; here the hire is joined
+    to the number of rows that its id has, so it stays one row.
+    """
+    rows = with_hire_time(hires)
+    for dim, key, n in ((departments, "department_id", "__departments"), (jobs, "job_id", "__jobs")):
+        rows = join_dimension(rows, dim.groupBy("id").agg(F.count("*").alias(n)), key, how="left")
+    pairs = F.col("__departments") * F.col("__jobs")
+    outcome = (
+        F.when(F.col("hire_ts").isNull(), "no_time")
+        .when(~in_year("hire_ts", year), "other_year")
+        .when(F.col("__departments").isNull(), "no_department")
+        .when(F.col("__jobs").isNull(), "no_job")
+        .when(pairs > 1, "repeated")
+        .otherwise("counted")
+    )
+    rows = rows.select(outcome.alias("outcome"), pairs.alias("pairs"))
+    of = {o: F.col("outcome") == o for o in OUTCOMES}
+    counted = {o: F.sum(F.when(of[o], F.col("pairs"))) if o in ("repeated", "counted") else F.lit(0) for o in OUTCOMES}
+    one = [
+        F.struct(F.lit(o).alias("outcome"), F.count_if(of[o]).alias("hire_rows"), F.coalesce(counted[o], F.lit(0)).cast("long").alias("report_hires"))
+        for o in OUTCOMES
+    ]
+    return rows.agg(F.array(*one).alias("outcomes")).select(F.inline("outcomes"))

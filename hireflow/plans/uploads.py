@@ -271,14 +271,19 @@ def late_rows_by_quarter(uploads: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("late_rows"), F.count_distinct("upload_id").alias("uploads"))
 
 
-def department_updates(uploads: DataFrame) -> DataFrame:
-    """The latest uploaded label per department id: greatest arrival, then upload, then line."""
-    rows = dimension_fields(loading_lines(uploads, ("departments",))).where(F.col("id").isNotNull())
-    return rows.groupBy("id").agg(
-        F.max_by("label", F.struct("received_at", "upload_id", "line_no")).alias("department")
+def latest_labels(uploads: DataFrame, targets: tuple[str, ...] = DIMENSION_TARGETS) -> DataFrame:
+    """The latest uploaded label per dimension id: greatest arrival, then upload, then line."""
+    rows = dimension_fields(loading_lines(uploads, targets)).where(F.col("id").isNotNull())
+    return rows.groupBy("target_table", "id").agg(
+        F.max_by("label", F.struct("received_at", "upload_id", "line_no")).alias("label")
     )
 
 
+def department_updates(uploads: DataFrame) -> DataFrame:
+    """The latest uploaded label per department id."""
+    return latest_labels(uploads, ("departments",)).select("id", F.col("label").alias("department"))
+
+
 def merge_dimension_uploads(departments: DataFrame, uploads: DataFrame) -> DataFrame:
     """Departments upserted by id with uploaded labels; the latest upload wins.
 

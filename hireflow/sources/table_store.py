@@ -42,6 +42,11 @@ class HadoopFiles:
         p, fs = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``; none if it does not exist."""
+        p, fs = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
     def make_dir(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.mkdirs(p)
@@ -95,11 +100,11 @@ class TableStore:
             return given
         return self.spark.read.schema(given.schema).parquet(table_path(self.base, name), self._added(name))
 
-    def create(self, name: str, df: DataFrame) -> None:
-        """Create a table that must not exist yet."""
+    def create(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Create a table that must not exist yet, with one folder for each value of ``partition_by``."""
         if self._rests_on_base(name):
             raise FileExistsError(f"table {name!r} exists under {self.base}")
-        df.write.mode("errorifexists").parquet(self.path(name))
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, keeping the old ones; the table must exist.
@@ -137,3 +142,22 @@ class TableStore:
                 raise
         else:
             self.files.rename(staging, live)
+
+
+def publish_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> TableStore:
+    """Write several tables as the new ``folder``, which appears only once all of them are complete.
+
+    A failed write leaves nothing behind, and readers never see some of the tables without the others.
+    """
+    files = HadoopFiles(spark)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} exists")
+    staging = TableStore(spark, f"{folder.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}")
+    try:
+        for name, df in tables.items():
+            staging.create(name, df)
+        files.rename(staging.root, folder)
+    except Exception:
+        files.delete_own(staging.root)
+        raise
+    return TableStore(spark, folder)

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hireflow.plans import reports, uploads as up
 from hireflow.schemas import TABLE_SCHEMAS
+from hireflow.session import checkpointed, table_path
+from hireflow.sources.table_store import HadoopFiles, publish_tables
 from hireflow.streaming.batch_output import BATCH_COLUMN, BatchOutput
 
 LEDGER_SCHEMA = T.StructType(
@@ -117,19 +119,25 @@ def ingest_uploads_incremental(loader: IncrementalLoader, uploads: DataFrame, un
     return loader.ledger().select("upload_id", "target_table", "rows_loaded")
 
 
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("upload_id", T.LongType()), T.StructField("department", T.StringType()), T.StructField("job", T.StringType())]
-    + [T.StructField(q, T.LongType()) for q in reports.QUARTERS]
+PAIR = ["department", "job"]
+REPORT_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in PAIR] + [T.StructField(q, T.LongType()) for q in reports.QUARTERS]
 )
+# A report row as it stood after one upload; uploads are folded in by run, arrival and id.
+POSITION = [T.StructField("run", T.LongType()), T.StructField("received_at", T.TimestampNTZType()), T.StructField("upload_id", T.LongType())]
+CHANGES_SCHEMA = T.StructType(POSITION + list(REPORT_SCHEMA.fields))
+LOADED_SCHEMA = T.StructType(POSITION[:1] + list(LEDGER_SCHEMA.fields))
+# Version folders have names of this many digits.
+VERSION_DIGITS = 9
 
 
 class IncrementalReport:
-    """The quarterly report kept current as hire uploads load.
+    """The stored quarterly report, kept current as hire uploads load.
 
-    The stored state is the report over the starting fact table plus one
-    delta per loaded hire upload (its rows' quarter counts per department
-    and job), so the report after any upload can be rebuilt and each upload
-    is counted once.  Deltas of a run are written before its ledger entries.
+    Every run reads the last version of the report, folds the new uploads into it and publishes the
+    next version: the report, each upload's changes to it, and the uploads that it now includes.
+    These appear together, by one rename.  So a run that stops at any point leaves the version
+    before it, and running again counts every upload once.  Reading the report sums nothing up.
     """
 
     def __init__(self, spark: SparkSession, work: str, departments: DataFrame, jobs: DataFrame, year: int = 2021):
@@ -137,39 +145,75 @@ class IncrementalReport:
         self.departments = departments
         self.jobs = jobs
         self.year = year
-        self.out = BatchOutput(spark, f"{work}/report")
-        self.ledger_out = BatchOutput(spark, f"{work}/ledger")
+        self.root = f"{work}/versions"
+        self.files = HadoopFiles(spark)
+
+    def _version(self, number: int) -> str:
+        return f"{self.root}/{number:0{VERSION_DIGITS}d}"
+
+    def last_version(self) -> int | None:
+        numbers = [int(n) for n in self.files.names(self.root) if n.isdigit()]
+        return max(numbers, default=None)
+
+    def _all_versions(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(table_path(f"{self.root}/{'[0-9]' * VERSION_DIGITS}", name))
+
+    def _stored(self, version: int) -> DataFrame:
+        return self.spark.read.schema(REPORT_SCHEMA).parquet(table_path(self._version(version), "report"))
 
     def start(self, hires: DataFrame) -> None:
-        base = reports.quarter_counts(
-            reports.joined_hires(hires, self.departments, self.jobs, self.year), ["department", "job"]
-        )
-        self.out.write("deltas", 0, base.select(F.lit(None).cast("long").alias("upload_id"), "*"))
+        """Store the report over the fact table; nothing to do if a report is stored already."""
+        if self.last_version() is not None:
+            return
+        report = reports.quarter_counts(reports.joined_hires(hires, self.departments, self.jobs, self.year), PAIR)
+        nothing = {"changes": CHANGES_SCHEMA, "loaded": LOADED_SCHEMA, "rejected": REJECTED_SCHEMA}
+        empty = {name: self.spark.createDataFrame([], schema) for name, schema in nothing.items()}
+        publish_tables(self.spark, self._version(0), {"report": report, **empty})
 
     def ledger(self) -> DataFrame:
-        return self.ledger_out.read(LEDGER, LEDGER_SCHEMA)
+        """The uploads that the stored report includes."""
+        return self._all_versions("loaded", LOADED_SCHEMA).drop("run")
 
     def run(self, uploads: DataFrame, until: _dt.datetime | None = None) -> int:
         """Fold every new loading hire upload into the report; return how many were added."""
-        run = _next_run(self.ledger())
-        decided = self.ledger().select("upload_id").unionByName(self.ledger_out.read(REJECTED, REJECTED_SCHEMA).select("upload_id"))
+        last = self.last_version()
+        if last is None:
+            raise RuntimeError("start the report before folding uploads into it")
+        decided = self.ledger().select("upload_id").unionByName(self._all_versions("rejected", REJECTED_SCHEMA))
         batch = _Run(uploads, decided, until, ("hired_employees",))
         try:
             loaded = batch.loaded()
-            n = loaded.count()
             rows = up.hire_fields(batch.loading_lines())
             joined = reports.joined_hires(rows, self.departments, self.jobs, self.year)
-            self.out.write("deltas", run, reports.quarter_counts(joined, ["upload_id", "department", "job"]))
-            self.ledger_out.write(REJECTED, run, batch.rejected())
-            self.ledger_out.write(LEDGER, run, loaded)
-            return n
+            added = reports.quarter_counts(joined, ["received_at", "upload_id", *PAIR])
+            before = self._stored(last).withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "upload_id": F.lit(None).cast("long")})
+            steps = checkpointed(before.unionByName(added))
+            # The stored row has no arrival, so it comes first and every upload adds to it.
+            so_far = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("received_at"), "upload_id").rowsBetween(Window.unboundedPreceding, 0)
+            run = F.lit(last + 1).cast("long").alias("run")
+            changes = steps.select(run, "received_at", "upload_id", *PAIR, *[F.sum(q).over(so_far).alias(q) for q in reports.QUARTERS])
+            tables = {
+                "report": steps.groupBy(*PAIR).agg(*[F.sum(q).alias(q) for q in reports.QUARTERS]),
+                "changes": changes.where("upload_id IS NOT NULL"),
+                "loaded": loaded.select(run, "*"),
+                "rejected": batch.rejected(),
+            }
+            publish_tables(self.spark, self._version(last + 1), tables)
+            return loaded.count()
         finally:
             batch.close()
 
-    def report(self) -> DataFrame:
-        deltas = self.out.read("deltas", DELTA_SCHEMA)
-        return (
-            deltas.groupBy("department", "job")
-            .agg(*[F.sum(q).cast("long").alias(q) for q in reports.QUARTERS])
-            .orderBy(F.asc_nulls_first("department"), F.asc_nulls_first("job"))
-        )
+    def report(self, after_upload: int | None = None) -> DataFrame:
+        """The stored report, or the report as it stood right after one of its uploads was folded in."""
+        if after_upload is None:
+            rows = self._stored(self.last_version())
+        else:
+            position = F.struct("run", "received_at", "upload_id")
+            changes = self._all_versions("changes", CHANGES_SCHEMA).withColumn("position", position)
+            included = self._all_versions("loaded", LOADED_SCHEMA).where(F.col("upload_id") == after_upload)
+            upto = included.select(F.max(position)).scalar()
+            start = self._stored(0).withColumn("position", F.lit(None).cast(changes.schema["position"].dataType))
+            known = start.unionByName(changes.where(F.col("position") <= upto).drop("run", "received_at", "upload_id"))
+            newest = F.max_by(F.struct(*reports.QUARTERS), F.struct(F.col("position").isNotNull(), "position"))
+            rows = known.groupBy(*PAIR).agg(newest.alias("row")).select(*PAIR, "row.*")
+        return rows.orderBy(*[F.asc_nulls_first(c) for c in PAIR])

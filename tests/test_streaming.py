@@ -141,6 +141,38 @@ def test_incremental_report_equals_full_recompute(spark, small_dir, scratch):
     assert [tuple(r) for r in rep.report().collect()] == [tuple(r) for r in expect]
 
 
+def test_stopped_report_run_loses_and_repeats_nothing(spark, small_dir, scratch, monkeypatch):
+    uploads = read_table(spark, small_dir, "uploads")
+    t = hiring_tables(spark, small_dir)
+
+    def report():
+        return incremental.IncrementalReport(spark, os.path.join(scratch, "r"), t.departments, t.jobs)
+
+    report().start(t.hires)
+    assert report().run(uploads, until=dt.datetime(2021, 3, 1)) > 0
+    before = bag(report().report().collect())
+    with monkeypatch.context() as broken:
+        # As if the process ended when all tables were written and none was published.
+        broken.setattr(incremental.HadoopFiles, "rename", lambda *_: (_ for _ in ()).throw(OSError("made-up stop")))
+        broken.setattr(incremental.HadoopFiles, "delete_own", lambda *_: None)
+        with pytest.raises(OSError):
+            report().run(uploads)
+    assert bag(report().report().collect()) == before
+    report().start(t.hires)
+    assert report().run(uploads) > 0 and report().run(uploads) == 0
+    rows = up.hire_rows_to_append(uploads)
+    whole = reports.hires_by_quarter(t.hires.unionByName(rows.select(*t.hires.columns)), t.departments, t.jobs, 2021)
+    assert bag(report().report().collect()) == bag(whole.collect())
+
+    # The report as it stood after an upload has the rows of all uploads up to that one.
+    order = [r.upload_id for r in report().ledger().orderBy("received_at", "upload_id").collect()]
+    middle = order[len(order) // 2]
+    part = rows.where(rows.upload_id.isin(order[: order.index(middle) + 1])).select(*t.hires.columns)
+    expect = reports.hires_by_quarter(t.hires.unionByName(part), t.departments, t.jobs, 2021)
+    got = report().report(after_upload=middle)
+    assert bag(got.collect()) == bag(expect.collect())
+
+
 def test_weekly_stream_drops_rows_behind_the_watermark(spark, scratch):
     from hireflow.schemas import DEPARTMENTS
 
