@@ -18,18 +18,19 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireflow.llm.components import components
 from hireflow.llm.histogram import histogram, marked, marks
-from hireflow.llm.storage import scratch, stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id, unused
 from hireflow.llm.words import mix, slices, split_words, windows
 
 RANK_BITS = 20  # shingles are ranked by the count of their bin among 2**20
 WANTED_BITS = 24  # bins of the filter that picks texts to compare
 LEADERS = 4  # of each prefix shingle and size band
 PARTS = 64  # parts of a set whose sizes bound an overlap
+GROUP = 10_000  # rows of one prefix shingle in a task, about
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -44,7 +45,11 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each document its set's size, name and prefix: the shingles that a similar set must meet."""
+    """For each document its set's size, name, part sizes and prefix: the shingles that a similar set must meet.
+
+    ``spread`` says over how many groups the rows of a prefix shingle should be dealt.  It is 1 unless
+    the shingle's bin holds far more shingles than others do.
+    """
 
     def hashes(batches):
         for _, texts in slices(batches):
@@ -54,17 +59,22 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         histogram(docs.select("text"), RANK_BITS, hashes).clip(max=2**31 - 1).astype(np.int32)
     )
 
+    usual = 2 * int(counts.value.mean()) + 1
+
     def prefixes(batches):
         common = counts.value
         for batch, texts in slices(batches):
-            sizes, names, prefix = [], [], []
+            sizes, names, parts, prefix, spread = [], [], [], [], []
             for found in shingle_sets(texts, size):
                 n = len(found)
                 keep = n - -(-percent * n // 100) + 1
-                order = np.argsort(common[found >> np.uint64(64 - RANK_BITS)], kind="stable")[:keep]
+                count = common[found >> np.uint64(64 - RANK_BITS)]
+                order = np.argsort(count, kind="stable")[:keep]
                 sizes.append(n)
                 names.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
+                parts.append(np.bincount((mix(found) >> np.uint64(58)).astype(np.int64), minlength=PARTS))
                 prefix.append(found[order].view(np.int64))
+                spread.append(1 + np.maximum(count[order] - usual, 0) // GROUP)
             ends = np.cumsum([0, *map(len, prefix)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -72,17 +82,19 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     batch.column("text_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(names, pa.binary()),
+                    pa.array(parts, pa.list_(pa.int32())),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefix), pa.int64())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(spread), pa.int32())),
                 ],
-                names=["doc_id", "text_id", "n_shingles", "name", "prefix"],
+                names=["doc_id", "text_id", "n_shingles", "name", "parts", "prefix", "spread"],
             )
 
-    schema = "doc_id long, text_id binary, n_shingles long, name binary, prefix array<long>"
+    schema = "doc_id long, text_id binary, n_shingles long, name binary, parts array<int>, prefix array<long>, spread array<int>"
     return docs.select("doc_id", "text", text_id(F.col("text")).alias("text_id")).mapInArrow(prefixes, schema)
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(id, grams, parts) of the wanted (id, text_id), read from the texts again."""
+    """(id, grams) of the wanted (id, text_id), read from the texts again."""
 
     def leading(ids: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(x[:8] for x in ids), dtype=">u8").astype(np.uint64)
@@ -104,20 +116,17 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     pick.append(k)
             if pick:
                 found = shingle_sets([texts[k] for k in pick], size)
-                parts = [np.bincount((mix(x) >> np.uint64(58)).astype(np.int64), minlength=PARTS) for x in found]
                 ends = np.cumsum([0, *map(len, found)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([ids[k] for k in pick], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64))),
-                        pa.array([p.tolist() for p in parts], pa.list_(pa.int32())),
                     ],
-                    names=["text_id", "grams", "parts"],
+                    names=["text_id", "grams"],
                 )
 
     texts = docs.select("text", text_id(F.col("text")).alias("text_id"))
-    found = texts.mapInArrow(sets, "text_id binary, grams array<long>, parts array<int>")
-    return found.join(wanted, "text_id").groupBy("id").agg(F.first("grams").alias("grams"), F.first("parts").alias("parts"))
+    return texts.mapInArrow(sets, "text_id binary, grams array<long>").join(wanted, "text_id").dropDuplicates(["text_id"]).select("id", "grams")
 
 
 def _overlap(n: Column, m: Column, percent: int) -> Column:
@@ -138,15 +147,30 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` whose sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs, stored(classes.join(ends, "id").select("id", "text_id"), "wanted"), size), "sets")
-    a = sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams"), F.col("parts").alias("a_parts"))
-    b = sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams"), F.col("parts").alias("b_parts"))
+    """Those of the ``pairs`` whose sets are similar enough.
+
+    Most pairs fall by the sizes of their sets' parts alone; only for the others are the texts read.
+    """
     least = _overlap(F.col("n"), F.col("m"), percent)
+    parts = classes.select("id", "parts")
+    both = pairs.join(parts.toDF("a", "a_parts"), "a").join(parts.toDF("b", "b_parts"), "b")
     at_most = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    shared = F.when(at_most >= least, F.size(F.array_intersect("a_grams", "b_grams"))).otherwise(0)
-    return stored(pairs.join(a, "a").join(b, "b").filter(shared >= least).select("a", "b"), "links")
+    with scratch(docs.sparkSession) as keep:
+        pairs = stored(both.filter(at_most >= least).select(*pairs.columns), "close")
+        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        sets = stored(_sets(docs, stored(classes.join(ends, "id").select("id", "text_id"), "wanted"), size), "sets")
+        shared = F.size(F.array_intersect("a_grams", "b_grams"))
+        found = pairs.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
+        return keep(found.filter(shared >= least).select("a", "b"), "links")
+
+
+def _shared_tokens(classes: DataFrame, percent: int) -> DataFrame:
+    """(token, band, id, n, at) for the prefix shingles that several classes have."""
+    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+    each = classes.select("id", "n", band.alias("band"), F.posexplode(F.arrays_zip("prefix", "spread")).alias("at", "t"))
+    each = each.select(F.col("t.prefix").alias("token"), F.pmod(F.hash("id"), "t.spread").alias("group"), F.col("t.spread").alias("spread"), "band", "id", "n", "at")
+    among = F.count("*").over(Window.partitionBy("token", "group"))
+    return each.withColumn("among", among).filter("among > 1 OR spread > 1").select("token", "band", "id", "n", "at")
 
 
 def _leader_pairs(tokens: DataFrame) -> DataFrame:
@@ -195,18 +219,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     with scratch(docs.sparkSession) as keep:
         docs = docs.select("doc_id", "text")
-        rows = stored(_prefixes(docs, size, percent), "prefixes")
-        classes = rows.filter("n_shingles > 0").groupBy("name").agg(
-            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("text_id").alias("text_id"), F.first("prefix").alias("prefix")
-        )
-        # Ids are fixed once the table is written.
-        classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
-
-        tokens = classes.select("id", F.posexplode("prefix").alias("at", "token"))
-        shared = stored(tokens.groupBy("token").count().filter("count > 1").select("token"), "shared")
-        band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-        tokens = stored(tokens.join(shared, "token"), "tokens").join(classes.select("id", "n"), "id")
-        tokens = stored(tokens.select("token", band.alias("band"), "id", "n", "at"), "tokens")
+        with scratch(docs.sparkSession) as hold:
+            found = stored(_prefixes(docs, size, percent), "prefixes")
+            rows = hold(found.select("doc_id", "text_id", "n_shingles", "name"), "rows")
+            columns = [F.first(c).alias(c) for c in ("text_id", "parts", "prefix", "spread")]
+            classes = found.filter("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), *columns)
+            # Ids are fixed once the table is written.
+            classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
+            tokens = hold(_shared_tokens(classes, percent), "tokens")
+            classes = hold(classes.drop("prefix", "spread"), "classes")
 
         pairs = stored(candidates(_leader_pairs(tokens), percent), "pairs")
         links = _links(docs, classes, pairs, size, percent)
@@ -240,10 +261,15 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
 
     Rows whose text has no words all stay.
     """
+    doc, text, copies = (unused(docs, c) for c in ("kept_doc", "kept_text", "copies"))
     groups = similar_documents(docs, size, percent).filter("n_shingles > 0")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("kept")
-    kept = stored(groups.groupBy("group").agg(first).select("kept.doc_id", "kept.text_id").toDF("__doc", "__text"), "kept")
+    # Rows that repeat a document whole count together.
+    groups = groups.groupBy("group", "doc_id", "text_id").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "copies")).alias("kept")
+    kept = groups.groupBy("group").agg(first).select("kept.doc_id", "kept.text_id", "kept.copies").toDF(doc, text, copies)
+    kept = stored(kept, "kept")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    named = docs.filter(has_words).withColumn("__id", text_id(F.col("text")))
-    same = named["doc_id"].eqNullSafe(kept["__doc"]) & (named["__id"] == kept["__text"])
-    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__id"]).drop("__id").union(docs.filter(~has_words))
+    named = docs.filter(has_words)
+    named = named.join(kept, named["doc_id"].eqNullSafe(kept[doc]) & (text_id(named["text"]) == kept[text]))
+    repeated = named.filter(F.col(copies) > 1).dropDuplicates([doc, text])
+    return named.filter(F.col(copies) == 1).union(repeated).drop(doc, text, copies).union(docs.filter(~has_words))

@@ -30,18 +30,32 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Within the block, ``stored`` writes to a new folder that is removed at the end.
 
-    The function that the block gets writes a table that stays.
+    The function that the block gets writes a table that stays, or that stays until an enclosing
+    block ends.
     """
-    root = new_work_dir(spark, "scratch")
+    outer, root = _scratch.get(), new_work_dir(spark, "scratch")
     token = _scratch.set(root)
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        path = new_work_dir(spark, label)
+        return _written(df, f"{outer}/{path.rpartition('/')[2]}" if outer else path)
+
     try:
-        yield lambda df, label: _written(df, new_work_dir(spark, label))
+        yield keep
     finally:
         _scratch.reset(token)
         path = spark._jvm.org.apache.hadoop.fs.Path(root)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
