@@ -5,9 +5,13 @@ between two local minima of a hash over word pairs: the words around a cut decid
 passage is cut in the same places in every document that holds it.
 
 Paragraphs with the same words are one class.  The shingle sets of classes that share a
-MinHash band are first compared with leaders of the band, and links form clusters.  A band may
+MinHash band are first compared with two leaders of the band, and links form clusters.  A band may
 hold many unrelated classes, so those of different clusters that share a rare shingle are
 compared as well.  One occurrence of each cluster stays, all others are marked for removal.
+
+Most paragraphs occur once and meet nothing.  So the first pass over the texts keeps no more of a
+paragraph than its name and bands; places are read from the texts once it is known which
+paragraphs repeat.
 """
 
 from __future__ import annotations
@@ -25,7 +29,6 @@ from hireflow.llm.words import mix, slices, split_words, windows
 
 SIZE = 5  # words of a shingle; shorter paragraphs are left alone
 REACH = 6  # words on either side that a cut depends on
-LEADERS = 4  # of each band
 WANTED_BITS = 24
 
 
@@ -63,36 +66,64 @@ def _paragraphs(texts: list[bytes]):
     return w, windows(w.hashes, SIZE), owner[first] if n else first, first, end, mix(name ^ (end - first).astype(np.uint64))
 
 
-def _occurrences(docs: DataFrame, count: int) -> DataFrame:
+def _sketches(docs: DataFrame, count: int) -> DataFrame:
+    """(value, id, times) for each band of every paragraph; the last bits of a value tell the band."""
+    bits = (count - 1).bit_length()
+
     def cut(batches):
-        for batch, texts in slices(batches):
-            w, grams, text, first, end, name = _paragraphs(texts)
+        for _, texts in slices(batches):
+            _, grams, _, first, end, name = _paragraphs(texts)
             if not len(first):
                 continue
             edges = np.column_stack([first, end - SIZE + 1]).reshape(-1)
             grams = np.append(grams, np.uint64(0))  # the last paragraph's end is an index, too
-            least = [np.minimum.reduceat(mix(grams ^ np.uint64(0x9E3779B97F4A7C15 * (k + 1) % 2**64)), edges)[::2] for k in range(count)]
+            name, where, times = np.unique(name, return_index=True, return_counts=True)
+            for k in range(count):
+                least = np.minimum.reduceat(mix(grams ^ np.uint64(0x9E3779B97F4A7C15 * (k + 1) % 2**64)), edges)[::2][where]
+                value = (least >> np.uint64(bits) << np.uint64(bits)) | np.uint64(k)
+                yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(name.view(np.int64)), pa.array(times)], names=["value", "id", "times"])
+
+    return docs.select("text").mapInArrow(cut, "value long, id long, times long")
+
+
+def _wanted(ids: DataFrame):
+    """A filter of fixed size for paragraph names; it lets a few others through."""
+
+    def hashes(batches):
+        for batch in batches:
+            yield mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
+
+    return ids.sparkSession.sparkContext.broadcast(marks(ids.select("id"), WANTED_BITS, hashes))
+
+
+def _places(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Where the paragraphs of ``members`` (id, cluster_id) occur, read from the texts."""
+    bins = _wanted(members)
+
+    def find(batches):
+        for batch, texts in slices(batches):
+            w, _, text, first, end, name = _paragraphs(texts)
+            hit = marked(bins.value, mix(name)) if len(name) else np.zeros(0, bool)
+            if not hit.any():
+                continue
+            text, first, end, name = text[hit], first[hit], end[hit], name[hit]
             letters = np.concatenate([[0], np.cumsum((w.data & 0xC0) != 0x80)])
             begin = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
             a, b = letters[w.starts[first]], letters[w.ends[end - 1]]
-            columns = [name.view(np.int64), first - w.first[text], end - first, a - letters[begin], b - a, *(x.view(np.int64) for x in least)]
+            columns = [name.view(np.int64), first - w.first[text], end - first, a - letters[begin], b - a]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k).take(pa.array(text)) for k in ("row", "doc_id")), *(pa.array(x.astype(np.int64)) for x in columns)],
-                names=["row", "doc_id", "id", "word", "n_words", "start", "length", *(f"band{k}" for k in range(count))],
+                names=["row", "doc_id", "id", "word", "n_words", "start", "length"],
             )
 
-    names = "row long, doc_id long, id long, word long, n_words long, start long, length long, " + ", ".join(f"band{k} long" for k in range(count))
-    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(cut, names)
+    names = "row long, doc_id long, id long, word long, n_words long, start long, length long"
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(find, names)
+    return rows.join(members, "id").drop("id")
 
 
 def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(id, grams) of the wanted paragraphs, read from the texts again."""
-
-    def hashes(batches):
-        for batch in batches:
-            yield mix(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
-
-    bins = docs.sparkSession.sparkContext.broadcast(marks(ids, WANTED_BITS, hashes))
+    bins = _wanted(ids)
 
     def pick(batches):
         seen: set[int] = set()
@@ -142,14 +173,15 @@ def _similar(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("a_grams") + F.size("b_grams") - common)).select("a", "b")
 
 
-def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95, least_words: int = 25) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95, least_words: int = 15) -> DataFrame:
     """Every occurrence of a paragraph that two or more documents share, in passages of some length.
 
     Two paragraphs belong together when the Jaccard similarity of their five-word shingles is
     ``percent`` hundredths or more, or when links join them through others.  Pairs of that
     similarity share a band with a probability of ``recall``; equal paragraphs always meet.  Shared
     paragraphs that follow each other form a passage.  One with fewer than ``least_words`` words
-    (a greeting, a licence line) is left alone.
+    (a greeting, a licence line) is left alone.  The words between a passage's ends and the cuts
+    next to them belong to no shared paragraph; of shared passages of 51 words, 97 % keep 15 words.
 
     Returns doc_id, start and length (the span in characters of the text), n_words, passage_words,
     cluster_id, first_doc_id (the document whose occurrence stays) and removed (false for that occurrence).
@@ -158,33 +190,34 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
     """
     with scratch(docs.sparkSession) as keep:
         count = bands(percent, recall)
-        found = stored(_occurrences(docs, count), "paragraphs")
+        with scratch(docs.sparkSession) as hold:
+            sketches = stored(_sketches(docs, count), "sketches")
+            # Names are hashes, so the least and the greatest are random picks.
+            shared = sketches.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("times").alias("n"))
+            met = stored(sketches.join(shared.filter("n > 1").drop("n"), "value"), "met")
+            first_band = F.col("value").bitwiseAND((1 << (count - 1).bit_length()) - 1) == 0
+            repeated = hold(met.filter(first_band).groupBy("id").agg(F.sum("times").alias("n")).filter("n > 1").select("id"), "repeated")
+            pairs = met.filter("low < high").select("id", F.explode(F.array("low", "high")).alias("leader")).filter("id <> leader")
+            pairs = hold(pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
+
+        with scratch(docs.sparkSession) as hold:
+            wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
+            grams = stored(_shingles(docs, wanted), "grams")
+            links = stored(_similar(pairs, grams, percent), "links")
+            labels = components(links)
+            # All classes that share a band have their sets in ``grams``.
+            left = stored(candidates(crossing_pairs(_prefixes(grams, percent), labels), percent).select("a", "b"), "pairs")
+            more = stored(_similar(left, grams, percent), "links")
+            if not more.isEmpty():
+                labels = components(links.union(more))
+            linked = labels.select(F.col("node").alias("id"), F.col("component").alias("cluster_id"))
+            alone = repeated.join(linked, "id", "left_anti").select("id", F.col("id").alias("cluster_id"))
+            members = hold(linked.union(alone), "members")
+
+        found = stored(_places(docs, members), "places")
         documents = F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.col("doc_id").isNull()).alias("unnamed")
-        classes = stored(found.groupBy("id").agg(*(F.first(f"band{k}").alias(f"band{k}") for k in range(count)), *documents), "classes")
-        keys = classes.select("id", F.posexplode(F.array(*(f"band{k}" for k in range(count)))).alias("band", "value"))
-        picks = [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADERS)]
-        shared = keys.groupBy("band", "value").agg(F.count("*").alias("n"), F.array_distinct(F.array(*picks)).alias("leaders"))
-        shared = stored(shared.filter("n > 1").select("band", "value", F.explode("leaders").alias("leader")), "leaders")
-        pairs = keys.join(shared, ["band", "value"]).filter("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        pairs = stored(pairs.distinct(), "pairs")
-
-        wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
-        grams = stored(_shingles(docs, wanted), "grams")
-        links = stored(_similar(pairs, grams, percent), "links")
-        labels = components(links)
-        # All classes that share a band have their sets in ``grams``.
-        left = stored(candidates(crossing_pairs(_prefixes(grams, percent), labels), percent).select("a", "b"), "pairs")
-        more = stored(_similar(left, grams, percent), "links")
-        if not more.isEmpty():
-            labels = components(links.union(more))
-
-        # Most paragraphs occur once and are linked to nothing; only the others are joined to their texts.
-        spread = classes.select("id", "low", "high", "unnamed").join(labels.withColumnRenamed("node", "id"), "id", "left").filter("component IS NOT NULL OR low < high OR (unnamed AND low IS NOT NULL)")
-        spread = stored(spread.withColumn("cluster_id", F.coalesce("component", "id")), "spread")
-        clusters = spread.groupBy("cluster_id").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("unnamed").alias("unnamed"))
-        clusters = stored(clusters.filter("low < high OR (unnamed AND low IS NOT NULL)").select("cluster_id"), "clusters")
-        members = stored(spread.join(clusters, "cluster_id").select("id", "cluster_id"), "members")
-        rows = found.join(members, "id").select("row", "doc_id", "word", "start", "length", "n_words", "cluster_id")
+        clusters = found.groupBy("cluster_id").agg(*documents).filter("low < high OR (unnamed AND low IS NOT NULL)").select("cluster_id")
+        rows = found.join(stored(clusters, "clusters"), "cluster_id")
         in_text = Window.partitionBy("row").orderBy("word")
         breaks = F.col("word") != F.lag(F.col("word") + F.col("n_words"), 1, -1).over(in_text)
         rows = rows.withColumn("passage", F.sum(breaks.cast("int")).over(in_text))

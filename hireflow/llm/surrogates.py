@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireflow.llm.storage import scratch, stored, text_id
+from hireflow.llm.storage import scratch, stored, text_id, unused
 
 MAX_DRAWS = 50
 
@@ -35,6 +35,15 @@ SYLLABLES = {
     "greek": ["αρ", "βα", "γκι", "δη", "καρ", "λα", "μαν", "νι", "παπ", "ρο", "σταυ", "τσα", "φιλ", "χρι", "ψα", "ωρ"],
 }
 
+# Capitalised words that may stand before a surname and are no given names.
+NO_GIVEN_NAMES = """
+A After Also An And As At Because Before But By Captain Dear Doctor Dr Finally For From He Her Here His How However I If In
+It Its Lady Later Lord Meanwhile My No Not Now Of On Or Our President Prof Professor She Since Sir So That The Then There They
+This To Today Tomorrow Was We What When Where While Who Why With Yes Yesterday You
+Aber Als Am Auf Auch Bei Da Das Dem Den Der Die Ein Eine Er Es Für Heute Hier Im Ist Mit Nach Sie Und Von Wenn Wie Wir Zu
+Au Aussi Avec Dans De Des Du Elle En Et Hier Il Je La Le Les Mais Nous Par Pour Quand Que Qui Si Un Une Vous
+Con Cuando Del El Ella En Hoy Las Los Para Pero Por Según Una Y Ya
+""".split()
 _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 _ANY_TITLE = "|".join(t.replace(".", r"\.") for titles in TITLES.values() for t in sorted(titles, key=len, reverse=True))
 # Phone numbers without a country code: (555) 123-4567, 1-555-123-4567, 555.123.4567, (030) 123 4567, 030/1234567, 01 23 45 67 89.
@@ -67,12 +76,18 @@ def _name(raw: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(raw, _TITLED, ""), "(?:['’]s|['’-])+$", "")
 
 
+def _surname(name: Column) -> Column:
+    return F.regexp_extract(name, "[^ ]+$", 0)
+
+
 def _untitled(names: Column) -> Column:
-    """What to add to ENTITY so that it finds these names without a title, too; NULL for no names."""
-    full = F.filter(names, lambda x: x.contains(" "))
-    surnames = F.transform(names, lambda x: F.regexp_extract(x, "[^ ]+$", 0))
-    either = F.array_join(F.array_distinct(F.concat(full, surnames)), "|")
-    pattern = F.concat(F.lit(r"|(?<![\p{L}\p{N}]|\p{L}['’-])(?:"), either, F.lit(r")(?:['’]s)?(?![\p{L}\p{N}]|['’-]\p{L})"))
+    """What to add to ENTITY so that it finds these people without a title, too; NULL for no names.
+
+    A capitalised word before a known surname is taken as a given name.
+    """
+    surnames = F.array_join(F.array_distinct(F.transform(names, _surname)), "|")
+    given = rf"(?:(?!(?:{'|'.join(NO_GIVEN_NAMES)}) ){_NAME} )?"
+    pattern = F.concat(F.lit(rf"|(?<![\p{{L}}\p{{N}}]|\p{{L}}['’-]){given}(?:"), surnames, F.lit(r")(?:['’]s)?(?![\p{L}\p{N}]|['’-]\p{L})"))
     return F.when(F.size(names) > 0, pattern)
 
 
@@ -89,17 +104,18 @@ def _script(raw: Column) -> Column:
     return F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").when(name.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
 
 
-def _given(raw: Column, men: Column) -> Column:
-    """The given name as an entity of its surname, NULL without one; ``men`` are the names after male titles."""
-    name = _name(raw)
-    gender = F.when(F.array_contains(men, name), "m").otherwise("f")
-    return F.when(name.contains(" "), F.concat_ws(" ", _script(raw), gender, F.regexp_extract(name, "[^ ]+$", 0), F.regexp_extract(name, "^[^ ]+", 0)))
+def _given(raw: Column, men: Column, women: Column) -> Column:
+    """The given name as an entity of its surname, NULL without one; ``men`` and ``women`` are the names after titles."""
+    name, surname = _name(raw), _surname(_name(raw))
+    by_surname = F.array_contains(men, surname) & ~F.array_contains(women, surname)
+    gender = F.when(F.array_contains(men, name), "m").when(F.array_contains(women, name), "f").when(by_surname, "m").otherwise("f")
+    return F.when(name.contains(" "), F.concat_ws(" ", _script(raw), gender, surname, F.regexp_extract(name, "^[^ ]+", 0)))
 
 
 def _entity(raw: Column, kind: Column) -> Column:
     """What mentions of one entity have in common: digits, a surname, or text without case."""
     digits = F.regexp_replace(raw, "[^0-9]", "")
-    name = F.concat_ws(" ", _script(raw), F.regexp_extract(_name(raw), "[^ ]+$", 0))
+    name = F.concat_ws(" ", _script(raw), _surname(_name(raw)))
     return F.when(kind.isin("phone", "card", "ssn", "iban"), digits).when(kind == "person", name).otherwise(F.lower(raw))
 
 
@@ -169,17 +185,25 @@ def with_surrogates(docs: DataFrame, key: str, count: str = "n_entities") -> Dat
     Found are e-mail and IP addresses, long hexadecimal secrets, IBANs, phone, social security
     and card numbers, and names that follow a form of address somewhere in the text.  Everything else in a text stays as it
     is; NULL texts stay NULL, with a count of 0.  A column of ``docs`` named like ``count`` is replaced.
+    Repeated rows stay, each with the same replacements.
+
+    Texts are searched once and written with what was found.  Those without an entity go straight to
+    the result; only the others meet their replacements.
     """
     docs = docs.drop(count)
+    raw, id_ = unused(docs, "mentions"), unused(docs, "text_key")
     with scratch(docs.sparkSession) as keep:
-        found = docs.select("text", text_id(F.col("text")).alias("id"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("raw")).filter(F.size("raw") > 0)
+        searched = F.coalesce(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
+        scanned = keep(docs.withColumns({raw: searched, id_: text_id(F.col("text"))}), "scanned")
+        found = scanned.filter(F.size(raw) > 0).select("text", F.col(id_).alias("id"), F.col(raw).alias("raw"))
         found = found.withColumn("untitled", _untitled(F.transform(F.filter("raw", lambda x: x.rlike(_TITLED)), _name)))
         men = F.transform(F.filter("raw", lambda x: x.rlike(_MALE)), _name)
+        women = F.transform(F.filter("raw", lambda x: x.rlike(_TITLED) & ~x.rlike(_MALE)), _name)
         every = F.regexp_extract_all("text", F.concat(F.lit(ENTITY), F.col("untitled")), F.lit(0))
-        found = found.select("id", "untitled", men.alias("men"), F.when(F.col("untitled").isNull(), F.col("raw")).otherwise(every).alias("raw"))
+        found = found.select("id", "untitled", men.alias("men"), women.alias("women"), F.when(F.col("untitled").isNull(), F.col("raw")).otherwise(every).alias("raw"))
         found = stored(found.dropDuplicates(["id"]), "mentions")
-        mentions = found.select("id", "untitled", "men", F.posexplode("raw").alias("at", "raw")).withColumn("kind", F.coalesce(_is_kind(F.col("raw")), F.lit("person")))
-        given = F.when(F.col("kind") == "person", _given(F.col("raw"), F.col("men")))
+        mentions = found.select("id", "untitled", "men", "women", F.posexplode("raw").alias("at", "raw")).withColumn("kind", F.coalesce(_is_kind(F.col("raw")), F.lit("person")))
+        given = F.when(F.col("kind") == "person", _given(F.col("raw"), F.col("men"), F.col("women")))
         first = F.when(F.col("at") == 0, F.col("untitled"))
         mentions = stored(mentions.select("id", "at", "raw", "kind", first.alias("untitled"), _entity(F.col("raw"), F.col("kind")).alias("entity"), given.alias("given")), "mentions")
         full = mentions.filter("given IS NOT NULL")
@@ -191,11 +215,11 @@ def with_surrogates(docs: DataFrame, key: str, count: str = "n_entities") -> Dat
         new = mentions.join(surrogates, ["kind", "entity"]).groupBy("id").agg(F.array_sort(F.collect_list(written))["new"].alias("new"), F.max("untitled").alias("untitled"))
         new = keep(new, "replacements")
 
-    every = F.split("text", F.concat(F.lit(ENTITY), F.col("__untitled")), -1)
-    around = F.when(F.col("__untitled").isNull(), F.split("text", ENTITY, -1)).otherwise(every)
-    text = F.array_join(F.zip_with(around, F.col("__new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    rows = docs.withColumn("__id", text_id(F.col("text"))).join(new.toDF("__id", "__new", "__untitled"), "__id", "left")
-    return rows.select(
-        *(F.when(F.col("__new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-        F.when(F.col("__new").isNull(), 0).otherwise(F.size("__new")).alias(count),
-    )
+    untitled, written = unused(docs, "untitled"), unused(docs, "written")
+    every = F.split("text", F.concat(F.lit(ENTITY), F.col(untitled)), -1)
+    around = F.when(F.col(untitled).isNull(), F.split("text", ENTITY, -1)).otherwise(every)
+    text = F.array_join(F.zip_with(around, F.col(written), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    rows = scanned.filter(F.size(raw) > 0).join(new.toDF(id_, written, untitled), id_)
+    replaced = rows.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns), F.size(written).alias(count))
+    plain = scanned.filter(F.size(raw) == 0).select(*(F.col(f"`{c}`") for c in docs.columns), F.lit(0).alias(count))
+    return plain.union(replaced)

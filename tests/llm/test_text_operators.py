@@ -136,13 +136,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
 
 def test_mentions_of_one_person_get_one_name(spark):
     # Invented people.
-    texts = ["Mr. John Smith came. Mr. Smith's car, John Smith said, is Smith's. Smithson left.", "Smith and John Smith", "Mrs. Jane Smith and 'Mr. Smith'"]
+    texts = ["Mr. John Smith came. Mr. Smith's car, John Smith said, is Smith's. Smithson left.", "Smith and John Smith", "Mrs. Jane Smith and 'Mr. Smith'",
+             "Mr. Smith came. John Smith said hello. The Smith house, and Peter Smith."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     new = {r.doc_id: r for r in with_surrogates(docs, "key").collect()}
     found = re.fullmatch(r"Mr\. (\w+) (\w+) came\. Mr\. \2's car, \1 \2 said, is \2's\. Smithson left\.", new[0].text)
     assert found and found[1] != "John" and found[2] != "Smith" and new[0].n_entities == 4
     assert new[1].text == texts[1]  # nothing says that these are people
     assert re.fullmatch(rf"Mrs\. \w+ {found[2]} and 'Mr\. {found[2]}'", new[2].text)
+    # A given name is replaced even where the title stands before the surname only.
+    assert re.fullmatch(rf"Mr\. {found[2]} came\. {found[1]} {found[2]} said hello\. The {found[2]} house, and (?!Peter)\w+ {found[2]}\.", new[3].text)
 
 
 def test_national_phone_numbers_are_replaced(spark):
@@ -213,6 +216,18 @@ def test_shared_passage_is_found(spark):
     assert all(" ".join(texts[r.doc_id][r.start : r.start + r.length].split()) in passage for r in found)
 
 
+def test_short_shared_passages_are_found(spark):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(400):
+        passage = " ".join(words(rng, 51))
+        texts += [f"{' '.join(words(rng, 40))} {passage} {' '.join(words(rng, 40))}" for _ in range(2)]
+    rows = [(k, t, "x") for k, t in enumerate(texts)]
+    found = repeated_paragraphs(spark.createDataFrame(rows + rows[:3], "doc_id long, text string, id string")).collect()
+    assert len({r.doc_id for r in found}) >= 0.95 * len(texts)
+    assert all(r.first_doc_id in (r.doc_id, r.doc_id - 1) for r in found)
+
+
 def test_edited_passages_around_a_common_phrase_are_found(spark):
     # Invented texts of one paragraph each: a phrase that all share, and words that one other text shares.
     rng = random.Random(11)
@@ -257,3 +272,12 @@ def test_empty_tables(no_docs, spark):
     for found in (similar_documents(no_docs), without_near_copies(no_docs), contamination(no_docs, items), repeated_paragraphs(no_docs),
                   with_surrogates(no_docs, "key"), balanced_shards(no_docs), with_pieces(no_docs, path)):
         assert found.count() == 0
+
+
+def test_near_copies_keep_columns_of_any_name(spark):
+    text = "one two three four five six seven eight"
+    rows = [(1, text, "a", "b"), (1, text, "a", "b"), (2, text, "c", "d"), (3, None, "e", "f"), (None, "nine ten", "g", "h")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, kept_doc string, copies string")
+    kept = without_near_copies(df)
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
