@@ -5,7 +5,7 @@ between two local minima of a hash over word pairs: the words around a cut decid
 passage is cut in the same places in every document that holds it.
 
 Paragraphs with the same words are one class.  The shingle sets of classes that share a
-MinHash band are first compared with two leaders of the band, and links form clusters.  A band may
+MinHash band are first compared with a few leaders of the band, and links form clusters.  A band may
 hold many unrelated classes, so those of different clusters that share a rare shingle are
 compared as well.  One occurrence of each cluster stays, all others are marked for removal.
 
@@ -29,6 +29,7 @@ from hireflow.llm.words import mix, slices, split_words, windows
 
 SIZE = 5  # words of a shingle; shorter paragraphs are left alone
 REACH = 6  # words on either side that a cut depends on
+LEADERS = 4  # of each band
 WANTED_BITS = 24
 
 
@@ -192,12 +193,14 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
         count = bands(percent, recall)
         with scratch(docs.sparkSession) as hold:
             sketches = stored(_sketches(docs, count), "sketches")
-            # Names are hashes, so the least and the greatest are random picks.
-            shared = sketches.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.sum("times").alias("n"))
-            met = stored(sketches.join(shared.filter("n > 1").drop("n"), "value"), "met")
+            shared = sketches.groupBy("value").agg(F.sum("times").alias("n")).filter("n > 1").select("value")
+            met = stored(sketches.join(shared, "value"), "met")
             first_band = F.col("value").bitwiseAND((1 << (count - 1).bit_length()) - 1) == 0
             repeated = hold(met.filter(first_band).groupBy("id").agg(F.sum("times").alias("n")).filter("n > 1").select("id"), "repeated")
-            pairs = met.filter("low < high").select("id", F.explode(F.array("low", "high")).alias("leader")).filter("id <> leader")
+            picks = [F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(LEADERS)]
+            leaders = met.groupBy("value").agg((F.min("id") < F.max("id")).alias("mixed"), F.array_distinct(F.array(*picks)).alias("leader"))
+            leaders = stored(leaders.filter("mixed").select("value", F.explode("leader").alias("leader")), "leaders")
+            pairs = met.join(leaders, "value").select("id", "leader").filter("id <> leader")
             pairs = hold(pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct(), "pairs")
 
         with scratch(docs.sparkSession) as hold:
