@@ -31,6 +31,7 @@ SIZE = 5  # words of a shingle; shorter paragraphs are left alone
 REACH = 6  # words on either side that a cut depends on
 LEADERS = 4  # of each band
 WANTED_BITS = 24
+SLICE = 1 << 20  # bytes of text handled at a time
 
 
 def bands(percent: int, recall: float) -> int:
@@ -72,7 +73,7 @@ def _sketches(docs: DataFrame, count: int) -> DataFrame:
     bits = (count - 1).bit_length()
 
     def cut(batches):
-        for _, texts in slices(batches):
+        for _, texts in slices(batches, most=SLICE):
             _, grams, _, first, end, name = _paragraphs(texts)
             if not len(first):
                 continue
@@ -102,13 +103,14 @@ def _places(docs: DataFrame, members: DataFrame) -> DataFrame:
     bins = _wanted(members)
 
     def find(batches):
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, most=SLICE):
             w, _, text, first, end, name = _paragraphs(texts)
             hit = marked(bins.value, mix(name)) if len(name) else np.zeros(0, bool)
             if not hit.any():
                 continue
             text, first, end, name = text[hit], first[hit], end[hit], name[hit]
-            letters = np.concatenate([[0], np.cumsum((w.data & 0xC0) != 0x80)])
+            letters = np.zeros(len(w.data) + 1, np.int64)
+            np.cumsum((w.data & 0xC0) != 0x80, out=letters[1:])
             begin = np.cumsum([0, *(len(t) + 1 for t in texts)])[text]
             a, b = letters[w.starts[first]], letters[w.ends[end - 1]]
             columns = [name.view(np.int64), first - w.first[text], end - first, a - letters[begin], b - a]
@@ -128,7 +130,7 @@ def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def pick(batches):
         seen: set[int] = set()
-        for _, texts in slices(batches):
+        for _, texts in slices(batches, most=SLICE):
             w, grams, _, first, end, name = _paragraphs(texts)
             found = {}
             for k in np.flatnonzero(marked(bins.value, mix(name))):

@@ -106,13 +106,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Pieces of the batches with at most SLICE bytes of text, or one row each; memory stays bounded."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Pieces of the batches with at most ``most`` bytes of text, or one row each; memory stays bounded."""
     for batch in batches:
         texts = text_bytes(batch.column(column))
         start = size = 0
         for k, text in enumerate(texts):
-            if size and size + len(text) > SLICE:
+            if size and size + len(text) > most:
                 yield batch.slice(start, k - start), texts[start:k]
                 start, size = k, 0
             size += len(text) + 1
