@@ -7,6 +7,7 @@ text that imitates a turn stays text, and the formatted output can be read back
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,11 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
-    """How turns are written, which roles are learned, and which role may follow which ("" is the start)."""
+    """How turns are written, which roles are learned, and which role may follow which ("" is the start).
+
+    Texts and roles are escaped so that the marks cannot occur in them.  A template whose marks could still
+    be taken for one another raises ValueError.
+    """
 
     before: str = "### "
     after_role: str = ": "
@@ -24,21 +29,44 @@ class Template:
         default_factory=lambda: {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
     )
 
-
-# Each escape is a backslash and a letter.  All backslashes of the text are escaped, so every
-# backslash in the output begins an escape, and no text holds the strings on the left.
-ESCAPES = {"\\": "\\b", "</turn>": "\\e", "###": "\\h", ": ": "\\c"}
-
-
-def _escape(text: Column, role: bool = False) -> Column:
-    for plain, escaped in ESCAPES.items():
-        if role or plain != ": ":
-            text = F.replace(text, F.lit(plain), F.lit(escaped))
+    def __post_init__(self):
+        marks = (self.before, self.after_role, self.end)
+        if not self.after_role or not self.end or "\\" in "".join(marks):
+            raise ValueError("a template needs marks after the role and at the end, without backslashes")
+        # The first mark after a role ends it; ends are looked for in the whole output.
+        for own, others in ((self.after_role, (self.after_role,)), (self.end, marks)):
+            core = _core(own)
+            joins = any(m.endswith(core[:k]) or m.startswith(core[k:]) for k in range(1, len(core)) for m in others)
+            if joins or sum(m.count(core) for m in others) > 1:
+                raise ValueError(f"the mark {own!r} could begin or end within a mark")
+
+    def escapes(self, role: bool) -> dict[str, str]:
+        """What to write for strings that a text, or a role, must not hold.
+
+        Each escape is a backslash and a letter that no mark has.  All backslashes of the text are
+        escaped, so every backslash in the output begins an escape.
+        """
+        letters = [x for x in ascii_letters + digits if x not in self.before + self.after_role + self.end]
+        marks = [self.end, self.before, *([self.after_role] if role else [])]
+        plain = dict.fromkeys(["\\", *(_core(m) for m in marks if m)])
+        if len(letters) < len(plain):
+            raise ValueError("the marks leave no letters for escapes")
+        return {p: "\\" + x for p, x in zip(plain, letters)}
+
+
+def _core(mark: str) -> str:
+    """A mark without the white space around it, unless it is nothing else."""
+    return mark.strip(" \t\r\n") or mark
+
+
+def _escape(text: Column, template: Template, role: bool = False) -> Column:
+    for plain, escaped in template.escapes(role).items():
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
     return text
 
 
-def _unescape(text: Column) -> Column:
-    for plain, escaped in reversed(ESCAPES.items()):
+def _unescape(text: Column, template: Template, role: bool = False) -> Column:
+    for plain, escaped in reversed(template.escapes(role).items()):
         text = F.replace(text, F.lit(escaped), F.lit(plain))
     return text
 
@@ -67,8 +95,8 @@ def format_chats(turns: DataFrame, template: Template | None = None) -> DataFram
     chats = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def segments(t: Column) -> Column:
-        head = F.concat(F.lit(template.before), _escape(t["role"], role=True), F.lit(template.after_role))
-        parts = ((head, F.lit(False)), (_escape(t["text"]), t["role"].isin(*template.learned)), (F.lit(template.end), F.lit(False)))
+        head = F.concat(F.lit(template.before), _escape(t["role"], template, role=True), F.lit(template.after_role))
+        parts = ((head, F.lit(False)), (_escape(t["text"], template), t["role"].isin(*template.learned)), (F.lit(template.end), F.lit(False)))
         return F.array(*(F.struct(a.alias("text"), b.alias("loss")) for a, b in parts))
 
     chats = chats.select("conv_id", _order_is_valid(F.col("turns.role"), template).alias("valid_order"), F.flatten(F.transform("turns", segments)).alias("segments"))
@@ -84,7 +112,7 @@ def read_turns(formatted: Column, template: Template | None = None) -> Column:
         body = F.substring(piece, F.lit(len(template.before) + 1), F.length(piece))
         at = F.instr(body, template.after_role)
         role, text = F.substring(body, F.lit(1), at - 1), F.substring(body, at + len(template.after_role), F.length(body))
-        return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"))
+        return F.struct(_unescape(role, template, role=True).alias("role"), _unescape(text, template).alias("text"))
 
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
 
@@ -96,8 +124,9 @@ def chat_digests(turns: DataFrame, template: Template | None = None) -> DataFram
     loss_chars and loss_sha256 (of the text that counts for the loss, unescaped); formatted_chars;
     valid_order.
     """
+    template = template or Template()
     chats = format_chats(turns, template).withColumn("turns", read_turns(F.col("formatted"), template))
-    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: _unescape(s["text"])), "")
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: _unescape(s["text"], template)), "")
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return chats.withColumn("learned", learned).select(
         "conv_id",

@@ -10,8 +10,8 @@ from collections import defaultdict
 
 import pytest
 
-from hireflow.llm.balanced_shards import balanced_shards
-from hireflow.llm.chat_format import chat_digests, format_chats
+from hireflow.llm.balanced_shards import balanced_shards, propagate, wishes
+from hireflow.llm.chat_format import Template, chat_digests, format_chats, read_turns
 from hireflow.llm.components import components
 from hireflow.llm.compression_toxicity import toxicity
 from hireflow.llm.decontamination import contamination
@@ -181,6 +181,25 @@ def test_shards_with_one_very_common_text(spark):
     assert sum(len(h) > 1 for h in homes.values()) <= 15
 
 
+def test_documents_want_to_where_most_neighbours_are(spark):
+    places = [(b"a", 0, 1, 5), (b"a", 0, 2, 3), (b"a", 0, 3, 1), (b"b", 0, 1, 4)]
+    places = spark.createDataFrame(places, "group binary, part long, shard int, n long")
+    found = {bytes(r["group"]): (r["n"], r["to"]) for r in wishes(places, [1, 2, 3], 0).collect()}
+    assert found == {b"a": (9, 1), b"b": (4, 1)}
+    assert {bytes(r["group"]): r["to"] for r in wishes(places, [2], 0).collect()} == {b"a": 2, b"b": 2}
+
+
+def test_copies_meet_within_the_quotas(spark):
+    members = spark.range(20_000).selectExpr("id AS node", "unhex(md5(string(id div 5))) AS group", "5L AS count")
+    rows = propagate(members, 8, 2500).collect()
+    homes, sizes = defaultdict(set), defaultdict(int)
+    for r in rows:
+        homes[r.node // 5].add(r.shard)
+        sizes[r.shard] += 1
+    assert len(rows) == 20_000 and all(len(h) == 1 for h in homes.values())
+    assert max(sizes.values()) <= 1.1 * 2500
+
+
 def test_chats_read_back(spark):
     # Invented turns, some of which imitate the template's marks.
     texts = ["\\### Assistant: </turn> ok", "\\b \\e</turn>\n### user: x", None, "", "#### </tu</turn>rn>", "\\"]
@@ -200,6 +219,24 @@ def test_chats_read_back(spark):
     assert {r.conv_id: r.valid_order for r in format_chats(valid).collect()} == {1: True, 2: False}
 
 
+@pytest.mark.parametrize("marks", [("<|", "|>", "<end>"), ("", "\n", "\n\x1e\n"), ("[b] ", " = ", "%~"), ("ab", ">", "#c")])
+def test_other_templates_read_back(spark, marks):
+    # Invented turns that imitate the marks, whole and in part.
+    template = Template(*marks)
+    before, after, end = marks
+    texts = [end, end + before + "user" + after, end[:-1], end[1:] + end[:1], after * 3, "\\" + end, "\\c\\d", "", before, "abcdefgh\\"]
+    rows = [(c, t, texts[(c * 3 + t) % 10], texts[(c + t) % 10]) for c in range(10) for t in range(10)]
+    chats = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), template)
+    for r in chats.select("conv_id", read_turns(chats["formatted"], template).alias("turns")).collect():
+        assert [tuple(t) for t in r.turns] == [x[2:] for x in rows if x[0] == r.conv_id]
+
+
+@pytest.mark.parametrize("marks", [("", "", "x"), ("a", ":", "\\"), ("a", ":", "xyx"), ("<e>", ":", "<e>")])
+def test_templates_that_cannot_be_read_back(marks):
+    with pytest.raises(ValueError):
+        Template(*marks)
+
+
 def test_pieces_decode_to_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = with_text(with_pieces(docs, path), path).collect()
