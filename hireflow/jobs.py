@@ -24,6 +24,8 @@ from hireflow.plans import (
     clean_tables,
     flat_hires,
     identity,
+    late_hires,
+    merged_dimensions,
     modelling,
     quality,
     replay,
@@ -32,6 +34,7 @@ from hireflow.plans import (
     table_commands,
     uploads,
 )
+from hireflow.plans.incremental_backup import IncrementalBackups
 from hireflow.session import checkpointed, new_work_dir, table_path
 from hireflow.sources.catalog_tables import CatalogTables
 from hireflow.sources.json_export import json_object
@@ -127,6 +130,12 @@ def rebuild_clean_tables_and_report(spark: SparkSession, data_dir: str) -> DataF
     return reports.hires_by_quarter(*hiring_tables(spark, clean.root), year=report_year(spark))
 
 
+def merge_duplicate_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables with repeated departments and jobs merged, and return the hires."""
+    folder = new_work_dir(spark, "merged-dimensions")
+    return merged_dimensions.merge_duplicate_dimensions(spark, folder, *_tables(spark, data_dir)).read("hired_employees")
+
+
 # -- analytics ----------------------------------------------------------------
 
 def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,6 +359,10 @@ def dimension_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.dimension_label_history(t.departments, t.jobs, _uploads(spark, data_dir))
 
 
+def estimate_unreported_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_hires.estimate_unreported_hires(_uploads(spark, data_dir))
+
+
 def append_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the loading hire uploads to the fact table; return the appended rows.
 
@@ -403,6 +416,20 @@ def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup.restore_table(store, "hired_employees", root, "before_uploads")
 
 
+def incremental_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the fact table, then load the hire uploads month by month with a backup of what each month added."""
+    staged = TableStore(spark, new_work_dir(spark, "monthly-hires"))
+    staged.create("batches", uploads.monthly_hire_rows(_uploads(spark, data_dir)), partition_by=("month",))
+    store = working_store(spark, data_dir, "monthly-loads")
+    backups = IncrementalBackups(store, "hired_employees", new_work_dir(spark, "backups"))
+    backups.backup("hired_employees_base")
+    for name in sorted(n for n in staged.files.names(staged.path("batches")) if n.startswith("month=")):
+        month = name.removeprefix("month=")
+        store.append("hired_employees", staged.read("batches").where(F.col("month") == int(month)))
+        backups.backup(f"hired_employees_{month}")
+    return backups.sizes()
+
+
 def named_table_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the tables in a new catalog database, then append, back up and restore them by name.
 

@@ -168,6 +168,13 @@ def hire_rows_to_append(uploads: DataFrame) -> DataFrame:
     return lines.select("upload_id", "line_no", "id", "name", "datetime", "department_id", "job_id")
 
 
+def monthly_hire_rows(uploads: DataFrame) -> DataFrame:
+    """Rows that loading uploads add to ``hired_employees``, with the ``month`` of their arrival (yyyymm)."""
+    lines = hire_fields(loading_lines(uploads, ("hired_employees",)))
+    month = F.year("received_at") * 100 + F.month("received_at")
+    return lines.select("id", "name", "datetime", "department_id", "job_id", month.alias("month"))
+
+
 def dimension_rows_to_append(uploads: DataFrame) -> DataFrame:
     """Rows that loading uploads add to ``departments`` or ``jobs``."""
     lines = dimension_fields(loading_lines(uploads, DIMENSION_TARGETS))
