@@ -423,9 +423,10 @@ def incremental_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir, "monthly-loads")
     backups = IncrementalBackups(store, "hired_employees", new_work_dir(spark, "backups"))
     backups.backup("hired_employees_base")
+    batches = staged.read("batches")
     for name in sorted(n for n in staged.files.names(staged.path("batches")) if n.startswith("month=")):
         month = name.removeprefix("month=")
-        store.append("hired_employees", staged.read("batches").where(F.col("month") == int(month)))
+        store.append("hired_employees", batches.where(F.col("month") == int(month)))
         backups.backup(f"hired_employees_{month}")
     return backups.sizes()
 

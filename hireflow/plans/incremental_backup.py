@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hireflow.functions.names import check_backup_name
-from hireflow.sources.avro import AVRO_CLASS, backup_path, read_avro_backup, write_avro_backup
+from hireflow.sources.avro import AVRO_CLASS, backup_path, write_avro_backup
 from hireflow.sources.table_store import TableStore
 
 CATALOGUE = "position long, name_file string, chain long, stored_rows long, files array<string>"
@@ -30,6 +30,7 @@ class IncrementalBackups:
         self.store, self.table, self.root = store, table, root.rstrip("/")
         self.spark = store.spark
         self._entries = f"{self.root}/_catalogue/{table}"
+        self._known = [tuple(e) for e in self.catalogue().orderBy("position").collect()]  # one row for each backup
 
     def catalogue(self) -> DataFrame:
         """One row per backup, with the names of the table files that it holds."""
@@ -40,22 +41,22 @@ class IncrementalBackups:
     def backup(self, name: str) -> None:
         """Store the rows added since the last backup as ``name``."""
         check_backup_name(name)
-        entries = self.catalogue().orderBy("position").collect()  # one row for each backup
-        if any(e["name_file"] == name for e in entries):
+        if any(known == name for _, known, *_ in self._known):
             raise FileExistsError(f"a backup named {name!r} exists")
         now = self.store.read(self.table)
         files = {unquote(f) for f in now.inputFiles()}
-        position = len(entries)
-        chain = entries[-1]["chain"] if entries else position
-        held = {f for e in entries if e["chain"] == chain for f in e["files"]}
+        position = len(self._known)
+        chain = self._known[-1][2] if self._known else position
+        held = {f for _, _, own, _, stored in self._known if own == chain for f in stored}
         if not held <= files:
             chain, held = position, set()
         added = sorted(files - held)
         rows = self.spark.read.schema(now.schema).parquet(*added) if added else now.limit(0)
-        write_avro_backup(rows, self.root, name, record_name=self.table)
-        stored = read_avro_backup(self.spark, self.root, name).count()
-        entry = self.spark.createDataFrame([(position, name, chain, stored, added)], CATALOGUE)
-        entry.coalesce(1).write.mode("append").parquet(self._entries)
+        written = Observation()
+        write_avro_backup(rows.observe(written, F.count("*").alias("rows")), self.root, name, record_name=self.table)
+        entry = (position, name, chain, written.get["rows"], added)
+        self.spark.createDataFrame([entry], CATALOGUE).coalesce(1).write.mode("append").parquet(self._entries)
+        self._known.append(entry)
 
     def restore(self, name: str) -> DataFrame:
         """The rows of the whole table as they were when ``name`` was made."""
