@@ -51,10 +51,15 @@ class IncrementalBackups:
         if not held <= files:
             chain, held = position, set()
         added = sorted(files - held)
-        rows = self.spark.read.schema(now.schema).parquet(*added) if added else now.limit(0)
-        written = Observation()
-        write_avro_backup(rows.observe(written, F.count("*").alias("rows")), self.root, name, record_name=self.table)
-        entry = (position, name, chain, written.get["rows"], added)
+        stored = 0
+        if added:
+            written = Observation()
+            rows = self.spark.read.schema(now.schema).parquet(*added).observe(written, F.count("*").alias("rows"))
+            write_avro_backup(rows, self.root, name, record_name=self.table)
+            stored = written.get["rows"]
+        else:
+            write_avro_backup(now.limit(0), self.root, name, record_name=self.table)
+        entry = (position, name, chain, stored, added)
         self.spark.createDataFrame([entry], CATALOGUE).coalesce(1).write.mode("append").parquet(self._entries)
         self._known.append(entry)
 
