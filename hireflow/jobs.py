@@ -31,6 +31,7 @@ from hireflow.plans import (
     replay,
     reports,
     requests_log,
+    served_reports,
     table_commands,
     uploads,
 )
@@ -570,3 +571,10 @@ def stored_backups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_lost_to_restores(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup_history.uploads_lost_to_restores(_requests(spark, data_dir), _uploads(spark, data_dir))
+
+
+def reports_as_served(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged report call returned, to explain figures that were handed out earlier."""
+    return served_reports.reports_as_served(
+        _requests(spark, data_dir), _uploads(spark, data_dir), *_tables(spark, data_dir), year=report_year(spark)
+    )

@@ -20,18 +20,18 @@ from hireflow.plans.requests_log import successful_backups
 from hireflow.session import checkpointed
 
 
-def _first_epoch() -> Column:
+def first_epoch() -> Column:
     """A position before all calls; it names the epoch of a table that was not restored yet."""
     start = F.struct(F.lit("0001-01-01").cast("timestamp_ntz").alias("requested_at"), F.lit(-(2**63)).alias("request_id"))
     return start.cast(SEQ_TYPE)
 
 
-def _with_epoch(calls: DataFrame, links: DataFrame) -> DataFrame:
+def with_epoch(calls: DataFrame, links: DataFrame) -> DataFrame:
     """``calls`` (table, seq, ...) with the epoch of their table: the last restore on it before them."""
     restores = links.select("table", F.col("r_seq").alias("seq"), F.col("r_seq").alias("__restored"))
     both = calls.withColumn("__call", F.lit(True)).unionByName(restores, allowMissingColumns=True)
     both = running(both, ["table"], "max", "__restored", "epoch").where("__call").drop("__call", "__restored")
-    return both.withColumn("epoch", F.coalesce("epoch", _first_epoch()))
+    return both.withColumn("epoch", F.coalesce("epoch", first_epoch()))
 
 
 def _backup_rows(backups: DataFrame, appends: DataFrame, links: DataFrame, starting_rows: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _backup_rows(backups: DataFrame, appends: DataFrame, links: DataFrame, start
     loaded = checkpointed(running(loaded, ["table"], "sum", "rows", "loaded").where("kind IS NOT NULL"))
     at_restore = loaded.where("kind = 'restore'").select(F.col("seq").alias("epoch"), F.col("loaded").alias("until_restore"))
     source = links.select(F.col("r_seq").alias("epoch"), F.col("b_seq.request_id").alias("source"))
-    nodes = _with_epoch(loaded.where("kind = 'backup'").select("table", "seq", "loaded"), links)
+    nodes = with_epoch(loaded.where("kind = 'backup'").select("table", "seq", "loaded"), links)
     nodes = nodes.join(at_restore, "epoch", "left").join(source, "epoch", "left").join(starting_rows, "table")
     # Rows of its own epoch; those it began with are in the backup that the restore read.
     own = F.col("loaded") - F.coalesce("until_restore", F.lit(0)) + F.when(F.col("source").isNull(), F.col("start")).otherwise(0)
@@ -94,13 +94,13 @@ def uploads_lost_to_restores(requests: DataFrame, uploads: DataFrame) -> DataFra
     The restore after the last such epoch of the table removed them.
     """
     links = checkpointed(restore_links(requests))
-    appends = _with_epoch(append_calls(requests, uploads), links)
+    appends = with_epoch(append_calls(requests, uploads), links)
     heirs = links.join(_last_descendants(links).withColumnRenamed("table", "src_table"), ["r_seq", "src_table"]).select(
-        F.col("src_table").alias("table"), F.coalesce("origin", _first_epoch()).alias("epoch"), F.col("b_seq").alias("seq"), "latest"
+        F.col("src_table").alias("table"), F.coalesce("origin", first_epoch()).alias("epoch"), F.col("b_seq").alias("seq"), "latest"
     )
     kept = running(appends.unionByName(heirs, allowMissingColumns=True), ["table", "epoch"], "max", "latest", "heir", backwards=True)
     kept = kept.where("rows IS NOT NULL").withColumn("epoch", F.greatest("epoch", "heir"))
-    first = links.select("table", _first_epoch().alias("epoch")).distinct()
+    first = links.select("table", first_epoch().alias("epoch")).distinct()
     epochs = first.unionByName(links.select("table", F.col("r_seq").alias("epoch")))
     ends = epochs.withColumn("ended_by", F.lead("epoch").over(Window.partitionBy("table").orderBy("epoch")))
     lost = kept.join(ends.where("ended_by IS NOT NULL"), ["table", "epoch"])
