@@ -20,7 +20,11 @@ from hireflow.plans import uploads as up
 from hireflow.schemas import TABLE_SCHEMAS
 from hireflow.sources.csv_files import CSV_FILE_GLOB
 from hireflow.streaming.batch_output import BatchOutput
-from hireflow.streaming.uploads_stream import FILES_PER_TRIGGER, run_until_caught_up
+from hireflow.streaming.uploads_stream import run_until_caught_up
+
+# Text taken per micro-batch.  Uploaded files are small, so a limit on their number would make
+# thousands of batches of a few kilobytes each.
+BYTES_PER_TRIGGER = 256 << 20
 
 FILES_SCHEMA = T.StructType(
     [
@@ -33,18 +37,20 @@ FILES_SCHEMA = T.StructType(
 
 
 def stream_csv_files_to_table(
-    spark: SparkSession, folder: str, table: str, work: str, files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, folder: str, table: str, work: str, files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Append every loadable CSV file landing in ``folder`` to ``table``.
 
+    A micro-batch takes ``BYTES_PER_TRIGGER`` bytes of files, or ``files_per_trigger`` files if given.
     Returns (rows, files): the appended rows, read from ``<work>/tables``,
     and one row per file seen with its line counts and whether it loaded.
     """
     schema = TABLE_SCHEMAS[table]
     out = BatchOutput(spark, f"{work}/tables")
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     lines = (
         spark.readStream.option("pathGlobFilter", CSV_FILE_GLOB)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .text(folder)
         .select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
     )

@@ -228,3 +228,16 @@ def test_csv_folder_stream_loads_whole_files_once(spark, scratch):
     assert status == {"a.csv": (2, 0, True), "b.CSV": (2, 0, True), "c.csv": (2, 1, False)}
     again, _ = stream_csv_files_to_table(spark, landing, "jobs", work, files_per_trigger=1)
     assert bag(again.collect()) == expect
+
+
+def test_csv_folder_stream_takes_many_small_files_at_once(spark, scratch):
+    from hireflow.streaming.csv_folder import stream_csv_files_to_table
+
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    os.makedirs(landing)
+    for k in range(150):
+        with open(os.path.join(landing, f"{k}.csv"), "w") as f:
+            f.write(f"{k},Analyst\n")
+    rows, _ = stream_csv_files_to_table(spark, landing, "jobs", work)
+    assert bag(rows.collect()) == bag((k, "Analyst") for k in range(150))
+    assert [n for n in os.listdir(os.path.join(work, "tables", "jobs")) if n.startswith("batch=")] == ["batch=0"]
