@@ -1,4 +1,4 @@
-"""Running sums and maxima over long logs, without gathering a whole log in one task.
+"""Running sums and extremes over long logs, without gathering a whole log in one task.
 
 A window over all events of a busy key would sort them in a single task.  Here each day is
 summarised first; the running value at an event is that of all days before, combined with the
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
     "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
 }
 
 
 def running(events: DataFrame, keys: list[str], how: str, value: str, out: str, backwards: bool = False) -> DataFrame:
-    """``events`` plus ``out``: the sum or maximum of ``value`` over the key's events up to each one.
+    """``events`` plus ``out``: the sum, maximum or minimum of ``value`` over the key's events up to each one.
 
     Events are ordered by ``seq``, a struct that begins with their time ``requested_at``; the event
     itself counts.  ``backwards`` runs from the last event to the first.  NULL values count for nothing.

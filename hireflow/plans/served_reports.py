@@ -39,6 +39,15 @@ def _ancestors(links: DataFrame) -> DataFrame:
     return reach
 
 
+def _without_breaks(stays: DataFrame, *keys: str) -> DataFrame:
+    """(keys, since, until): stays of the same rows that follow each other at once, as one."""
+    order = Window.partitionBy(*keys).orderBy("since")
+    returned = F.coalesce(F.lag("until").over(order) < F.col("since"), F.lit(True))
+    stays = stays.withColumn("__stay", F.sum(returned.cast("int")).over(order))
+    ends = F.min("since").alias("since"), F.max_by("until", "since").alias("until")
+    return stays.groupBy(*keys, "__stay").agg(*ends).drop("__stay")
+
+
 def _stays(links: DataFrame, appends: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Where loaded rows were, and what each table was.
 
@@ -62,7 +71,13 @@ def _stays(links: DataFrame, appends: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("table").alias("holder"), F.col("epoch").alias("since"), "until", "b_seq",
         F.col("source").alias("table"), F.coalesce("origin", first_epoch()).alias("epoch"),
     )
-    copied = appends.join(copied, ["table", "epoch"]).where(F.col("seq") <= F.col("b_seq")).select(*own.columns)
+    # The appends between two backups that were restored share their later stays, whatever their number.
+    taken = copied.select("table", "epoch", F.col("b_seq").alias("seq"), F.col("b_seq").alias("backup")).distinct()
+    both = appends.select("table", "epoch", "seq", F.lit(True).alias("append")).unionByName(taken, allowMissingColumns=True)
+    kept = checkpointed(running(both, ["table", "epoch"], "min", "backup", "kept_by", backwards=True).where("append AND kept_by IS NOT NULL"))
+    groups = kept.select("table", "epoch", "kept_by").distinct().join(copied, ["table", "epoch"]).where("kept_by <= b_seq")
+    groups = _without_breaks(groups, "holder", "table", "epoch", "kept_by")
+    copied = kept.join(groups, ["table", "epoch", "kept_by"]).select(*own.columns)
     start = began.where(F.col("table") == F.col("layout")).select(
         F.col("table").alias("holder"), F.lit(None).cast(own.schema["seq"].dataType).alias("seq"), F.col("epoch").alias("since"), "until"
     )
@@ -70,13 +85,16 @@ def _stays(links: DataFrame, appends: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _seen(stays: DataFrame, log: DataFrame) -> DataFrame:
-    """``stays`` as numbers of report calls, the first that saw the rows and the first that no longer did."""
+    """``stays`` as numbers of answered report calls, the first that saw the rows and the first that no longer did.
+
+    Rows that left a table and came back between two such calls did not leave for the reports.
+    """
     since = log.select(F.col("seq").alias("since"), F.col("calls").alias("__before"))
     until = log.select(F.col("seq").alias("until"), F.col("calls").alias("__last"))
     both = stays.join(since, "since", "left").join(until, "until", "left").select(
-        "holder", "seq", (F.coalesce("__before", F.lit(0)) + 1).alias("a"), (F.coalesce("__last", F.lit(2**62)) + 1).alias("b")
+        "holder", "seq", (F.coalesce("__before", F.lit(0)) + 1).alias("since"), (F.coalesce("__last", F.lit(2**62)) + 1).alias("until")
     )
-    return both.where("a < b")
+    return _without_breaks(both.where("since < until"), "holder", "seq").withColumnsRenamed({"since": "a", "until": "b"})
 
 
 def _changes(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,9 +159,15 @@ def reports_as_served(
 
     answers = []
     for route, tables in REPORTS.items():
-        log = requests.select(seq().alias("seq"), "route", F.lit(1).alias("log"), (F.col("route") == route).cast("long").alias("one"))
-        log = checkpointed(running(log, ["log"], "sum", "one", "calls").select("seq", "route", "calls"))
-        calls = log.where(F.col("route") == route).select("seq", "route", F.col("calls").alias("call"))
+        at = requests.where(F.col("route") == route).select(seq().alias("seq"), F.explode(F.array(*map(F.lit, tables))).alias("table"))
+        at = with_epoch(at, links).join(layouts, ["table", "epoch"])
+        whole = at.groupBy("seq").agg(F.bool_and(F.col("table") == F.col("layout")).alias("answered"))
+        # Only answered calls are numbered.  While a table holds another one's rows, nothing has to be counted.
+        log = requests.select(seq().alias("seq"), "route", F.lit(1).alias("log")).join(whole, "seq", "left")
+        log = log.withColumn("one", F.coalesce("answered", F.lit(False)).cast("long"))
+        log = checkpointed(running(log, ["log"], "sum", "one", "calls").select("seq", "route", "answered", "calls"))
+        asked = log.where(F.col("route") == route).withColumn("call", F.when(F.col("answered"), F.col("calls")))
+        calls = asked.where("answered").select("seq", "route", "call")
         seen = checkpointed(_seen(stays, log))
 
         def held(counts: DataFrame, table: str) -> DataFrame:
@@ -161,11 +185,8 @@ def reports_as_served(
             ).where("a < b").drop("a2", "b2", "m")
         found = (_quarter_answers if "jobs" in tables else _mean_answers)(counts, calls)
 
-        at = calls.select("seq", F.explode(F.array(*map(F.lit, tables))).alias("table"))
-        at = with_epoch(at, links).join(layouts, ["table", "epoch"])
-        whole = at.groupBy("seq").agg(F.bool_and(F.col("table") == F.col("layout")).alias("answered"))
         number = {c: F.when(F.col("answered"), F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("report_rows", "report_hires")}
         answers.append(
-            calls.join(whole, "seq").join(found, "call", "left").select(F.col("seq.request_id").alias("request_id"), "route", "answered", *number.values())
+            asked.join(found, "call", "left").select(F.col("seq.request_id").alias("request_id"), "route", "answered", *number.values())
         )
     return answers[0].unionByName(answers[1])

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hireflow.functions.hire_time import with_hire_time
 from hireflow.functions.names import UNSAFE_NAME_PARTS
-from hireflow.plans.replay import appended_rows
-from hireflow.plans.served_reports import reports_as_served
+from hireflow.plans.replay import appended_rows, restore_links, seq
+from hireflow.plans.served_reports import _seen, _stays, reports_as_served
 from hireflow.schemas import TABLE_SCHEMAS
 from hireflow.sources.tables import hiring_tables, read_table
 from hireflow.streaming.uploads_stream import UPLOADS_SCHEMA
@@ -105,3 +105,16 @@ def test_answers_of_made_up_logs(spark, seed):
     given = [spark.createDataFrame(r, TABLE_SCHEMAS[t]) for t, r in zip(TABLES, (hires, names, names), strict=True)]
     found = compare(spark.createDataFrame(calls, REQUESTS), spark.createDataFrame(uploads, UPLOADS_SCHEMA), *given)
     assert {answered for _, answered, _, _ in found.values()} == {True, False}
+
+
+def test_restores_between_reports_do_not_repeat_rows(spark):
+    """A table that is restored again and again holds its rows without a break."""
+    day = dt.datetime(2021, 1, 1)
+    log = [("append", None), ("backup", "a")] + [("restore", "a"), ("report_by_quarter", None)] * 8
+    calls = [(i, day + dt.timedelta(hours=i), route, "jobs", name, 1) for i, (route, name) in enumerate(log)]
+    requests = spark.createDataFrame(calls, REQUESTS)
+    appends = requests.where("route = 'append'").select(F.col("table_arg").alias("table"), seq().alias("seq"))
+    stays, _ = _stays(restore_links(requests), appends)
+    numbered = requests.select(seq().alias("seq"), F.greatest(F.lit(0), F.floor((F.col("request_id") - 1) / 2)).alias("calls"))
+    jobs = _seen(stays, numbered).where("holder = 'jobs'").select(F.col("seq").isNull(), "a").collect()
+    assert sorted(map(tuple, jobs)) == [(False, 1), (True, 1)]
