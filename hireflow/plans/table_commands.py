@@ -27,8 +27,13 @@ def append_uploads(tables: Tables, table: str, uploads: DataFrame) -> None:
 
 
 def row_counts(df: DataFrame, table: str) -> DataFrame:
-    """The rows of a table and how many different ones there are; NULLs are equal to each other."""
-    different = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    """The rows of a table and how many different ones there are; NULLs are equal to each other.
+
+    Rows are told apart by 128 bits of a SHA-256 hash, so that only these are shuffled.  The hashed JSON
+    leaves out NULLs and quotes text, so two different rows never give the same.
+    """
+    row = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256)), 1, 16)
+    different = df.groupBy(row.alias("row")).agg(F.count("*").alias("copies"))
     rows = F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
     return different.agg(rows.alias("row_count"), F.count("*").alias("distinct_rows")).select(F.lit(table).alias("table_name"), "*")
 

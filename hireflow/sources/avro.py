@@ -47,6 +47,7 @@ def write_avro_backup(df: DataFrame, backup_root: str, name: str, record_name: s
             df.write.format(AVRO_CLASS)
             .option("recordName", record_name)
             .option("recordNamespace", RECORD_NAMESPACE)
+            .option("compression", "zstandard")
             .mode("errorifexists")
             .save(staging)
         )

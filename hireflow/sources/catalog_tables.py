@@ -15,6 +15,10 @@ def _quoted(part: str) -> str:
     return "`" + part.replace("`", "``") + "`"
 
 
+def _save(df: DataFrame, full_name: str) -> None:
+    df.write.mode("errorifexists").option("compression", "zstd").saveAsTable(full_name)
+
+
 class CatalogTables:
     """The tables of one catalog database (by default the session's current one)."""
 
@@ -38,7 +42,7 @@ class CatalogTables:
 
     def create(self, name: str, df: DataFrame) -> None:
         """Create a table that must not exist yet."""
-        df.write.mode("errorifexists").saveAsTable(self.full_name(name))
+        _save(df, self.full_name(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, keeping the old ones; the table must exist.
@@ -59,7 +63,7 @@ class CatalogTables:
         run = uuid.uuid4().hex[:12]
         staging = self.full_name(f"{name}_staging_{run}")
         try:
-            df.write.mode("errorifexists").saveAsTable(staging)
+            _save(df, staging)
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
             raise

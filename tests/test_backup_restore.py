@@ -185,3 +185,13 @@ def test_golden_table_round_trips(spark, scratch):
     s.append("hired_employees", spark.createDataFrame(HIRE_ROWS[:3], HIRED_EMPLOYEES))
     restored = backup.restore_table(s, "hired_employees", root, "golden")
     assert bag(restored.collect()) == bag(HIRE_ROWS)
+
+
+def test_row_counts_shuffle_no_text_and_tell_nulls_from_empty_text(spark):
+    from hireflow.plans.table_commands import row_counts
+
+    rows = [(1, "a"), (1, "a"), (1, None), (1, None), (1, ""), (None, "a"), (None, None), (1, "A"), (1, "null")]
+    counts = row_counts(spark.createDataFrame(rows, "id long, job string"), "jobs")
+    assert [tuple(r) for r in counts.collect()] == [("jobs", 9, 7)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id" not in plan and "sha2" in plan
