@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
@@ -112,3 +113,18 @@ def test_failed_publish_leaves_nothing(spark, tables, scratch):
     with pytest.raises(FileExistsError):
         publish_tables(spark, f"{scratch}/set", {"jobs": good})
     assert TableStore(spark, f"{scratch}/set").read("jobs").count() == 2
+
+
+def test_flat_table_is_written_in_tasks_of_bounded_size(spark, small_dir):
+    from hireflow.jobs import flat_hires_table
+
+    sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    for size in sizes:
+        spark.conf.set(size, "4k")
+    try:
+        files = flat_hires_table(spark, small_dir).inputFiles()
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    # All hires come from one file, so without a limit each year would be one file.
+    assert max(Counter(f.rsplit("/", 2)[1] for f in files).values()) > 1
