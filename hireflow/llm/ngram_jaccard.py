@@ -10,6 +10,9 @@ A group of thousands of near copies would give all its pairs.  Therefore each pr
 first links its classes to a few leaders of a similar size.  Afterwards only those shingles are
 joined whose classes still lie in different components, and only pairs across components.
 Such a join loses no component: a pair that is left out is connected already.
+
+All links lie within components, so they are counted there.  Where some pairs of a component were
+not compared, its sets are dealt into blocks, and each task counts the links between two blocks.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ WANTED_BITS = 24  # bins of the filter that picks texts to compare
 LEADERS = 4  # of each prefix shingle and size band
 PARTS = 64  # parts of a set whose sizes bound an overlap
 GROUP = 10_000  # rows of one prefix shingle in a task, about
+BLOCK = 1024  # sets of a component whose links are counted together, about
+BLOCK_SHINGLES = 1 << 19  # in the sets of a block, about
+STEP = 4096  # shingles looked up at a time when links are counted
 
 
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -204,7 +210,74 @@ def crossing_pairs(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     return one.join(other, "token").filter("a < b AND ca <> cb").drop("token", "ca", "cb")
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b, ...) of different components, with these as ca and cb."""
+    named = pairs.join(labels.toDF("a", "ca"), "a", "left").join(labels.toDF("b", "cb"), "b", "left")
+    return named.withColumns({"ca": F.coalesce("ca", "a"), "cb": F.coalesce("cb", "b")}).filter("ca <> cb")
+
+
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, component) once ``links`` (a, b) join components and nodes without a label.
+
+    However many links there are between two components, they count as one.
+    """
+    joined = components(across(links, labels).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct())
+    moved = labels.join(joined.toDF("component", "lower"), "component", "left").select("node", F.coalesce("lower", "component").alias("component"))
+    return stored(moved.union(joined.join(labels.select("node"), "node", "left_anti").select("node", "component")), "labels")
+
+
+def _block_links(sets: pa.Table, percent: int) -> pa.Table:
+    """(id, n_links) between the sets of two blocks, or within one, each set counted with its copies."""
+    ids, copies, block = (sets.column(c).to_numpy() for c in ("id", "copies", "block"))
+    grams = sets.column("grams").combine_chunks()
+    n = grams.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    _, shingle, count = np.unique(grams.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(n)), n)
+    several = count[shingle] > 1
+    shingle, owner = (np.cumsum(count > 1) - 1)[shingle[several]], owner[several]
+    order = np.argsort(shingle, kind="stable")
+    shingle, owner = shingle[order], owner[order]
+
+    one, other = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    shared = np.zeros((len(one), len(other)))
+    for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, STEP):
+        a, b = np.searchsorted(shingle, [low, low + STEP])
+        has = np.zeros((len(n), STEP), np.float32)
+        has[owner[a:b], shingle[a:b] - low] = 1
+        shared += has[one] @ has[other].T
+    linked = 100 * shared >= percent * (n[one][:, None] + n[other] - shared)
+    if block.min() == block.max():
+        np.fill_diagonal(linked, False)
+        found = linked @ copies
+    else:
+        ids, found = ids[np.concatenate([one, other])], np.concatenate([linked @ copies[other], copies[one] @ linked])
+    return pa.table({"id": ids, "n_links": found})
+
+
+def _link_counts(docs: DataFrame, classes: DataFrame, links: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, n_links): with how many documents of other classes each class of ``labels`` is linked.
+
+    A component with a link between any two of its classes needs no more comparisons.
+    """
+    members = stored(labels.withColumnRenamed("node", "id").join(classes.select("id", "text_id", "n", "copies"), "id"), "members")
+    found = links.join(labels.withColumnRenamed("node", "a"), "a").groupBy("component").agg(F.count("*").alias("found"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"), F.sum("copies").alias("documents"), F.sum("n").alias("shingles"))
+    blocks = 1 + F.greatest(F.expr(f"members div {BLOCK}"), F.expr(f"shingles div {BLOCK_SHINGLES}"))
+    sizes = sizes.join(found, "component").withColumn("blocks", blocks).withColumn("complete", F.expr("2 * found = members * (members - 1)"))
+    members = stored(members.join(sizes.select("component", "documents", "blocks", "complete"), "component"), "members")
+    complete = members.filter("complete").select("id", (F.col("documents") - F.col("copies")).alias("n_links"))
+    rest = members.filter("NOT complete")
+    if rest.isEmpty():
+        return complete
+    sets = _sets(docs, rest.select("id", "text_id"), size).join(rest.select("id", "component", "copies", "blocks"), "id")
+    sets = sets.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
+    sets = sets.select("component", *pair, "block", "id", "copies", "grams")
+    counts = sets.groupBy("component", "low", "high").applyInArrow(lambda table: _block_links(table, percent), "id long, n_links long")
+    return complete.union(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """The group of near copies that each document belongs to.
 
     Words are runs of bytes between ASCII white space, with A-Z in lower case.  Two documents
@@ -212,10 +285,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     hundredths or more; a group holds whatever links reach.
 
     Returns, for each row of ``docs`` (doc_id, text, any others): doc_id; n_shingles (size of the
-    set); component_id (the smallest doc_id of the group); n_links (how many links to other sets
-    were found in joining the text's set to its group); text_id; group (names the group even
-    where ids are NULL).  A text that is NULL or has no words has no shingles and is its own
-    group.  Rows that share a doc_id are compared as separate documents.
+    set); component_id (the smallest doc_id of the group); n_links (with how many other rows it is
+    linked, copies included; left out without ``count_links``, which saves comparisons); text_id;
+    group (names the group even where ids are NULL).  A text that is NULL or has no words has no
+    shingles and is its own group.  Rows that share a doc_id are compared as separate documents.
     """
     with scratch(docs.sparkSession) as keep:
         docs = docs.select("doc_id", "text")
@@ -223,7 +296,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             found = stored(_prefixes(docs, size, percent), "prefixes")
             rows = hold(found.select("doc_id", "text_id", "n_shingles", "name"), "rows")
             columns = [F.first(c).alias(c) for c in ("text_id", "parts", "prefix", "spread")]
-            classes = found.filter("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), *columns)
+            classes = found.filter("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies"), *columns)
             # Ids are fixed once the table is written.
             classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
             tokens = hold(_shared_tokens(classes, percent), "tokens")
@@ -235,15 +308,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         left = candidates(crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
         left = stored(left, "pairs")
         if not left.isEmpty():
-            links = stored(links.union(_links(docs, classes, left, size, percent)), "links")
-            labels = components(links)
-
-        degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n_links"))
-        named = labels.withColumnRenamed("node", "id").join(classes.select("id", "name", "first_id"), "id").join(degree, "id")
-        named = stored(named, "named")
+            more = _links(docs, classes, left, size, percent)
+            labels = merged(labels, more)
+            links = links.union(more)
+
+        named = labels.withColumnRenamed("node", "id").join(classes.select("id", "name", "first_id", "copies"), "id")
+        if count_links:
+            named = named.join(_link_counts(docs, classes, links, labels, size, percent), "id")
+        else:
+            named = named.withColumn("n_links", F.lit(0).cast("long"))
+        named = stored(named.withColumn("n_links", F.col("n_links") + F.col("copies") - 1), "named")
         first = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("name").alias("group"))
         linked = named.join(stored(first, "first"), "component").select("name", "component_id", "n_links", "group")
-        alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("group"))
+        alone = classes.join(named.select("id"), "id", "left_anti").select("name", F.col("first_id").alias("component_id"), (F.col("copies") - 1).alias("n_links"), F.col("name").alias("group"))
         groups = stored(linked.union(alone), "groups")
         result = rows.join(groups, "name", "left").select(
             "doc_id",
@@ -253,7 +330,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             "text_id",
             "group",
         )
-        return keep(result, "groups")
+        return keep(result if count_links else result.drop("n_links"), "groups")
 
 
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -262,7 +339,7 @@ def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Da
     Rows whose text has no words all stay.
     """
     doc, text, copies = (unused(docs, c) for c in ("kept_doc", "kept_text", "copies"))
-    groups = similar_documents(docs, size, percent).filter("n_shingles > 0")
+    groups = similar_documents(docs, size, percent, count_links=False).filter("n_shingles > 0")
     # Rows that repeat a document whole count together.
     groups = groups.groupBy("group", "doc_id", "text_id").agg(F.count("*").alias("copies"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "copies")).alias("kept")

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import pytest
 
+from hireflow.llm import ngram_jaccard
 from hireflow.llm.balanced_shards import balanced_shards, propagate, wishes
 from hireflow.llm.chat_format import Template, chat_digests, format_chats, read_turns
 from hireflow.llm.components import components
@@ -85,6 +86,25 @@ def test_similar_documents_equal_all_pairs(docs, size, percent):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == sorted(expect)
 
 
+@pytest.mark.parametrize("block", [1024, 7])
+def test_every_link_is_counted(spark, monkeypatch, block):
+    """Edited copies of one text: many are similar to each other, others only through a third one."""
+    monkeypatch.setattr(ngram_jaccard, "BLOCK", block)
+    rng = random.Random(5)
+    base, texts = words(rng, 120), ["", None, "two words", "Two  words", "no other"]
+    for k in range(45):
+        copy = list(base)
+        for _ in range(k % 4):
+            copy[rng.randrange(len(copy))] = f"edit{k}"
+        texts += [" ".join(copy)] * (1 + k % 2)
+    sets = [{tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))} if w else set() for w in ((t or "").lower().split() for t in texts)]
+    linked = lambda a, b: bool(a & b) and 100 * len(a & b) >= 85 * len(a | b)
+    expect = {k: sum(linked(a, b) for b in sets) - bool(a) for k, a in enumerate(sets)}
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: r.n_links for r in found.collect()} == expect
+    assert len(set(expect.values())) > 5
+
+
 def test_one_near_copy_stays(docs):
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
