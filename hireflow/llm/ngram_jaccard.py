@@ -170,16 +170,20 @@ def _links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, per
         return keep(found.filter(shared >= least).select("a", "b"), "links")
 
 
+def size_band(percent: int) -> Column:
+    """Sets of similar sizes ``n`` have the same band, or neighbouring ones."""
+    return F.floor(F.log("n") / F.log(F.lit(100 / percent)))
+
+
 def _shared_tokens(classes: DataFrame, percent: int) -> DataFrame:
     """(token, band, id, n, at) for the prefix shingles that several classes have."""
-    band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    each = classes.select("id", "n", band.alias("band"), F.posexplode(F.arrays_zip("prefix", "spread")).alias("at", "t"))
+    each = classes.select("id", "n", size_band(percent).alias("band"), F.posexplode(F.arrays_zip("prefix", "spread")).alias("at", "t"))
     each = each.select(F.col("t.prefix").alias("token"), F.pmod(F.hash("id"), "t.spread").alias("group"), F.col("t.spread").alias("spread"), "band", "id", "n", "at")
     among = F.count("*").over(Window.partitionBy("token", "group"))
     return each.withColumn("among", among).filter("among > 1 OR spread > 1").select("token", "band", "id", "n", "at")
 
 
-def _leader_pairs(tokens: DataFrame) -> DataFrame:
+def leader_pairs(tokens: DataFrame) -> DataFrame:
     """Each class with a few leaders of its prefix shingle and size band; a band's leaders also meet those above.
 
     An original shares most of its prefix with its copies, while an edited copy has shingles of
@@ -199,12 +203,17 @@ def _leader_pairs(tokens: DataFrame) -> DataFrame:
     )
 
 
-def crossing_pairs(tokens: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one prefix shingle that lie in different components."""
+def crossing_tokens(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``tokens`` whose classes lie in different components, with the component of each class."""
     named = tokens.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stored(named, "tokens")
     mixed = named.groupBy("token").agg((F.min("component") < F.max("component")).alias("mixed")).filter("mixed").select("token")
-    named = stored(named.join(stored(mixed, "mixed"), "token"), "tokens")
+    return stored(named.join(stored(mixed, "mixed"), "token"), "tokens")
+
+
+def crossing_pairs(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of one prefix shingle that lie in different components."""
+    named = crossing_tokens(tokens, labels)
     one = named.select("token", F.col("id").alias("a"), "n", "at", F.col("component").alias("ca"))
     other = named.select("token", F.col("id").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"), F.col("component").alias("cb"))
     return one.join(other, "token").filter("a < b AND ca <> cb").drop("token", "ca", "cb")
@@ -302,7 +311,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_l
             tokens = hold(_shared_tokens(classes, percent), "tokens")
             classes = hold(classes.drop("prefix", "spread"), "classes")
 
-        pairs = stored(candidates(_leader_pairs(tokens), percent), "pairs")
+        pairs = stored(candidates(leader_pairs(tokens), percent), "pairs")
         links = _links(docs, classes, pairs, size, percent)
         labels = components(links)
         left = candidates(crossing_pairs(tokens, labels), percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti")

@@ -7,7 +7,8 @@ passage is cut in the same places in every document that holds it.
 Paragraphs with the same words are one class.  The shingle sets of classes that share a
 MinHash band are first compared with a few leaders of the band, and links form clusters.  A band may
 hold many unrelated classes, so those of different clusters that share a rare shingle are
-compared as well.  One occurrence of each cluster stays, all others are marked for removal.
+compared as well: first with a few leaders of the shingle, which joins most clusters that belong
+together, then all that are still apart.  One occurrence of each cluster stays, all others are marked for removal.
 
 Most paragraphs occur once and meet nothing.  So the first pass over the texts keeps no more of a
 paragraph than its name and bands; places are read from the texts once it is known which
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hireflow.llm.components import components
 from hireflow.llm.histogram import histogram, marked, marks
-from hireflow.llm.ngram_jaccard import RANK_BITS, candidates, crossing_pairs
+from hireflow.llm.ngram_jaccard import RANK_BITS, across, candidates, crossing_pairs, crossing_tokens, leader_pairs, merged, size_band
 from hireflow.llm.storage import scratch, stored
 from hireflow.llm.words import mix, slices, split_words, windows
 
@@ -211,10 +212,12 @@ def repeated_paragraphs(docs: DataFrame, percent: int = 80, recall: float = 0.95
             links = stored(_similar(pairs, grams, percent), "links")
             labels = components(links)
             # All classes that share a band have their sets in ``grams``.
-            left = stored(candidates(crossing_pairs(_prefixes(grams, percent), labels), percent).select("a", "b"), "pairs")
-            more = stored(_similar(left, grams, percent), "links")
-            if not more.isEmpty():
-                labels = components(links.union(more))
+            tokens = stored(_prefixes(grams, percent).withColumn("band", size_band(percent)), "tokens")
+            led = leader_pairs(crossing_tokens(tokens, labels).select("token", "band", "id", "n", "at"))
+            led = stored(across(candidates(led, percent), labels).select("a", "b"), "pairs")
+            labels = merged(labels, stored(_similar(led, grams, percent), "links"))
+            left = stored(candidates(crossing_pairs(tokens, labels), percent).select("a", "b"), "pairs")
+            labels = merged(labels, stored(_similar(left, grams, percent), "links"))
             linked = labels.select(F.col("node").alias("id"), F.col("component").alias("cluster_id"))
             alone = repeated.join(linked, "id", "left_anti").select("id", F.col("id").alias("cluster_id"))
             members = hold(linked.union(alone), "members")

@@ -64,6 +64,16 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(1, 41), 1), **dict.fromkeys(range(100, 130), 100)}
 
 
+def test_links_between_two_components_count_as_one(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ngram_jaccard, "components", lambda links: seen.append(links.count()) or components(links))
+    labels = spark.createDataFrame([(k, k // 10 * 10) for k in range(30)], "node long, component long")
+    links = [(a, b) for a in range(10) for b in range(10, 20)] + [(20, 21), (40, 41)]
+    found = ngram_jaccard.merged(labels, spark.createDataFrame(links, "a long, b long"))
+    assert {r.node: r.component for r in found.collect()} == {**dict.fromkeys(range(20), 0), **dict.fromkeys(range(20, 30), 20), 40: 40, 41: 40}
+    assert seen == [2]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_similar_documents_equal_all_pairs(docs, size, percent):
     rows = [(r.doc_id, r.text or "") for r in docs.collect()]
